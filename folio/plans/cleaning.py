@@ -73,12 +73,11 @@ def load_audit(raw: DataFrame, min_pages: int = MIN_PAGES, min_year: int = MIN_Y
         F.count_if(paged).alias("s3"),
         F.count_if(dated).alias("s4"),
     )
-    stages = F.array(
-        F.struct(F.lit(1).alias("stage_no"), F.lit("input").alias("stage"), F.col("s1").alias("rows")),
-        F.struct(F.lit(2), F.lit("title_not_null"), F.col("s2")),
-        F.struct(F.lit(3), F.lit("pages_over_20"), F.col("s3")),
-        F.struct(F.lit(4), F.lit("year_over_1950"), F.col("s4")),
-    )
+    names = ["input", "title_not_null", "pages_over_20", "year_over_1950"]
+    stages = F.array(*[
+        F.struct(F.lit(i + 1).alias("stage_no"), F.lit(name).alias("stage"), F.col(f"s{i + 1}").alias("rows"))
+        for i, name in enumerate(names)
+    ])
     return counts.select(F.inline(stages))
 
 
