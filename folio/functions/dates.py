@@ -130,3 +130,8 @@ def with_normalized_publish_date(df: DataFrame, source_col: str = "publish_date"
 def year_of(iso: Column) -> Column:
     """Integer year of ISO date text; null for null or the fallback date."""
     return F.when(iso != F.lit(FALLBACK_DATE), F.substring(iso, 1, 4).try_cast("int"))
+
+
+def add_date_shape(df: DataFrame, source_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` with :func:`date_shape` of ``source_col``."""
+    return df.withColumn(out_col, date_shape(F.col(source_col)))
