@@ -49,7 +49,7 @@ DELETE = "/type/delete"
 
 def cleaned_text(line: Column) -> Column:
     """Line text without a leading byte-order mark, outer white space and one trailing comma."""
-    t = F.regexp_replace(line, "^﻿", "")
+    t = F.regexp_replace(line, "^\\x{FEFF}", "")
     t = F.regexp_replace(t, r"^\s+|\s+$", "")
     return F.regexp_replace(t, r"\s*,$", "")
 

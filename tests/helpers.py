@@ -45,3 +45,27 @@ def same_rows(spark_rows, duck_rows, ordered: bool = False) -> bool:
     if not ordered:
         a, b = sorted(a, key=repr), sorted(b, key=repr)
     return a == b
+
+
+BOOK_COLUMNS = (
+    "key string, revision bigint, last_modified timestamp, title string, subtitle string, "
+    "number_of_pages bigint, publish_date string, authors array<struct<key:string>>, genres array<string>, "
+    "subjects array<string>, publishers array<string>, languages array<struct<key:string>>, "
+    "isbn_13 array<string>, works array<struct<key:string>>, physical_format string, notes string, "
+    "source_records array<string>"
+)
+
+
+def book_rows(spark, rows: list[dict]):
+    """Made-up edition rows with the full edition schema; missing fields are null."""
+    import datetime as dt
+
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(BOOK_COLUMNS)
+    filled = []
+    for r in rows:
+        base = {"revision": 1, "last_modified": dt.datetime(2020, 1, 1)}
+        base.update(r)
+        filled.append(tuple(base.get(f.name) for f in schema.fields))
+    return spark.createDataFrame(filled, schema)
