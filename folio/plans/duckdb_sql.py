@@ -27,13 +27,17 @@ _MONTH_CASE = """CASE regexp_extract(t, '([a-z]+)', 1)
     WHEN 'nov' THEN 11 WHEN 'december' THEN 12 WHEN 'dec' THEN 12 END"""
 
 
+def shaped_date_sql(column: str) -> str:
+    """Tidied date text with month names replaced by ``m<number>``."""
+    tidy = _TIDY.replace("(d)", f"({column})")
+    return (f"(SELECT CASE WHEN m IS NULL THEN t ELSE regexp_replace(t, '[a-z]+', 'm' || m, 'g') END "
+            f"FROM (SELECT t, {_MONTH_CASE} AS m FROM (SELECT {tidy} AS t)))")
+
+
 def iso_date_sql(column: str) -> str:
-    """A scalar subquery-free DuckDB expression normalising ``column``."""
+    """A DuckDB expression normalising the free-text date ``column`` to ISO text."""
     d = f"({column})"
-    tidy = _TIDY.replace("(d)", d)
-    shaped = (f"(SELECT CASE WHEN m IS NULL THEN t ELSE regexp_replace(t, '[a-z]+', 'm' || m, 'g') END "
-              f"FROM (SELECT t, {_MONTH_CASE} AS m FROM (SELECT {tidy} AS t)))")
-    s = shaped
+    s = shaped_date_sql(column)
     for pattern, repl in [
         (r"^([0-9]{4})$", r"\1-1-1"),
         (r"^([0-9]{1,2}) ([0-9]{4})$", r"\2-\1-1"),
@@ -59,6 +63,10 @@ FROM (SELECT *, {iso_date_sql('publish_date')} AS new_publish_date
 WHERE try_cast(substr(new_publish_date, 1, 4) AS INTEGER) > 1950
 """
 
+CLEAN_BOOKS_SQL = f"""
+SELECT * REPLACE (timezone('UTC', last_modified) AS last_modified) FROM ({CLEAN_EDITIONS_SQL})
+"""
+
 NORMALIZE_PUBLISH_DATES_SQL = f"""
 SELECT key, publish_date, n AS new_publish_date, substr(n, 1, 4) AS publish_year,
        substr(n, 6, 2) AS publish_month, substr(n, 9, 2) AS publish_day
@@ -102,3 +110,300 @@ SELECT substr(author_key, 10) AS top_5_co_authors FROM (
   GROUP BY author_key
 ) ORDER BY cnt DESC, author_key ASC NULLS FIRST LIMIT 5
 """
+
+
+# One row per key: highest revision, then latest edit; remaining ties broken by
+# the row content, largest first, as the Spark aggregate does.
+LATEST_BOOKS = """SELECT * FROM book_records QUALIFY row_number() OVER (PARTITION BY key ORDER BY
+    revision DESC, last_modified DESC, title DESC NULLS LAST, subtitle DESC NULLS LAST,
+    number_of_pages DESC NULLS LAST, publish_date DESC NULLS LAST, authors DESC NULLS LAST,
+    genres DESC NULLS LAST, subjects DESC NULLS LAST, publishers DESC NULLS LAST, languages DESC NULLS LAST,
+    isbn_13 DESC NULLS LAST, works DESC NULLS LAST, physical_format DESC NULLS LAST, notes DESC NULLS LAST,
+    source_records DESC NULLS LAST) = 1"""
+LATEST_AUTHORS = """SELECT * FROM author_records
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY revision DESC, last_modified DESC) = 1"""
+LATEST_WORKS = """SELECT * FROM work_records
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY revision DESC, last_modified DESC) = 1"""
+_ALL_BOOK_COLUMNS = ("key, revision, last_modified, title, subtitle, number_of_pages, publish_date, authors, "
+                     "genres, subjects, publishers, languages, isbn_13, works, physical_format, notes, "
+                     "source_records")
+
+CLEAN_REJECTS_SQL = f"""
+SELECT key, revision, title, number_of_pages, publish_date, reason FROM (
+  SELECT *, CASE WHEN title IS NULL THEN 'null_title'
+                 WHEN number_of_pages IS NULL OR number_of_pages <= 20 THEN 'few_pages'
+                 WHEN y IS NULL OR y <= 1950 THEN 'early_or_bad_date' END AS reason
+  FROM (SELECT *, try_cast(substr({iso_date_sql('publish_date')}, 1, 4) AS INTEGER) AS y FROM book_records))
+WHERE reason IS NOT NULL
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH b AS (SELECT title, number_of_pages,
+                  try_cast(substr({iso_date_sql('publish_date')}, 1, 4) AS INTEGER) AS y FROM book_records)
+SELECT 1::INTEGER AS stage_no, 'input' AS stage, count(*) AS rows FROM b
+UNION ALL SELECT 2, 'title_not_null', count(*) FILTER (WHERE title IS NOT NULL) FROM b
+UNION ALL SELECT 3, 'pages_over_20', count(*) FILTER (WHERE title IS NOT NULL AND number_of_pages > 20) FROM b
+UNION ALL SELECT 4, 'year_over_1950',
+  count(*) FILTER (WHERE title IS NOT NULL AND number_of_pages > 20 AND y > 1950) FROM b
+"""
+
+AUTHOR_CREDITS_SQL = _WITH_CLEAN + """
+SELECT key, publish_year, publish_month, unnest(authors).key AS author_key,
+       CAST(unnest(range(1, len(authors) + 1)) AS INTEGER) AS position
+FROM clean
+"""
+
+GENRE_COUNTS_SQL = _WITH_CLEAN + """
+SELECT genre, count(*) AS cnt FROM (SELECT unnest(genres) AS genre FROM clean) GROUP BY genre
+"""
+
+YEARLY_DISTINCT_AUTHORS_SQL = _WITH_CLEAN + """
+SELECT publish_year, count(DISTINCT author_key) AS authors
+FROM (SELECT publish_year, unnest(authors).key AS author_key FROM clean)
+WHERE author_key IS NOT NULL GROUP BY publish_year
+"""
+
+TOP_AUTHORS_BY_BOOKS_SQL = _WITH_CLEAN + """
+SELECT substr(author_key, 10) AS author, books FROM (
+  SELECT author_key, count(DISTINCT key) AS books
+  FROM (SELECT key, unnest(authors).key AS author_key FROM clean)
+  WHERE author_key IS NOT NULL GROUP BY author_key)
+ORDER BY books DESC, author_key LIMIT 5
+"""
+
+COAUTHOR_PAIRS_SQL = _WITH_CLEAN + """
+, r AS (SELECT row_number() OVER () AS rid, key, authors FROM clean)
+, c AS (SELECT rid, key, unnest(authors).key AS a FROM r)
+, p AS (SELECT DISTINCT x.key, x.a AS author_a, y.a AS author_b FROM c x JOIN c y ON x.rid = y.rid AND x.a < y.a)
+SELECT author_a, author_b, count(*) AS books FROM p GROUP BY author_a, author_b
+"""
+
+PAGES_BY_GENRE_SQL = _WITH_CLEAN + """
+SELECT genre, count(*) AS books, avg(number_of_pages) AS avg_pages, min(number_of_pages) AS min_pages,
+       max(number_of_pages) AS max_pages
+FROM (SELECT unnest(genres) AS genre, number_of_pages FROM clean) GROUP BY genre
+"""
+
+GENRE_YEAR_TREND_SQL = _WITH_CLEAN + """
+, g AS (SELECT publish_year, genre, count(*) AS books
+        FROM (SELECT publish_year, unnest(genres) AS genre FROM clean) GROUP BY publish_year, genre)
+SELECT publish_year, genre, books, books / sum(books) OVER (PARTITION BY publish_year) AS share FROM g
+"""
+
+AUTHOR_ACTIVE_YEARS_SQL = _WITH_CLEAN + """
+SELECT author_key, min(try_cast(publish_year AS INTEGER)) AS first_year,
+       max(try_cast(publish_year AS INTEGER)) AS last_year, count(DISTINCT key) AS books
+FROM (SELECT key, publish_year, unnest(authors).key AS author_key FROM clean)
+WHERE author_key IS NOT NULL GROUP BY author_key
+"""
+
+MONTHLY_RUNNING_TOTALS_SQL = f"""
+WITH m AS ({MONTHLY_BOOKS_AND_AUTHORS_SQL})
+SELECT publish_year, publish_month, no_of_books_published,
+       CAST(sum(no_of_books_published) OVER w AS BIGINT) AS cumulative_books,
+       CAST(sum(no_of_authors) OVER w AS BIGINT) AS cumulative_credits,
+       no_of_books_published - lag(no_of_books_published) OVER (ORDER BY publish_year, publish_month)
+         AS books_change
+FROM m WINDOW w AS (ORDER BY publish_year, publish_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TITLE_WORD_COUNTS_SQL = _WITH_CLEAN + r"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_split_to_array(lower(title), '[^\p{L}\p{N}]+')) AS word FROM clean)
+WHERE word <> '' GROUP BY word
+"""
+
+MEDIAN_PAGES_BY_YEAR_SQL = _WITH_CLEAN + """
+SELECT publish_year, count(*) AS books, CAST(median(number_of_pages) AS DOUBLE) AS median_pages,
+       min(number_of_pages) AS min_pages, max(number_of_pages) AS max_pages
+FROM clean GROUP BY publish_year
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT key, revision, timezone('UTC', last_modified) AS last_modified, count(*) AS copies
+FROM book_records GROUP BY {_ALL_BOOK_COLUMNS} HAVING count(*) > 1
+"""
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT * REPLACE (timezone('UTC', last_modified) AS last_modified) FROM book_records
+"""
+
+REPEATED_KEY_REPORT_SQL = f"""
+WITH contents AS (SELECT key, revision, count(*) AS n FROM book_records GROUP BY {_ALL_BOOK_COLUMNS}),
+per_revision AS (SELECT key, revision, sum(n) AS rows, count(*) AS variants FROM contents GROUP BY key, revision)
+SELECT key, CAST(sum(rows) AS BIGINT) AS rows, count(revision) AS revisions, max(revision) AS max_revision,
+       bool_or(variants > 1) AS has_conflict
+FROM per_revision GROUP BY key HAVING sum(rows) > 1
+"""
+
+LATEST_REVISION_PER_KEY_SQL = f"""
+SELECT * REPLACE (timezone('UTC', last_modified) AS last_modified) FROM ({LATEST_BOOKS})
+"""
+
+
+def _completeness_part(name: str, kind: str) -> str:
+    if kind == "text":
+        empty = rf"regexp_replace({name}, '^\s+|\s+$', '', 'g') = ''"
+    elif kind == "array":
+        empty = f"len({name}) = 0"
+    else:
+        empty = "false"
+    return (f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {empty}) AS empties FROM book_records")
+
+
+_COLUMN_KINDS = [("key", "text"), ("revision", "other"), ("last_modified", "other"), ("title", "text"),
+                 ("subtitle", "text"), ("number_of_pages", "other"), ("publish_date", "text"),
+                 ("authors", "array"), ("genres", "array"), ("subjects", "array"), ("publishers", "array"),
+                 ("languages", "array"), ("isbn_13", "array"), ("works", "array"), ("physical_format", "text"),
+                 ("notes", "text"), ("source_records", "array")]
+FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(_completeness_part(n, k) for n, k in _COLUMN_KINDS)
+
+DATE_SHAPE_PROFILE_SQL = f"""
+SELECT shape, count(*) AS rows FROM (
+  SELECT CASE WHEN publish_date IS NULL THEN 'null'
+              WHEN {iso_date_sql('publish_date')} = '1900-01-01' THEN 'fallback'
+              WHEN regexp_full_match({shaped_date_sql('publish_date')}, '[0-9]{{4}}') THEN 'year'
+              WHEN regexp_full_match({shaped_date_sql('publish_date')}, 'm?[0-9]{{1,2}} [0-9]{{4}}')
+                THEN 'year_month'
+              ELSE 'full' END AS shape
+  FROM book_records)
+GROUP BY shape
+"""
+
+_ISBN_PAIRS = r"""
+SELECT key, isbn, d AS isbn_digits,
+       coalesce(CASE WHEN regexp_full_match(d, '97[89][0-9]{10}') THEN
+         list_sum(list_transform(range(13),
+           lambda i: CAST(substr(d, i + 1, 1) AS INTEGER) * CASE WHEN i % 2 = 0 THEN 1 ELSE 3 END)) % 10 = 0
+       END, false) AS valid
+FROM (SELECT DISTINCT key, isbn, regexp_replace(isbn, '[-\s]', '', 'g') AS d
+      FROM (SELECT key, unnest(isbn_13) AS isbn FROM book_records) WHERE isbn IS NOT NULL)
+"""
+ISBN_CHECK_SQL = _ISBN_PAIRS
+
+ISBN_SHARED_KEYS_SQL = f"""
+SELECT isbn_digits, count(DISTINCT key) AS keys, list_sort(list(DISTINCT key)) AS key_list
+FROM ({_ISBN_PAIRS}) WHERE valid GROUP BY isbn_digits HAVING count(DISTINCT key) > 1
+"""
+
+BOOKS_PER_LANGUAGE_SQL = f"""
+WITH cur AS ({LATEST_BOOKS}),
+per AS (SELECT unnest(CASE WHEN coalesce(len(l), 0) > 0 THEN l ELSE [NULL::VARCHAR] END) AS language_key
+        FROM (SELECT list_distinct(list_transform(languages, lambda x: x.key)) AS l FROM cur))
+SELECT per.language_key, lc.name, count(*) AS books
+FROM per LEFT JOIN language_codes lc ON lc.key = per.language_key
+GROUP BY per.language_key, lc.name
+"""
+
+PUBLISHER_COUNTS_SQL = rf"""
+WITH cur AS ({LATEST_BOOKS})
+SELECT publisher, count(DISTINCT key) AS editions FROM (
+  SELECT key, trim(regexp_replace(p, '\s+', ' ', 'g')) AS publisher
+  FROM (SELECT key, unnest(publishers) AS p FROM cur))
+WHERE publisher IS NOT NULL AND publisher <> '' GROUP BY publisher
+"""
+
+FORMAT_COUNTS_SQL = rf"""
+WITH cur AS ({LATEST_BOOKS})
+SELECT CASE WHEN f <> '' THEN f END AS format, count(*) AS editions
+FROM (SELECT lower(regexp_replace(physical_format, '^\s+|\s+$', '', 'g')) AS f FROM cur)
+GROUP BY CASE WHEN f <> '' THEN f END
+"""
+
+EDITIONS_PER_WORK_SQL = f"""
+WITH cur AS ({LATEST_BOOKS}), lw AS ({LATEST_WORKS}),
+ew AS (SELECT key, unnest(works).key AS work_key FROM cur)
+SELECT ew.work_key, lw.title, count(DISTINCT ew.key) AS editions
+FROM ew LEFT JOIN lw ON lw.key = ew.work_key
+WHERE ew.work_key IS NOT NULL GROUP BY ew.work_key, lw.title
+"""
+
+WORK_FIRST_EDITION_YEAR_SQL = f"""
+WITH cur AS ({LATEST_BOOKS}), lw AS ({LATEST_WORKS}),
+ew AS (SELECT work_key, CASE WHEN iso <> '1900-01-01' THEN try_cast(substr(iso, 1, 4) AS INTEGER) END AS y
+       FROM (SELECT unnest(works).key AS work_key, {iso_date_sql('publish_date')} AS iso FROM cur)
+       WHERE work_key IS NOT NULL),
+fy AS (SELECT work_key, min(y) AS first_edition_year FROM ew GROUP BY work_key),
+st AS (SELECT key AS work_key, CASE WHEN iso <> '1900-01-01' THEN try_cast(substr(iso, 1, 4) AS INTEGER) END
+         AS stated_year
+       FROM (SELECT key, {iso_date_sql('first_publish_date')} AS iso FROM lw))
+SELECT coalesce(fy.work_key, st.work_key) AS work_key, fy.first_edition_year, st.stated_year,
+       fy.first_edition_year = st.stated_year AS agree
+FROM fy FULL OUTER JOIN st ON fy.work_key = st.work_key
+"""
+
+DANGLING_AUTHOR_REFS_SQL = """
+SELECT author_key, count(DISTINCT key) AS editions
+FROM (SELECT key, unnest(authors).key AS author_key FROM book_records)
+WHERE author_key IS NOT NULL AND author_key NOT IN (SELECT key FROM author_records)
+GROUP BY author_key
+"""
+
+REDIRECTED_CREDITS_SQL = f"""
+WITH cur AS ({LATEST_BOOKS}), la AS ({LATEST_AUTHORS})
+SELECT c.author_key, la.location, count(DISTINCT c.key) AS editions
+FROM (SELECT key, unnest(authors).key AS author_key FROM cur) c
+JOIN la ON la.key = c.author_key AND la.type = '/type/redirect'
+GROUP BY c.author_key, la.location
+"""
+
+AUTHOR_DATES_NORMALIZED_SQL = f"""
+SELECT key, revision, birth_date, death_date, birth_iso, death_iso,
+       CASE WHEN birth_iso <> '1900-01-01' AND death_iso <> '1900-01-01'
+            THEN CAST(substr(death_iso, 1, 4) AS INTEGER) - CAST(substr(birth_iso, 1, 4) AS INTEGER) END
+         AS lifespan_years
+FROM (SELECT key, revision, birth_date, death_date, {iso_date_sql('birth_date')} AS birth_iso,
+             {iso_date_sql('death_date')} AS death_iso
+      FROM author_records WHERE type = '/type/author')
+"""
+
+TOP_COAUTHORS_NAMED_SQL = _WITH_CLEAN + f"""
+, credits AS (SELECT key, unnest(authors).key AS author_key FROM clean)
+, top AS (SELECT author_key, count(*) AS credits FROM credits
+          WHERE key IN (SELECT key FROM credits WHERE key IS NOT NULL GROUP BY key HAVING count(*) > 1)
+          GROUP BY author_key ORDER BY credits DESC, author_key ASC NULLS FIRST LIMIT 5)
+, la AS ({LATEST_AUTHORS})
+SELECT CAST(row_number() OVER (ORDER BY top.credits DESC, top.author_key ASC NULLS FIRST) AS INTEGER) AS rank,
+       top.author_key, top.credits,
+       CASE WHEN la.type <> '/type/redirect' THEN trim(la.name) END AS name
+FROM top LEFT JOIN la ON la.key = top.author_key
+"""
+
+RESOLVE_AUTHOR_REDIRECTS_SQL = f"""
+WITH RECURSIVE la AS ({LATEST_AUTHORS}),
+walk(author_key, here, hops, visited) AS (
+  SELECT key, location, 1, [key] FROM la WHERE type = '/type/redirect'
+  UNION ALL
+  SELECT w.author_key, n.location, w.hops + 1, list_append(w.visited, w.here)
+  FROM walk w JOIN la n ON n.key = w.here
+  WHERE n.type = '/type/redirect' AND NOT list_contains(w.visited, w.here)),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY author_key ORDER BY hops DESC) = 1)
+SELECT last.author_key,
+       CASE WHEN last.here IS NULL THEN NULL WHEN list_contains(last.visited, last.here) THEN NULL ELSE last.here END
+         AS target,
+       CAST(last.hops AS INTEGER) AS hops,
+       CASE WHEN last.here IS NULL THEN 'dangling'
+            WHEN list_contains(last.visited, last.here) THEN 'cycle'
+            WHEN n.key IS NULL THEN 'dangling'
+            ELSE 'resolved' END AS status
+FROM last LEFT JOIN la n ON n.key = last.here
+"""
+
+VALIDATE_FEED_FILES_SQL = """
+WITH recv AS (SELECT file_id, count(*) AS received_lines,
+                     list(struct_pack(n := line_no, t := line) ORDER BY line_no, line) AS content
+              FROM dump_lines GROUP BY file_id),
+allf AS (SELECT coalesce(f.file_id, r.file_id) AS file_id, f.file_name, f.published_at, f.declared_lines,
+                coalesce(r.received_lines, 0) AS received_lines, r.content
+         FROM dump_files f FULL OUTER JOIN recv r ON f.file_id = r.file_id)
+SELECT a.file_id, a.file_name, timezone('UTC', a.published_at) AS published_at, a.declared_lines,
+       a.received_lines,
+       CASE WHEN a.declared_lines IS NULL THEN 'unknown' WHEN a.received_lines = 0 THEN 'missing'
+            WHEN a.received_lines < a.declared_lines THEN 'short'
+            WHEN a.received_lines > a.declared_lines THEN 'over' ELSE 'complete' END AS status,
+       (SELECT b.file_id FROM allf b
+        WHERE b.published_at < a.published_at AND b.content = a.content AND b.received_lines > 0
+        ORDER BY b.published_at, b.file_id LIMIT 1) AS resend_of
+FROM allf a
+"""
