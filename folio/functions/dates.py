@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.relational import add_computed_once
+
 FALLBACK_DATE = "1900-01-01"
 
 # English month names accepted in dates: full names, three-letter
@@ -124,7 +126,7 @@ def split_date_parts(df: DataFrame, iso_col: str = "new_publish_date",
 
 def with_normalized_publish_date(df: DataFrame, source_col: str = "publish_date") -> DataFrame:
     """Add ``new_publish_date`` and its year, month and day parts."""
-    return split_date_parts(df.withColumn("new_publish_date", normalize_date(F.col(source_col))))
+    return split_date_parts(add_computed_once(df, "new_publish_date", normalize_date(F.col(source_col))))
 
 
 def year_of(iso: Column) -> Column:

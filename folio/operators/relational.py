@@ -88,3 +88,33 @@ def explode_array(df: DataFrame, column: str, alias: str, *keep: str) -> DataFra
 def semi_join_in(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys``; never multiplies rows."""
     return df.join(keys.select(on), on, "left_semi")
+
+
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly partitioned input over all cores before CPU-heavy work.
+
+    A large input arrives in far more partitions than the cluster has cores
+    and passes through untouched. A small one (a single file, a single row
+    group) would run a regex- or JSON-heavy stage in one task, so it is
+    round-robin repartitioned first; the shuffle is cheap at that size.
+    """
+    from folio.session import default_parallelism
+
+    target = min_partitions or default_parallelism(df.sparkSession)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as is
+        return df
+    return df.repartition(target) if current * 2 < target else df
+
+
+def add_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` so that ``value`` is evaluated exactly once per row.
+
+    Catalyst pushes filters down through projections and inlines the
+    projected expression into the filter, so a filter on a derived column
+    would evaluate an expensive expression again. Producing the column from a
+    one-element ``inline`` generator stops that: predicates on a generator's
+    output stay above it, and the expression runs once, in generated code.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))

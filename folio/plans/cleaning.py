@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.dates import with_normalized_publish_date
-from folio.operators.relational import drop_nulls, filter_greater_than
+from folio.operators.relational import drop_nulls, filter_greater_than, spread_thin_input
 from folio.session import read_table
 
 MIN_PAGES = 20
@@ -38,7 +38,7 @@ def clean_editions(raw: DataFrame, run_date: dt.date | str | None = None,
     """Apply the cleaning rules and add the date parts and ``load_date``."""
     df = drop_nulls(raw, "title")
     df = filter_greater_than(df, "number_of_pages", min_pages)
-    df = with_normalized_publish_date(df)
+    df = with_normalized_publish_date(spread_thin_input(df))
     df = filter_greater_than(df, "publish_year", min_year)
     return df.withColumn("load_date", load_date_value(run_date))
 

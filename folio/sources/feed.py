@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.relational import add_computed_once, spread_thin_input
+
 # Declared top-level fields: name -> Spark type of the value.
 EDITION_FIELDS = {
     "title": "string",
@@ -80,11 +82,10 @@ def with_variant(lines: DataFrame) -> DataFrame:
     with ``}`` and parses; ``try_parse_json`` yields null for anything else,
     including truncated text and duplicate keys.
     """
-    text = cleaned_text(F.col("line"))
-    return (lines.withColumn("text", text)
-            .withColumn("v", F.when(F.col("text").startswith("{") & F.col("text").endswith("}"),
-                                    F.try_parse_json(F.col("text"))))
-            .withColumn("is_object", F.col("v").isNotNull()))
+    df = add_computed_once(spread_thin_input(lines), "text", cleaned_text(F.col("line")))
+    text = F.col("text")
+    df = add_computed_once(df, "v", F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(text)))
+    return df.withColumn("is_object", F.col("v").isNotNull())
 
 
 def _field(v: Column, name: str) -> Column:
@@ -140,8 +141,8 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     (a declared field present with another JSON type; JSON null is allowed).
     The type check walks the line's top-level fields once with ``exists``.
     """
-    df = with_variant(lines).withColumn(
-        "fields", F.when(F.col("is_object"), F.from_json(F.col("text"), "map<string,variant>")))
+    df = add_computed_once(with_variant(lines), "fields",
+                           F.when(F.col("is_object"), F.from_json(F.col("text"), "map<string,variant>")))
     declared = _declared_family_map()
     fields = F.col("fields")
     key_ok = json_family(F.try_element_at(fields, F.lit("key"))) == "string"
