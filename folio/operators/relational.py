@@ -118,3 +118,13 @@ def add_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     output stay above it, and the expression runs once, in generated code.
     """
     return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    For sides whose size has a bound that is not a constant (a lookup table,
+    the frequent items of a support threshold). Counting such a side is cheap;
+    when it turns out larger, the join is left to the planner.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

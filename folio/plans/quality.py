@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from folio.functions.dates import add_date_shape, normalize_date, year_of
+from folio.operators.relational import broadcast_if_small
 from folio.operators.revisions import latest_by
 from folio.plans.catalogue import latest_revision_per_key
 from folio.session import read_table
@@ -83,7 +84,8 @@ def isbn_shared_keys(books: DataFrame) -> DataFrame:
 def books_per_language(books: DataFrame, languages: DataFrame) -> DataFrame:
     """Current editions per language key, named from the lookup.
 
-    The lookup is a fixed list of language codes, so it is broadcast.
+    The lookup is a short list of language codes; it is broadcast after a
+    check of its size.
     Editions without any language key count once under a null key.
     """
     current = latest_revision_per_key(books)
@@ -91,7 +93,7 @@ def books_per_language(books: DataFrame, languages: DataFrame) -> DataFrame:
     per_edition = current.select("key", F.explode_outer(keys).alias("language_key"))
     counts = per_edition.groupBy("language_key").agg(F.count(F.lit(1)).alias("books"))
     names = languages.select(F.col("key").alias("language_key"), "name")
-    return (counts.join(F.broadcast(names), "language_key", "left")
+    return (counts.join(broadcast_if_small(names), "language_key", "left")
             .select("language_key", "name", "books"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators.relational import broadcast_if_small
 from folio.operators.revisions import latest_by
 from folio.plans.catalogue import latest_revision_per_key
 from folio.session import read_table
@@ -83,9 +84,8 @@ def subject_itemsets(works: DataFrame, min_support: float = 0.005, max_size: int
 
     Apriori over DataFrames: frequent single subjects first, then pairs and
     triples built inside each basket from its frequent subjects only. The
-    frequent subjects number at most (average basket size / min_support),
-    a bound set by the parameters rather than the data volume, so they are
-    broadcast to trim the baskets.
+    frequent subjects number at most (average basket size / min_support);
+    they are broadcast to trim the baskets after a check of their count.
     """
     current = latest_by(works, ["key"], ["revision", "last_modified"])
     baskets = current.select(
@@ -97,7 +97,7 @@ def subject_itemsets(works: DataFrame, min_support: float = 0.005, max_size: int
     singles = (baskets.select(F.explode("items").alias("item")).groupBy("item")
                .agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= threshold))
     results = [singles.select(F.array("item").alias("items"), "support")]
-    frequent = F.broadcast(singles.select("item"))
+    frequent = broadcast_if_small(singles.select("item"))
     trimmed = (baskets.select("key", F.explode("items").alias("item"))
                .join(frequent, "item")
                .groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items")))
