@@ -14,6 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.session import materialize
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of one round's result, computed once.
+
+    An eager checkpoint runs its input twice (once to count, once to write);
+    persisting first lets the write read the cached blocks.
+    """
+    df.persist()
+    cut = df.checkpoint(eager=True)
+    df.unpersist()
+    return cut
+
 
 def both_directions(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """Each undirected edge as two directed rows ``(src, dst)``; extra columns kept."""
@@ -31,7 +45,8 @@ def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
     connect others without naming the component. Only nodes whose label
     changed in the last round send messages. Returns ``(id, label)``.
     """
-    state = labels.select("id", "label").checkpoint(eager=True)
+    edges = materialize(edges.select("src", "dst"), "graph-edges")
+    state = _cut(labels.select("id", "label"))
     active = state
     for _ in range(max_rounds):
         messages = (edges.join(active.select(F.col("id").alias("src"), "label"), "src")
@@ -39,13 +54,12 @@ def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
         improved = (state.join(messages, "id")
                     .where(F.col("offer").isNotNull()
                            & (F.col("label").isNull() | (F.col("offer") < F.col("label"))))
-                    .select("id", F.col("offer").alias("label"))
-                    .checkpoint(eager=True))
+                    .select("id", F.col("offer").alias("label")))
+        improved = _cut(improved)
         if improved.isEmpty():
             break
-        state = (state.join(improved.withColumnRenamed("label", "new"), "id", "left")
-                 .select("id", F.coalesce("new", "label").alias("label"))
-                 .checkpoint(eager=True))
+        state = _cut(state.join(improved.withColumnRenamed("label", "new"), "id", "left")
+                     .select("id", F.coalesce("new", "label").alias("label")))
         active = improved
     return state
 
@@ -62,17 +76,16 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     Each round is one checkpointed join-and-aggregate plus one small global
     aggregate (convergence and the dangling mass). Returns ``(id, rank)``.
     """
+    nodes = materialize(nodes.select("id"), "graph-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = (edges.join(out_weight, "src")
-              .select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-              .checkpoint(eager=True))
+    shares = materialize(edges.join(out_weight, "src")
+                         .select("src", "dst", (F.col("weight") / F.col("total")).alias("share")), "graph-shares")
     linked = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("linked"))
-    ranks = (nodes.select("id").join(linked, "id", "left")
-             .select("id", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("rank"))
-             .checkpoint(eager=True))
+    ranks = _cut(nodes.select("id").join(linked, "id", "left")
+                 .select("id", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("rank")))
     dangling = ranks.agg(F.sum(F.when(~F.col("linked"), F.col("rank")))).first()[0] or 0.0
     teleport = (1.0 - damping) / n
     for _ in range(max_rounds):
@@ -80,11 +93,10 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = teleport + damping * dangling / n
-        updated = (ranks.join(received, "id", "left")
-                   .select("id", "linked",
-                           (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                           F.col("rank").alias("previous"))
-                   .checkpoint(eager=True))
+        updated = _cut(ranks.join(received, "id", "left")
+                       .select("id", "linked",
+                               (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                               F.col("rank").alias("previous")))
         change, dangling = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
             F.sum(F.when(~F.col("linked"), F.col("rank")))).first()

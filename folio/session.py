@@ -49,3 +49,16 @@ def default_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
     except Exception:
         return int(spark.conf.get("spark.default.parallelism", "200"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used by iterative jobs to cut the lineage each round: one write job, no
+    recomputation (an eager ``checkpoint()`` computes its input twice), and
+    the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
