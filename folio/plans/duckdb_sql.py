@@ -407,3 +407,185 @@ SELECT a.file_id, a.file_name, timezone('UTC', a.published_at) AS published_at,
         ORDER BY b.published_at, b.file_id LIMIT 1) AS resend_of
 FROM allf a
 """
+
+
+# Change feed. A line's text loses a leading byte-order mark, outer white
+# space and one trailing comma; it is a record when it is one JSON object.
+_FEED_TEXT = r"""regexp_replace(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''),
+    '^\s+|\s+$', '', 'g'), '\s*,$', '')"""
+_STRING_FIELDS = ["title", "subtitle", "publish_date", "physical_format"]
+_ARRAY_FIELDS = {"authors": "[{\"key\": \"VARCHAR\"}]", "genres": "VARCHAR[]", "subjects": "VARCHAR[]",
+                 "publishers": "VARCHAR[]", "languages": "[{\"key\": \"VARCHAR\"}]", "isbn_13": "VARCHAR[]",
+                 "works": "[{\"key\": \"VARCHAR\"}]", "source_records": "VARCHAR[]"}
+_INTEGER = "('BIGINT', 'UBIGINT')"
+
+
+def _feed_field(name: str) -> str:
+    t = f"json_type(j, '$.{name}')"
+    if name in _STRING_FIELDS or name == "key":
+        return f"CASE WHEN ok AND {t} = 'VARCHAR' THEN json_extract_string(j, '$.{name}') END"
+    if name in ("revision", "number_of_pages"):
+        return f"CASE WHEN ok AND {t} IN {_INTEGER} THEN CAST(json_extract(j, '$.{name}') AS BIGINT) END"
+    shape = _ARRAY_FIELDS[name]
+    if shape == "VARCHAR[]":
+        value = f"CAST(json_extract(j, '$.{name}') AS VARCHAR[])"
+    else:
+        value = f"from_json(json_extract(j, '$.{name}'), '{shape}')"
+    return f"CASE WHEN ok AND {t} = 'ARRAY' THEN {value} END"
+
+
+_FEED_COLUMNS = ["title", "subtitle", "number_of_pages", "publish_date", "authors", "genres", "subjects",
+                 "publishers", "languages", "isbn_13", "works", "physical_format", "source_records"]
+
+# `j` is the text of lines that are one JSON object, else null, so the JSON
+# functions below never see malformed input.
+FEED_TEXT_SQL = f"""
+SELECT *, j IS NOT NULL AS ok FROM (
+  SELECT *, CASE WHEN text LIKE '{{%}}' AND coalesce(json_valid(text), false)
+                 THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS j
+  FROM (SELECT line_id, file_id, line_no, arrived_at, line, {_FEED_TEXT} AS text FROM dump_lines))
+"""
+
+PARSE_FEED_LINES_SQL = f"""
+SELECT line_id, file_id, timezone('UTC', arrived_at) AS arrived_at,
+       CASE WHEN ok AND json_type(j, '$.type') = 'OBJECT' THEN json_extract_string(j, '$.type.key') END
+         AS type,
+       {_feed_field('key')} AS key,
+       {_feed_field('revision')} AS revision,
+       CASE WHEN ok AND json_type(j, '$.last_modified') = 'OBJECT'
+            THEN timezone('UTC', try_cast(json_extract_string(j, '$.last_modified.value') || 'Z' AS TIMESTAMPTZ))
+       END AS last_modified,
+       {", ".join(f"{_feed_field(c)} AS {c}" for c in _FEED_COLUMNS)},
+       CASE WHEN NOT ok THEN line END AS corrupt_record
+FROM ({FEED_TEXT_SQL}) WHERE text <> ''
+"""
+
+_FAMILIES = {"type": "('OBJECT')", "last_modified": "('OBJECT')", "notes": "('VARCHAR')",
+             **{c: "('VARCHAR')" for c in _STRING_FIELDS},
+             "number_of_pages": _INTEGER, **{c: "('ARRAY')" for c in _ARRAY_FIELDS}}
+_MISTYPED = " OR ".join(
+    f"coalesce(json_type(j, '$.{name}') NOT IN {fams} AND json_type(j, '$.{name}') <> 'NULL', false)"
+    for name, fams in _FAMILIES.items())
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT line_id, file_id, line_no, reason, line FROM (
+  SELECT *, CASE WHEN text = '' THEN 'empty'
+                 WHEN NOT ok THEN 'malformed'
+                 WHEN coalesce(json_type(j, '$.key'), '') <> 'VARCHAR'
+                      OR coalesce(json_type(j, '$.revision'), '') NOT IN {_INTEGER} THEN 'missing_key'
+                 WHEN {_MISTYPED} THEN 'bad_type' END AS reason
+  FROM ({FEED_TEXT_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+FEED_RECORDS_SQL = f"""
+SELECT * FROM ({PARSE_FEED_LINES_SQL})
+WHERE corrupt_record IS NULL AND key IS NOT NULL AND revision IS NOT NULL
+"""
+
+LATE_FEED_RECORDS_SQL = f"""
+SELECT line_id, key, last_modified, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(last_modified)) / 3600000000.0 AS lateness_hours
+FROM ({PARSE_FEED_LINES_SQL})
+WHERE corrupt_record IS NULL AND last_modified IS NOT NULL
+  AND (epoch_us(arrived_at) - epoch_us(last_modified)) / 3600000000.0 > 24
+"""
+
+_CANDIDATES = f"""
+SELECT key, revision, timezone('UTC', last_modified) AS last_modified, title, subtitle, number_of_pages,
+       publish_date, authors, genres, subjects, publishers, languages, isbn_13, works, physical_format, notes,
+       source_records, '/type/edition' AS type, 0 AS is_feed, NULL::TIMESTAMP AS arrived_at,
+       NULL::BIGINT AS line_id
+FROM book_records
+UNION ALL
+SELECT key, revision, last_modified, title, subtitle, number_of_pages, publish_date, authors, genres, subjects,
+       publishers, languages, isbn_13, works, physical_format, NULL::VARCHAR AS notes, source_records, type,
+       1 AS is_feed, arrived_at, line_id
+FROM ({FEED_RECORDS_SQL})
+"""
+
+_WINNER_ORDER = """revision DESC, is_feed DESC, last_modified DESC NULLS LAST, arrived_at DESC NULLS LAST,
+    line_id DESC NULLS LAST, title DESC NULLS LAST, subtitle DESC NULLS LAST, number_of_pages DESC NULLS LAST,
+    publish_date DESC NULLS LAST, authors DESC NULLS LAST, genres DESC NULLS LAST, subjects DESC NULLS LAST,
+    publishers DESC NULLS LAST, languages DESC NULLS LAST, isbn_13 DESC NULLS LAST, works DESC NULLS LAST,
+    physical_format DESC NULLS LAST, notes DESC NULLS LAST, source_records DESC NULLS LAST"""
+
+
+def _upsert_sql(candidates: str) -> str:
+    return f"""
+SELECT key, revision, last_modified, title, subtitle, number_of_pages, publish_date, authors, genres, subjects,
+       publishers, languages, isbn_13, works, physical_format, notes, source_records,
+       CASE WHEN is_feed = 1 THEN 'feed' ELSE 'snapshot' END AS source
+FROM ({candidates}) QUALIFY row_number() OVER (PARTITION BY key ORDER BY {_WINNER_ORDER}) = 1
+   AND (type IS NULL OR type <> '/type/delete')
+"""
+
+
+UPSERT_CHANGE_FEED_SQL = _upsert_sql(_CANDIDATES)
+
+# The as-of moment used by the snapshot_as_of job's default.
+SNAPSHOT_AS_OF_SQL = _upsert_sql(_CANDIDATES.replace(
+    f"FROM ({FEED_RECORDS_SQL})", f"FROM ({FEED_RECORDS_SQL}) WHERE arrived_at <= TIMESTAMP '2026-11-15 00:00:00'"))
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({LATEST_REVISION_PER_KEY_SQL}), n AS ({UPSERT_CHANGE_FEED_SQL})
+SELECT coalesce(o.key, n.key) AS key,
+       CASE WHEN o.key IS NULL THEN 'added' WHEN n.key IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       o.revision AS old_revision, n.revision AS new_revision
+FROM o FULL OUTER JOIN n ON o.key = n.key
+WHERE o.key IS NULL OR n.key IS NULL
+   OR o.revision IS DISTINCT FROM n.revision OR o.last_modified IS DISTINCT FROM n.last_modified
+   OR o.title IS DISTINCT FROM n.title OR o.subtitle IS DISTINCT FROM n.subtitle
+   OR o.number_of_pages IS DISTINCT FROM n.number_of_pages OR o.publish_date IS DISTINCT FROM n.publish_date
+   OR o.authors IS DISTINCT FROM n.authors OR o.genres IS DISTINCT FROM n.genres
+   OR o.subjects IS DISTINCT FROM n.subjects OR o.publishers IS DISTINCT FROM n.publishers
+   OR o.languages IS DISTINCT FROM n.languages OR o.isbn_13 IS DISTINCT FROM n.isbn_13
+   OR o.works IS DISTINCT FROM n.works OR o.physical_format IS DISTINCT FROM n.physical_format
+   OR o.notes IS DISTINCT FROM n.notes OR o.source_records IS DISTINCT FROM n.source_records
+"""
+
+REVISION_HISTORY_SQL = f"""
+WITH reps AS (
+  SELECT * FROM ({_CANDIDATES})
+  QUALIFY row_number() OVER (PARTITION BY key, revision ORDER BY last_modified DESC NULLS LAST, is_feed DESC,
+          arrived_at DESC NULLS LAST, line_id DESC NULLS LAST, type DESC NULLS LAST, title DESC NULLS LAST,
+          number_of_pages DESC NULLS LAST, publish_date DESC NULLS LAST) = 1)
+SELECT key, revision, last_modified AS valid_from,
+       lead(last_modified) OVER (PARTITION BY key ORDER BY revision) AS valid_to,
+       lead(revision) OVER (PARTITION BY key ORDER BY revision) IS NULL AS is_current,
+       coalesce(type = '/type/delete', false) AS is_delete,
+       title, number_of_pages, publish_date
+FROM reps
+"""
+
+EDIT_ACTIVITY_MONTHLY_SQL = f"""
+SELECT month, sum(s)::BIGINT AS snapshot_edits, sum(f)::BIGINT AS feed_edits, sum(d)::BIGINT AS deletes FROM (
+  SELECT CAST(date_trunc('month', timezone('UTC', last_modified)) AS DATE) AS month, 1 AS s, 0 AS f, 0 AS d
+  FROM book_records
+  UNION ALL
+  SELECT CAST(date_trunc('month', last_modified) AS DATE), 0, 1, CASE WHEN type = '/type/delete' THEN 1 ELSE 0 END
+  FROM ({PARSE_FEED_LINES_SQL}) WHERE corrupt_record IS NULL AND last_modified IS NOT NULL)
+GROUP BY month
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH fields AS (
+  SELECT line_id, k AS field, json_type(j, '$."' || k || '"') AS t
+  FROM (SELECT line_id, j, unnest(json_keys(j)) AS k FROM ({FEED_TEXT_SQL}) WHERE ok)),
+declared(field, fams) AS (VALUES {", ".join(f"('{n}', {f.replace('(', '[').replace(')', ']')})"
+                                           for n, f in {"key": "('VARCHAR')", "revision": _INTEGER,
+                                                        **_FAMILIES}.items())})
+SELECT f.field, count(*) AS lines, bool_or(d.field IS NOT NULL) AS declared,
+       CASE WHEN bool_or(d.field IS NOT NULL)
+            THEN count(*) FILTER (WHERE f.t <> 'NULL' AND NOT list_contains(d.fams, f.t)) END AS wrong_type
+FROM fields f LEFT JOIN declared d ON d.field = f.field
+GROUP BY f.field
+"""
+
+CLEAN_CURRENT_CATALOGUE_SQL = f"""
+SELECT *, substr(new_publish_date, 1, 4) AS publish_year, substr(new_publish_date, 6, 2) AS publish_month,
+       substr(new_publish_date, 9, 2) AS publish_day, current_date AS load_date
+FROM (SELECT *, {iso_date_sql('publish_date')} AS new_publish_date
+      FROM ({UPSERT_CHANGE_FEED_SQL}) WHERE title IS NOT NULL AND number_of_pages > 20)
+WHERE try_cast(substr(new_publish_date, 1, 4) AS INTEGER) > 1950
+"""

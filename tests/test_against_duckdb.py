@@ -39,6 +39,16 @@ CASES = {
     "top_coauthors_named": (authors.run_top_coauthors_named, Q.TOP_COAUTHORS_NAMED_SQL),
     "resolve_author_redirects": (authors.run_resolve_author_redirects, Q.RESOLVE_AUTHOR_REDIRECTS_SQL),
     "validate_feed_files": (feed_jobs.run_validate_feed_files, Q.VALIDATE_FEED_FILES_SQL),
+    "parse_feed_lines": (feed_jobs.run_parse_feed_lines, Q.PARSE_FEED_LINES_SQL),
+    "quarantine_bad_lines": (feed_jobs.run_quarantine_bad_lines, Q.QUARANTINE_BAD_LINES_SQL),
+    "schema_drift_report": (feed_jobs.run_schema_drift_report, Q.SCHEMA_DRIFT_REPORT_SQL),
+    "late_feed_records": (catalogue.run_late_feed_records, Q.LATE_FEED_RECORDS_SQL),
+    "upsert_change_feed": (catalogue.run_upsert_change_feed, Q.UPSERT_CHANGE_FEED_SQL),
+    "snapshot_as_of": (catalogue.run_snapshot_as_of, Q.SNAPSHOT_AS_OF_SQL),
+    "snapshot_diff": (catalogue.run_snapshot_diff, Q.SNAPSHOT_DIFF_SQL),
+    "revision_history": (catalogue.run_revision_history, Q.REVISION_HISTORY_SQL),
+    "edit_activity_monthly": (catalogue.run_edit_activity_monthly, Q.EDIT_ACTIVITY_MONTHLY_SQL),
+    "clean_current_catalogue": (catalogue.run_clean_current_catalogue, Q.CLEAN_CURRENT_CATALOGUE_SQL),
 }
 
 
