@@ -74,7 +74,9 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     Iteration stops when no rank changes by more than ``tolerance``
     relative; the remaining error is then below ``tolerance * d / (1 - d)``.
     Each round is one checkpointed join-and-aggregate plus one small global
-    aggregate (convergence and the dangling mass). Returns ``(id, rank)``.
+    aggregate (convergence and the dangling mass). The lineage is cut every
+    round: each round's plan refers to the previous ranks twice, so an uncut
+    plan would double in size per round. Returns ``(id, rank)``.
     """
     nodes = materialize(nodes.select("id"), "graph-nodes")
     n = nodes.count()
