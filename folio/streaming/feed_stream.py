@@ -10,7 +10,9 @@ stopped job restarts where it left off:
 * jobs that maintain a table use ``foreachBatch`` and write each batch
   idempotently, keyed by the batch id (dynamic partition overwrite), so a
   batch replayed after a failure replaces its own output instead of adding
-  to it.
+  to it;
+* the current catalogue is log-structured (a base plus one delta per batch,
+  merged on read), so a micro-batch costs what its own records cost.
 
 Re-sent feed files repeat lines under new ``line_id``s. Jobs that must count
 a record once drop copies with equal ``key``, ``revision`` and
@@ -34,7 +36,6 @@ from folio.sources.layers import PARTITION_COLUMN
 
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, arrived_at timestamp, line string"
 DEDUP_KEYS = ["key", "revision", "last_modified"]
-BUCKETS = 64
 
 
 def feed_line_stream(spark: SparkSession, path: str, base_path: str | None = None,
@@ -110,26 +111,33 @@ def clean_feed_records(records: DataFrame) -> DataFrame:
                         "publish_day", arrival_day.alias(PARTITION_COLUMN))
 
 
-def clean_load_stream(lines: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+def clean_load_stream(lines: DataFrame, table: str, checkpoint: str, resend_days: int = 7,
+                      until_done: bool = True) -> StreamingQuery:
     """Append cleaned feed edition records to a clean table partitioned by ``load_date``.
 
     Each batch keeps the first arrival of every (key, revision,
     last_modified), drops those already stored by earlier batches (a
-    ``left_anti`` join against the table's keys), cleans them and writes them
-    under its own batch id, so a replayed batch replaces its own rows.
+    ``left_anti`` join against the stored keys of the last ``resend_days``
+    load dates, found by partition pruning, so the check does not grow with
+    the table), cleans them and writes them under its own batch id, so a
+    replayed batch replaces its own rows.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _first_arrivals(_accepted_records(batch))
+        fresh = _first_arrivals(_accepted_records(batch)).persist()
+        earliest = fresh.agg(F.min("arrived_at")).first()[0]
         try:
-            stored = (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+            stored = (spark.read.parquet(table)
+                      .where((F.col("batch_id") < batch_id)
+                             & (F.col(PARTITION_COLUMN) >= F.date_sub(F.lit(earliest).cast("date"), resend_days)))
                       .select(*DEDUP_KEYS))
             fresh = fresh.join(stored, DEDUP_KEYS, "left_anti")
         except Exception as exc:  # the table does not exist before the first batch
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         _write_batch(clean_feed_records(fresh), table, batch_id, [PARTITION_COLUMN])
+        fresh.unpersist()
 
     return _run(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), until_done)
 
@@ -239,20 +247,21 @@ def daily_edit_stream(lines: DataFrame, table: str, checkpoint: str, lateness: s
 
 
 def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_table: str | None = None,
-                  buckets: int = BUCKETS, until_done: bool = True) -> StreamingQuery:
+                  until_done: bool = True) -> StreamingQuery:
     """Merge feed lines into the current catalogue table as they arrive.
 
-    The table (see :func:`init_catalogue`) is partitioned into ``buckets`` by
-    a hash of ``key``. Each batch reduces its records to one winner per key,
-    reads only the buckets it touches, merges by the catalogue's winner rule
-    and rewrites just those buckets (dynamic partition overwrite). Deleted
-    keys stay as tombstones so a stale revision arriving later cannot bring
-    them back. The merge is idempotent, so a replayed batch changes nothing
-    further, and the result does not depend on batch boundaries.
+    The table is log-structured: a ``base`` (see :func:`init_catalogue`) and
+    one ``deltas`` partition per micro-batch holding that batch's applicable
+    records. A batch writes only its own records, under its batch id, so its
+    cost does not grow with the catalogue and a replayed batch replaces its
+    own delta. Readers (:func:`read_catalogue`) take each key's winner over
+    base and deltas with the catalogue's total order, so the result does not
+    depend on batch boundaries; deletions stay as records, so a stale
+    revision arriving later cannot bring a key back. :func:`compact_catalogue`
+    folds the deltas into a new base.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         judged = line_reasons(batch).persist()
         if quarantine_table:
             _write_batch(judged.where(F.col("reason").isNotNull())
@@ -260,40 +269,41 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
         records = feed_records(parse_feed_lines(judged.drop("reason")))
-        incoming = _with_bucket(_feed_candidates(records), buckets).persist()
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            merged = _merge_state(current.unionByName(incoming))
-            # Cut the lineage to the buckets being replaced before overwriting them.
-            merged = merged.checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(table))
-        incoming.unpersist()
+        _write_batch(_merge_state(_feed_candidates(records)), f"{table}/deltas", batch_id)
         judged.unpersist()
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
 
 
-def _with_bucket(candidates: DataFrame, buckets: int) -> DataFrame:
-    return candidates.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int"))
-
-
 def _merge_state(candidates: DataFrame) -> DataFrame:
-    """Winner per key with the catalogue's order, keeping tombstones."""
+    """Winner per key with the catalogue's order, keeping deletions."""
     return latest_by(candidates, ["key"], ["revision", "is_feed", "last_modified", "arrived_at", "line_id"])
 
 
-def init_catalogue(books: DataFrame, table: str, buckets: int = BUCKETS) -> None:
+def init_catalogue(books: DataFrame, table: str) -> None:
     """First load of the streaming catalogue table from the edition snapshot."""
-    state = _merge_state(_with_bucket(_snapshot_candidates(books), buckets))
-    state.write.mode("overwrite").partitionBy("bucket").parquet(table)
+    _merge_state(_snapshot_candidates(books)).write.mode("overwrite").parquet(f"{table}/base")
+
+
+def _catalogue_state(spark: SparkSession, table: str) -> DataFrame:
+    base = spark.read.parquet(f"{table}/base")
+    try:
+        deltas = spark.read.parquet(f"{table}/deltas").drop("batch_id")
+    except Exception as exc:  # no micro-batch has been applied yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return base
+    return base.unionByName(deltas)
 
 
 def read_catalogue(spark: SparkSession, table: str) -> DataFrame:
-    """The current catalogue: one row per live key, tombstones removed."""
-    state = spark.read.parquet(table)
-    return merge_candidates(state.drop("bucket")).select(*EDITION_COLUMNS, "source")
+    """The current catalogue: one row per live key, deletions removed."""
+    return merge_candidates(_catalogue_state(spark, table)).select(*EDITION_COLUMNS, "source")
+
+
+def compact_catalogue(spark: SparkSession, table: str, new_table: str) -> None:
+    """Fold base and deltas into the base of ``new_table`` (deletions kept)."""
+    _merge_state(_catalogue_state(spark, table)).write.mode("overwrite").parquet(f"{new_table}/base")
 
 
 def _feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:

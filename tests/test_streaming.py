@@ -115,13 +115,14 @@ def test_hourly_arrivals_count_every_line(spark, feed_dir, lines, tmp_path):
 def test_upsert_stream_matches_batch(spark, feed_dir, tmp_path):
     books = read_table(spark, tables("sf0.001"), "book_records")
     table = str(tmp_path / "cat")
-    S.init_catalogue(books, table, buckets=8)
-    S.upsert_stream(stream(spark, feed_dir), table, str(tmp_path / "c"), str(tmp_path / "q"), buckets=8)
+    S.init_catalogue(books, table)
+    S.upsert_stream(stream(spark, feed_dir), table, str(tmp_path / "c"), str(tmp_path / "q"))
     got = S.read_catalogue(spark, table)
     want = catalogue.run_upsert_change_feed(spark, tables("sf0.001"))
     cols = ["key", "revision", "last_modified", "title", "source"]
     assert same_rows(got.select(cols).collect(), want.select(cols).collect())
-    # Applying the same feed again changes nothing.
-    S.upsert_stream(stream(spark, feed_dir), table, str(tmp_path / "c2"), buckets=8)
-    again = S.read_catalogue(spark, table)
+    # Compaction keeps the catalogue, and applying the same feed again changes nothing.
+    S.compact_catalogue(spark, table, str(tmp_path / "cat2"))
+    S.upsert_stream(stream(spark, feed_dir), str(tmp_path / "cat2"), str(tmp_path / "c2"))
+    again = S.read_catalogue(spark, str(tmp_path / "cat2"))
     assert same_rows(again.select(cols).collect(), want.select(cols).collect())
