@@ -589,3 +589,39 @@ FROM (SELECT *, {iso_date_sql('publish_date')} AS new_publish_date
       FROM ({UPSERT_CHANGE_FEED_SQL}) WHERE title IS NOT NULL AND number_of_pages > 20)
 WHERE try_cast(substr(new_publish_date, 1, 4) AS INTEGER) > 1950
 """
+
+# Single steps.
+DROP_NULLS_SQL = "SELECT key, revision, title FROM book_records WHERE title IS NOT NULL"
+FILTER_GREATER_THAN_SQL = "SELECT key, revision, number_of_pages FROM book_records WHERE number_of_pages > 20"
+FILTER_YEAR_RANGE_SQL = f"""
+SELECT * FROM ({NORMALIZE_PUBLISH_DATES_SQL.replace('SELECT key, publish_date,', 'SELECT key, revision, publish_date,')
+                .replace('FROM (SELECT key, publish_date,', 'FROM (SELECT key, revision, publish_date,')})
+WHERE try_cast(publish_year AS INTEGER) BETWEEN 1950 AND 1970
+"""
+ROWS_AT_MAX_SQL = _WITH_CLEAN + """
+SELECT key, title, number_of_pages FROM clean WHERE number_of_pages = (SELECT max(number_of_pages) FROM clean)
+"""
+PROJECT_ALIAS_SQL = _WITH_CLEAN + "SELECT key AS book_key, publish_year AS year, publish_month AS month FROM clean"
+ADD_LOAD_DATE_SQL = "SELECT key, revision, DATE '2026-12-31' AS load_date FROM book_records"
+SEMI_JOIN_IN_SQL = _WITH_CLEAN + """
+SELECT key, title FROM clean
+WHERE key IN (SELECT key FROM clean WHERE key IS NOT NULL GROUP BY key HAVING sum(coalesce(len(authors), 0)) > 1)
+"""
+COUNT_BY_COMPOSITE_KEY_SQL = _WITH_CLEAN + """
+SELECT publish_year, publish_month, count(*) AS books FROM clean GROUP BY publish_year, publish_month
+"""
+GLOBAL_MAX_SQL = _WITH_CLEAN + "SELECT max(number_of_pages) AS max_pages FROM clean"
+STRIP_KEY_PREFIX_SQL = """
+SELECT author_key, substr(author_key, 10) AS short_key
+FROM (SELECT DISTINCT unnest(authors).key AS author_key FROM book_records)
+"""
+CAST_YEAR_SQL = f"""
+SELECT key, publish_year, try_cast(publish_year AS INTEGER) AS year FROM ({NORMALIZE_PUBLISH_DATES_SQL})
+"""
+ARRAY_STRUCT_FIELD_SQL = """
+SELECT key, list_transform(authors, lambda a: a.key) AS author_keys FROM book_records
+"""
+TEMP_VIEW_SQL = f"""
+SELECT * REPLACE (timezone('UTC', last_modified) AS last_modified, DATE '2026-12-31' AS load_date)
+FROM ({CLEAN_EDITIONS_SQL})
+"""
