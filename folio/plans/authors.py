@@ -70,7 +70,7 @@ def top_authors_by_books(clean: DataFrame, k: int = 5) -> DataFrame:
     return top.select(strip_key_prefix(F.col("author_key")).alias("author"), "books")
 
 
-def _author_pairs(author_keys: Column) -> Column:
+def author_pairs(author_keys: Column) -> Column:
     """Every unordered pair of distinct non-null keys of one row's array.
 
     Pairs are generated inside the row from its own (short) author list;
@@ -86,7 +86,7 @@ def _author_pairs(author_keys: Column) -> Column:
 
 def coauthor_pairs(clean: DataFrame) -> DataFrame:
     """Distinct books shared by each pair of authors (``author_a < author_b``)."""
-    pairs = (clean.select("key", F.explode(_author_pairs(F.col("authors.key"))).alias("p"))
+    pairs = (clean.select("key", F.explode(author_pairs(F.col("authors.key"))).alias("p"))
              .select("key", "p.author_a", "p.author_b"))
     return pairs.distinct().groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("books"))
 
@@ -186,12 +186,7 @@ def top_coauthors_resolved(clean: DataFrame, resolved: DataFrame, k: int = 5) ->
 
     Book keys qualify on their raw credit count, as in the plain report.
     """
-    author_keys = clean.select("key", F.col("authors.key").alias("author_keys"))
-    qualifying = (author_keys.where(F.col("key").isNotNull())
-                  .groupBy("key").agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits"))
-                  .where(F.col("credits") > 1).select("key"))
-    credits = (author_keys.join(qualifying, "key", "left_semi")
-               .select(F.explode("author_keys").alias("author_key")))
+    credits = reports.coauthor_credits(clean)
     mapping = (resolved.where(F.col("status") == "resolved")
                .select("author_key", F.col("target").alias("mapped")))
     mapped = (credits.join(mapping, "author_key", "left")

@@ -30,7 +30,8 @@ def latest_revision_per_key(books: DataFrame) -> DataFrame:
     return latest_by(books.select(*EDITION_COLUMNS), ["key"], ["revision", "last_modified"])
 
 
-def _snapshot_candidates(books: DataFrame) -> DataFrame:
+def snapshot_candidates(books: DataFrame) -> DataFrame:
+    """Snapshot rows as merge candidates (an edition, never from the feed)."""
     return books.select(
         *EDITION_COLUMNS,
         F.lit(EDITION).alias("type"), F.lit(0).alias("is_feed"),
@@ -38,7 +39,8 @@ def _snapshot_candidates(books: DataFrame) -> DataFrame:
     )
 
 
-def _feed_candidates(records: DataFrame) -> DataFrame:
+def feed_candidates(records: DataFrame) -> DataFrame:
+    """Applicable feed records as merge candidates (``notes`` is not in the feed)."""
     return records.select(
         "key", "revision", "last_modified", *EDITION_FIELDS,
         F.lit(None).cast("string").alias("notes"),
@@ -63,7 +65,7 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
 
 def upsert_change_feed(books: DataFrame, records: DataFrame) -> DataFrame:
     """Merge applicable feed records into the edition snapshot."""
-    return merge_candidates(_snapshot_candidates(books).unionByName(_feed_candidates(records)))
+    return merge_candidates(snapshot_candidates(books).unionByName(feed_candidates(records)))
 
 
 def snapshot_as_of(books: DataFrame, records: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -78,7 +80,7 @@ def revision_history(books: DataFrame, records: DataFrame) -> DataFrame:
     Representatives are chosen by a skew-safe aggregate; the validity window
     then runs per key over its distinct revisions only.
     """
-    candidates = _snapshot_candidates(books).unionByName(_feed_candidates(records))
+    candidates = snapshot_candidates(books).unionByName(feed_candidates(records))
     reps = latest_by(candidates.select("key", "revision", "last_modified", "is_feed", "arrived_at", "line_id",
                                        "type", "title", "number_of_pages", "publish_date"),
                      ["key", "revision"], ["last_modified", "is_feed", "arrived_at", "line_id"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.graph import both_directions, min_label_components, weighted_pagerank
-from folio.plans.authors import _author_pairs
+from folio.plans.authors import author_pairs
 from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.cleaning import run_clean_rows
 from folio.plans.quality import valid_isbn_keys
@@ -24,7 +24,7 @@ def coauthor_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (``id``) and weighted edges (``src``, ``dst``, ``weight`` = shared books)."""
     nodes = (clean.select(F.explode(F.col("authors.key")).alias("id"))
              .where(F.col("id").isNotNull()).distinct())
-    pairs = (clean.select("key", F.explode(_author_pairs(F.col("authors.key"))).alias("p"))
+    pairs = (clean.select("key", F.explode(author_pairs(F.col("authors.key"))).alias("p"))
              .select("key", F.col("p.author_a").alias("a"), F.col("p.author_b").alias("b"))
              .distinct()
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType
 
 from folio.functions.udf import typed_udf
 from folio.plans import reports
@@ -38,14 +38,6 @@ NAMED_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
     "top_coauthors": (reports.top_coauthors, []),
 }
 
-MONTHLY_SCHEMA = StructType([
-    StructField("publish_year", StringType()),
-    StructField("publish_month", StringType()),
-    StructField("no_of_authors", LongType()),
-    StructField("no_of_books_published", LongType()),
-])
-
-
 def load_clean_layer(raw: DataFrame, path: str, run_date: dt.date | str | None = None,
                      mode: str = "replace", max_files: int | None = None) -> None:
     """Clean ``raw`` and store it at ``path``.

@@ -14,7 +14,9 @@ from folio.operators.relational import (
     credit_count,
     explode_array,
     filter_year_range,
+    having_count,
     rows_at_max,
+    semi_join_in,
     strip_key_prefix,
     top_k_by_count,
 )
@@ -77,31 +79,32 @@ def yearly_author_credits(clean: DataFrame) -> DataFrame:
             .where(F.col("no_of_authors_with_one_book") > 1))
 
 
-def top_coauthors(clean: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` authors credited most on book keys holding more than one credit.
+def coauthor_credits(clean: DataFrame, alias: str = "author_key") -> DataFrame:
+    """Every credit (author key, nulls kept) of book keys holding more than one credit.
 
     A key qualifies on its total credits over all its rows. Qualifying keys
     come from a partial aggregate per key, then a ``left_semi`` join keeps
     the rows of those keys (no broadcast hint: the key set grows with the
     data; adaptive execution broadcasts it at run time only when small, and
-    splits a skewed key). Only then are the arrays exploded and counted.
+    splits a skewed key). Only then are the arrays exploded.
     """
     author_keys = clean.select("key", F.col("authors.key").alias("author_keys"))
-    qualifying = (author_keys.where(F.col("key").isNotNull())
-                  .groupBy("key").agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits"))
-                  .where(F.col("credits") > 1).select("key"))
-    credits = explode_array(author_keys.join(qualifying, "key", "left_semi"), "author_keys", "author")
-    return top_k_by_count(credits, "author", k).select(strip_key_prefix(F.col("author")).alias("top_5_co_authors"))
+    qualifying = having_count(
+        author_keys.where(F.col("key").isNotNull())
+        .groupBy("key").agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits")),
+        "credits", 1)
+    return explode_array(semi_join_in(author_keys, qualifying, "key"), "author_keys", alias)
+
+
+def top_coauthors(clean: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` authors credited most on book keys holding more than one credit."""
+    top = top_k_by_count(coauthor_credits(clean, "author"), "author", k)
+    return top.select(strip_key_prefix(F.col("author")).alias("top_5_co_authors"))
 
 
 def top_coauthor_counts(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """Like :func:`top_coauthors` but with full keys, counts and rank 1..k."""
-    author_keys = clean.select("key", F.col("authors.key").alias("author_keys"))
-    qualifying = (author_keys.where(F.col("key").isNotNull())
-                  .groupBy("key").agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits"))
-                  .where(F.col("credits") > 1).select("key"))
-    credits = explode_array(author_keys.join(qualifying, "key", "left_semi"), "author_keys", "author_key")
-    top = top_k_by_count(credits, "author_key", k, "credits")
+    top = top_k_by_count(coauthor_credits(clean), "author_key", k, "credits")
     order = Window.orderBy(F.col("credits").desc(), F.col("author_key").asc_nulls_first())
     # The window sees at most k rows: the top-k has already been taken.
     return top.withColumn("rank", F.row_number().over(order)).select("rank", "author_key", "credits")

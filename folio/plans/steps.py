@@ -18,6 +18,7 @@ from folio.operators.relational import (
     drop_nulls,
     filter_greater_than,
     filter_year_range,
+    having_count,
     rows_at_max,
     semi_join_in,
     strip_key_prefix,
@@ -71,9 +72,9 @@ def run_add_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_semi_join_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows whose book key carries more than one author credit in total."""
     clean = run_clean_rows(spark, tables_dir).select("key", "title", F.col("authors.key").alias("author_keys"))
-    qualifying = (clean.where(F.col("key").isNotNull()).groupBy("key")
-                  .agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits"))
-                  .where(F.col("credits") > 1))
+    qualifying = having_count(
+        clean.where(F.col("key").isNotNull()).groupBy("key")
+        .agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits")), "credits", 1)
     return semi_join_in(clean, qualifying, "key").select("key", "title")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio.functions.dates import with_normalized_publish_date
 from folio.operators.relational import credit_count
 from folio.operators.revisions import latest_by
-from folio.plans.catalogue import EDITION_COLUMNS, _feed_candidates, _snapshot_candidates, merge_candidates
+from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, snapshot_candidates, merge_candidates
 from folio.session import new_output_dir, read_table, table_path
 from folio.sources.feed import DELETE, EDITION, cleaned_text, feed_records, line_reasons, parse_feed_lines
 from folio.sources.layers import PARTITION_COLUMN
@@ -269,7 +269,7 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
         records = feed_records(parse_feed_lines(judged.drop("reason")))
-        _write_batch(_merge_state(_feed_candidates(records)), f"{table}/deltas", batch_id)
+        _write_batch(_merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
         judged.unpersist()
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
@@ -282,7 +282,7 @@ def _merge_state(candidates: DataFrame) -> DataFrame:
 
 def init_catalogue(books: DataFrame, table: str) -> None:
     """First load of the streaming catalogue table from the edition snapshot."""
-    _merge_state(_snapshot_candidates(books)).write.mode("overwrite").parquet(f"{table}/base")
+    _merge_state(snapshot_candidates(books)).write.mode("overwrite").parquet(f"{table}/base")
 
 
 def _catalogue_state(spark: SparkSession, table: str) -> DataFrame:
