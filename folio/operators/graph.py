@@ -65,7 +65,7 @@ def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+                      tolerance: float = 1e-8, max_rounds: int = 1000) -> DataFrame:
     """PageRank on a weighted undirected graph, by power iteration.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``weight`` in both
