@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    CountVectorizer,
     HashingTF,
     IDF,
     IndexToString,
@@ -53,8 +54,9 @@ def genre_classifier(books: DataFrame, num_features: int = 1 << 14) -> DataFrame
     current = latest_revision_per_key(books)
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("subtitle", F.lit("")),
                        F.concat_ws(" ", F.coalesce("subjects", F.array().cast("array<string>"))))
-    data = current.select("key", text.alias("text"), genre_label(F.col("genres")).alias("label_text"),
-                          held_out(F.col("key")).alias("held_out"))
+    label = genre_label(F.col("genres"))
+    data = current.select("key", text.alias("text"), label.alias("label_text"),
+                          (held_out(F.col("key")) & label.isNotNull()).alias("held_out"))
     train = data.where(F.col("label_text").isNotNull() & ~F.col("held_out"))
     score = data.where(F.col("held_out") | F.col("label_text").isNull())
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
@@ -90,15 +92,29 @@ def page_features(current: DataFrame) -> DataFrame:
         F.col("revision").cast("double").alias("revision"),
         F.coalesce(F.length("notes"), F.lit(0)).cast("double").alias("notes_len"),
         F.coalesce(F.try_element_at(F.col("languages"), F.lit(1))["key"], F.lit("none")).alias("language"),
-        F.coalesce(F.lower(F.try_element_at(F.col("genres"), F.lit(1))), F.lit("none")).alias("genre"),
+        F.coalesce(genre_label(F.col("genres")), F.lit("none")).alias("genre"),
+        _tidy_list(F.col("genres"), lambda g: F.regexp_replace(F.lower(F.trim(g)), r"\.$", "")).alias("genre_set"),
+        _tidy_list(F.col("subjects"), lambda x: F.trim(F.split(x, " -- ").getItem(0))).alias("subject_heads"),
+        F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), TOKEN_SPLIT), lambda w: w != "")
+        .alias("title_words"),
     )
 
 
+def _tidy_list(values: Column, tidy) -> Column:
+    """Distinct tidied non-null elements of an array column; empty when null."""
+    cleaned = F.transform(F.filter(F.coalesce(values, F.array().cast("array<string>")), lambda x: x.isNotNull()),
+                          tidy)
+    return F.array_distinct(cleaned)
+
+
 def page_count_imputation(books: DataFrame, low: int = 21, high: int = 5000) -> DataFrame:
     """Estimate page counts of held-out editions and of editions without a usable one.
 
-    Gradient-boosted trees on edition features; the target is the page count
-    when it lies in ``[low, high]``, other values count as missing.
+    Gradient-boosted trees on edition features: counts and lengths, the
+    format and language, and count vectors of the edition's genres, subject
+    headings and title words (vocabularies learned on the training rows).
+    The target is the page count when it lies in ``[low, high]``; other
+    values count as missing.
     """
     feats = page_features(latest_revision_per_key(books))
     target = F.when(F.col("number_of_pages").between(low, high), F.col("number_of_pages").cast("double"))
@@ -113,8 +129,12 @@ def page_count_imputation(books: DataFrame, low: int = 21, high: int = 5000) ->
         *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical],
         OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="target", maxIter=60, maxDepth=5, lossType="absolute",
+        CountVectorizer(inputCol="genre_set", outputCol="genre_vec_all", vocabSize=300, minDF=10),
+        CountVectorizer(inputCol="subject_heads", outputCol="subject_vec", vocabSize=300, minDF=10),
+        CountVectorizer(inputCol="title_words", outputCol="word_vec", vocabSize=300, minDF=20),
+        VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical]
+                        + ["genre_vec_all", "subject_vec", "word_vec"], outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="target", maxIter=120, maxDepth=6, lossType="absolute",
                      seed=11),
     ])
     model = pipeline.fit(train)
