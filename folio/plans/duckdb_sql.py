@@ -625,3 +625,14 @@ TEMP_VIEW_SQL = f"""
 SELECT * REPLACE (timezone('UTC', last_modified) AS last_modified, DATE '2026-12-31' AS load_date)
 FROM ({CLEAN_EDITIONS_SQL})
 """
+
+TOP_COAUTHORS_RESOLVED_SQL = _WITH_CLEAN + f"""
+, resolved AS ({RESOLVE_AUTHOR_REDIRECTS_SQL.replace('WITH RECURSIVE ', 'WITH RECURSIVE ', 1)})
+, credits AS (SELECT key, unnest(authors).key AS author_key FROM clean)
+, mapped AS (SELECT coalesce(r.target, c.author_key) AS author
+             FROM credits c LEFT JOIN resolved r ON r.author_key = c.author_key AND r.status = 'resolved'
+             WHERE c.key IN (SELECT key FROM credits WHERE key IS NOT NULL GROUP BY key HAVING count(*) > 1))
+SELECT substr(author, 10) AS top_5_co_authors FROM (
+  SELECT author, count(*) AS cnt FROM mapped GROUP BY author
+) ORDER BY cnt DESC, author ASC NULLS FIRST LIMIT 5
+"""

@@ -38,6 +38,7 @@ CASES = {
     "author_dates_normalized": (authors.run_author_dates_normalized, Q.AUTHOR_DATES_NORMALIZED_SQL),
     "top_coauthors_named": (authors.run_top_coauthors_named, Q.TOP_COAUTHORS_NAMED_SQL),
     "resolve_author_redirects": (authors.run_resolve_author_redirects, Q.RESOLVE_AUTHOR_REDIRECTS_SQL),
+    "top_coauthors_resolved": (authors.run_top_coauthors_resolved, Q.TOP_COAUTHORS_RESOLVED_SQL),
     "validate_feed_files": (feed_jobs.run_validate_feed_files, Q.VALIDATE_FEED_FILES_SQL),
     "parse_feed_lines": (feed_jobs.run_parse_feed_lines, Q.PARSE_FEED_LINES_SQL),
     "quarantine_bad_lines": (feed_jobs.run_quarantine_bad_lines, Q.QUARANTINE_BAD_LINES_SQL),
