@@ -78,12 +78,12 @@ def quarantine_stream(lines: DataFrame, quarantine_table: str, good_table: str,
     """Route failing lines, with their reason, to a quarantine table; pass the rest on."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = line_reasons(batch).persist()
-        _write_batch(judged.where(F.col("reason").isNotNull())
+        checked = line_reasons(batch).persist()
+        _write_batch(checked.where(F.col("reason").isNotNull())
                      .select("line_id", "file_id", "line_no", "reason", "line"), quarantine_table, batch_id)
-        _write_batch(judged.where(F.col("reason").isNull())
+        _write_batch(checked.where(F.col("reason").isNull())
                      .select("line_id", "file_id", "line_no", "arrived_at", "line"), good_table, batch_id)
-        judged.unpersist()
+        checked.unpersist()
 
     return _run(lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint), until_done)
 
@@ -197,9 +197,9 @@ def hourly_arrival_stream(lines: DataFrame, table: str, checkpoint: str, until_d
     replace their earlier rows in the result table (update mode), and the
     watermark lets finished hours leave the state.
     """
-    judged = line_reasons(lines)
+    checked = line_reasons(lines)
     parsed_type = F.try_variant_get(F.try_parse_json(cleaned_text(F.col("line"))), "$.type.key", "string")
-    flags = judged.select(
+    flags = checked.select(
         "arrived_at",
         F.coalesce(F.col("reason").isin("empty", "malformed"), F.lit(False)).cast("int").alias("bad"),
         F.coalesce((F.col("reason").isNull() | ~F.col("reason").isin("empty", "malformed"))
@@ -262,15 +262,15 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        judged = line_reasons(batch).persist()
+        checked = line_reasons(batch).persist()
         if quarantine_table:
-            _write_batch(judged.where(F.col("reason").isNotNull())
+            _write_batch(checked.where(F.col("reason").isNotNull())
                          .select("line_id", "file_id", "line_no", "reason", "line"), quarantine_table, batch_id)
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
-        records = feed_records(parse_feed_lines(judged.drop("reason")))
+        records = feed_records(parse_feed_lines(checked.drop("reason")))
         _write_batch(_merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
-        judged.unpersist()
+        checked.unpersist()
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
 
