@@ -12,7 +12,9 @@ from tests.conftest import tables
 
 @pytest.fixture(scope="module")
 def clean(spark):
-    return run_clean_rows(spark, tables("sf0.01")).persist()
+    rows = run_clean_rows(spark, tables("sf0.01")).persist()
+    yield rows
+    rows.unpersist()
 
 
 def test_distinct_author_estimates(clean):
