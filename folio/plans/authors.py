@@ -186,12 +186,13 @@ def top_coauthors_resolved(clean: DataFrame, resolved: DataFrame, k: int = 5) ->
 
     Book keys qualify on their raw credit count, as in the plain report.
     """
-    credits = reports.coauthor_credits(clean)
+    pairs = reports.coauthor_pair_counts(clean)
     mapping = (resolved.where(F.col("status") == "resolved")
                .select("author_key", F.col("target").alias("mapped")))
-    mapped = (credits.join(mapping, "author_key", "left")
-              .select(F.coalesce(F.col("mapped"), F.col("author_key")).alias("author")))
-    return top_k_by_count(mapped, "author", k).select(strip_key_prefix(F.col("author")).alias("top_5_co_authors"))
+    mapped = (pairs.join(mapping, "author_key", "left")
+              .select(F.coalesce(F.col("mapped"), F.col("author_key")).alias("author"), "n"))
+    top = reports.top_by_total(mapped, "author", k)
+    return top.select(strip_key_prefix(F.col("author")).alias("top_5_co_authors"))
 
 
 def author_dates_normalized(author_records: DataFrame) -> DataFrame:

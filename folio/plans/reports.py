@@ -79,32 +79,40 @@ def yearly_author_credits(clean: DataFrame) -> DataFrame:
             .where(F.col("no_of_authors_with_one_book") > 1))
 
 
-def coauthor_credits(clean: DataFrame, alias: str = "author_key") -> DataFrame:
-    """Every credit (author key, nulls kept) of book keys holding more than one credit.
-
-    A key qualifies on its total credits over all its rows. Qualifying keys
-    come from a partial aggregate per key, then a ``left_semi`` join keeps
-    the rows of those keys (no broadcast hint: the key set grows with the
-    data; adaptive execution broadcasts it at run time only when small, and
-    splits a skewed key). Only then are the arrays exploded.
+def coauthor_pair_counts(clean: DataFrame) -> DataFrame:
+    """Credits per (book key, author key) for book keys holding more than one credit.
+
+    One pass over the clean rows: credits are exploded and counted per
+    (book key, author key), a partial aggregate, so repeats of a hot key
+    collapse map-side. Per-key totals come from a second partial aggregate
+    over those counts, and the qualifying keys (more than one credit in
+    total, over all rows of the key) are joined back to the pair counts.
+    That join has no broadcast hint because the key set grows with the data;
+    adaptive execution broadcasts it at run time only when small and splits
+    a skewed key. Author keys that are null form their own group.
     """
-    author_keys = clean.select("key", F.col("authors.key").alias("author_keys"))
-    qualifying = having_count(
-        author_keys.where(F.col("key").isNotNull())
-        .groupBy("key").agg(F.sum(F.coalesce(F.size("author_keys"), F.lit(0))).alias("credits")),
-        "credits", 1)
-    return explode_array(semi_join_in(author_keys, qualifying, "key"), "author_keys", alias)
+    pairs = (clean.where(F.col("key").isNotNull())
+             .select("key", F.explode(F.col("authors.key")).alias("author_key"))
+             .groupBy("key", "author_key").agg(F.count(F.lit(1)).alias("n")))
+    qualifying = having_count(pairs.groupBy("key").agg(F.sum("n").alias("credits")), "credits", 1)
+    return semi_join_in(pairs, qualifying, "key")
+
+
+def top_by_total(pairs: DataFrame, value: str, k: int, total_col: str = "credits") -> DataFrame:
+    """Sum ``n`` per ``value`` and keep the ``k`` largest; ties by value ascending."""
+    totals = pairs.groupBy(value).agg(F.sum("n").alias(total_col))
+    return totals.orderBy(F.col(total_col).desc(), F.col(value).asc_nulls_first()).limit(k)
 
 
 def top_coauthors(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` authors credited most on book keys holding more than one credit."""
-    top = top_k_by_count(coauthor_credits(clean, "author"), "author", k)
-    return top.select(strip_key_prefix(F.col("author")).alias("top_5_co_authors"))
+    top = top_by_total(coauthor_pair_counts(clean), "author_key", k)
+    return top.select(strip_key_prefix(F.col("author_key")).alias("top_5_co_authors"))
 
 
 def top_coauthor_counts(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """Like :func:`top_coauthors` but with full keys, counts and rank 1..k."""
-    top = top_k_by_count(coauthor_credits(clean), "author_key", k, "credits")
+    top = top_by_total(coauthor_pair_counts(clean), "author_key", k)
     order = Window.orderBy(F.col("credits").desc(), F.col("author_key").asc_nulls_first())
     # The window sees at most k rows: the top-k has already been taken.
     return top.withColumn("rank", F.row_number().over(order)).select("rank", "author_key", "credits")
