@@ -1,0 +1,33 @@
+"""Connected components by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from folio.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id that each linked id leads to.
+
+    ``links`` has ``a`` and ``b``. Each round points every node's larger neighbours,
+    then its smaller ones, to the smallest; the number of rounds grows with the
+    logarithm of the longest chain, and nothing but aggregates and joins on ids is
+    needed. Returns ``id`` and ``component`` for every id in ``links``.
+    """
+    edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "edges")
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        following = materialize(small, "edges")
+        same = following.count() == edges.count() and following.join(edges, ["u", "v"], "left_anti").isEmpty()
+        edges = following
+        if same:
+            break
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
