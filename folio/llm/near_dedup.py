@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
@@ -76,8 +76,10 @@ def shingles(text: str) -> np.ndarray:
 
 def signature(tokens: np.ndarray) -> np.ndarray:
     """The least token under each random order, as 32-bit values."""
-    least = [(tokens * _ODD[i] ^ _ODD[ORDERS + i]).min() for i in range(ORDERS)]
-    return (_mixed(np.array(least, np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(ORDERS, np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, len(tokens), 2048):
+        least = np.minimum(least, (tokens[i:i + 2048, None] * _ODD[:ORDERS] ^ _ODD[ORDERS:2 * ORDERS]).min(axis=0))
+    return (_mixed(least) >> np.uint64(32)).astype(np.uint32)
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
@@ -92,31 +94,34 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(sketch, "doc_id long, n_shingles long, content binary, signature binary")
 
 
+def _token(position: Column | int) -> Column:
+    """The signature's value at ``position``, as bytes."""
+    return F.substring(F.col("signature"), 4 * position + 1, F.lit(4))
+
+
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Groups of sets to compare: ``members``, an array of ``(id, signature)``."""
-    rows = sets.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    token = lambda level: F.substring(F.col("signature"), 4 * ((F.col("tree") + level * TREES) % ORDERS) + 1, F.lit(4))
-    rows = rows.withColumn("path", token(0))
-    levels, found = ORDERS // TREES, []
-    for level in range(1, levels + 1):
+    """Groups of sets to compare: ``members``, an array of ``(id, signature)``.
+
+    Only ids and paths take part in the branching; signatures join where a node is
+    left with more than one set. A node above ``NODE`` is compared in parts, which
+    share some guides, and also branches on.
+    """
+    rows = sets.select("id", F.posexplode(F.array(*(_token(F.lit(t)) for t in range(TREES)))).alias("tree", "path"))
+    found = []
+    for level in range(1, ORDERS // TREES):
         sizes = rows.groupBy("tree", "path").agg(F.count("*").alias("size")).where("size > 1")
-        placed = rows.join(sizes, ["tree", "path"])
-        if level > 1:
-            placed = materialize(placed, "branches")
-        part = F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("size") / NODE))
-        found.append(placed.withColumn("part", part))
+        placed = materialize(rows.join(sizes, ["tree", "path"]), "branches")
+        parts = F.ceil(F.col("size") / NODE)
+        found.append(placed.select("id", "tree", "path", F.pmod(F.xxhash64("id", "tree"), parts).alias("part")))
         large = placed.where(F.col("size") > NODE)
-        guides = (large.groupBy("tree", "path", "size", F.pmod(F.xxhash64("id"), F.lit(GUIDES)).alias("guide"))
-                  .agg(F.min_by(F.struct("id", "signature"), F.xxhash64("id", "tree")).alias("g"))
-                  .select("g.id", "g.signature", "tree", "path", "size",
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / NODE) - 1)).alias("part")))
-        found.append(guides)
-        if level == levels:
-            break
-        rows = materialize(large.select("id", "signature", "tree", F.concat("path", token(level)).alias("path")), "large")
-        if rows.isEmpty():
+        if large.isEmpty():
             break
-    return (reduce(DataFrame.unionByName, found)
+        found.append(large.groupBy("tree", "path", "size", F.pmod(F.xxhash64("id"), F.lit(GUIDES)).alias("guide"))
+                     .agg(F.min_by("id", F.xxhash64("id", "tree")).alias("id"))
+                     .select("id", "tree", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
+        rows = (large.join(sets.select("id", "signature"), "id")
+                .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
+    return (reduce(DataFrame.unionByName, found).join(sets.select("id", "signature"), "id")
             .groupBy("tree", "path", "part").agg(F.collect_set(F.struct("id", "signature")).alias("members"))
             .where(F.size("members") > 1))
 
