@@ -4,7 +4,9 @@ A text is the set of its five-word shingles. In each tree a set follows the path
 its least tokens under that tree's random orders: sets that share most shingles tend
 to go the same way. Where few sets are left on a path, all of them are compared by
 their signatures; where many are, they branch again. Independent trees make up for
-pairs that one tree parts. What the signatures suggest is confirmed on the full sets.
+pairs that one tree parts. What the signatures suggest is confirmed on the full sets:
+first the surest pairs that hold a group together, then, only where one of them falls
+through, every other pair between the groups it should have joined.
 """
 
 from __future__ import annotations
@@ -34,8 +36,6 @@ GUIDES = 16
 #: Share of equal signature values from which a pair is confirmed on the full sets.
 #: Pairs of similarity 0.75 fall below it about once in 100,000 times.
 SUSPECT = 0.58
-#: From here on a pair is so surely a link that others between the same groups can wait.
-SURE = 0.88
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, 2 * ORDERS + SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -100,10 +100,7 @@ def _token(position: Column | int) -> Column:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Groups of sets to compare: ``members``, an array of ``(id, signature)``.
-
-    Only ids and paths take part in the branching; signatures join where a node is
-    left with more than one set. A node above ``NODE`` is compared in parts, which
+    """Which sets to compare: rows ``(id, tree, path, part)``. A node above ``NODE`` is compared in parts, which
     share some guides, and also branches on.
     """
     rows = sets.select("id", F.posexplode(F.array(*(_token(F.lit(t)) for t in range(TREES)))).alias("tree", "path"))
@@ -121,46 +118,45 @@ def _nodes(sets: DataFrame) -> DataFrame:
                      .select("id", "tree", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
         rows = (large.join(sets.select("id", "signature"), "id")
                 .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
-    return (reduce(DataFrame.unionByName, found).join(sets.select("id", "signature"), "id")
-            .groupBy("tree", "path", "part").agg(F.collect_set(F.struct("id", "signature")).alias("members"))
-            .where(F.size("members") > 1))
-
-
-def _suspects(ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a node that need a full comparison. Sets are first joined by their
-    surest pairs; then come all doubtful pairs between the groups so made."""
-    n = len(ids)
-    equal = np.zeros((n, n), np.uint8)
-    for column in signatures.T:
-        equal += column[:, None] == column[None, :]
-    a, b = np.nonzero(np.triu(equal >= SUSPECT * ORDERS, 1))
-    if not len(a):
-        return
-    order = np.argsort(-equal[a, b].astype(int), kind="stable")
-    a, b, sure = a[order], b[order], equal[a, b][order] >= SURE * ORDERS
-    group = np.arange(n)
-    kept = []
-    for i in np.nonzero(sure)[0]:
-        x, y = group[a[i]], group[b[i]]
-        if x != y:
-            group[group == y] = x
-            kept.append(i)
-    doubtful = np.nonzero(~sure & (group[a] != group[b]))[0]
-    kept = np.concatenate((np.array(kept, int), doubtful))
-    yield ids[a[kept]], ids[b[kept]]
-
-
-def _candidates(nodes: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, found)
+
+
+def _strongest(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that join the sets of a node most surely: a spanning forest."""
+    n = len(equal)
+    best, via, waiting, pairs = np.zeros(n, int), np.zeros(n, int), np.ones(n, bool), []
+    for _ in range(n):
+        i = int(np.argmax(np.where(waiting, best, -1)))
+        if best[i] >= SUSPECT * ORDERS:
+            pairs.append((via[i], i))
+        waiting[i] = False
+        nearer = equal[i] > best
+        best[nearer], via[nearer] = equal[i][nearer], i
+    found = np.array(pairs, int).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
+def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+    """Pairs ``(a, b)`` whose signatures suggest a link between two groups. ``sets``
+    has ``id``, ``signature`` and ``component``. Either the surest pairs that join
+    what is in a node, or ``every`` one."""
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = []
-            for ids, signatures in zip(batch["ids"], batch["signatures"]):
-                pairs += _suspects(np.asarray(ids), np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), ORDERS))
-            if pairs:
-                a, b = (np.concatenate(x) for x in zip(*pairs))
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    return (nodes.select(F.col("members.id").alias("ids"), F.col("members.signature").alias("signatures"))
+            for ids, groups, signatures in zip(batch["ids"], batch["groups"], batch["signatures"]):
+                equal = np.zeros((len(ids), len(ids)), np.uint8)
+                for column in np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), ORDERS).T:
+                    equal += column[:, None] == column
+                equal[groups[:, None] == groups] = 0
+                a, b = np.nonzero(np.triu(equal >= SUSPECT * ORDERS)) if every else _strongest(equal)
+                pairs.append((ids[a], ids[b]))
+            a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    members = (nodes.join(sets, "id").groupBy("tree", "path", "part").agg(F.collect_set(F.struct("id", "component", "signature")).alias("m"))
+               .where(F.size(F.array_distinct("m.component")) > 1))
+    return (members.select(F.col("m.id").alias("ids"), F.col("m.component").alias("groups"), F.col("m.signature").alias("signatures"))
             .mapInPandas(compare, "a long, b long").distinct())
 
 
@@ -186,6 +182,12 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(similar, "a long, b long")
 
 
+def _named(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the ``component`` that their links lead to."""
+    return (sets.join(connected_components(links), "id", "left")
+            .select("id", "content", "signature", F.coalesce("component", "id").alias("component")))
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Link documents that share 75 % of their shingles, and name the linked groups.
 
@@ -199,10 +201,16 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     sketched = materialize(_sketched(docs), "sketches")
     sets = materialize(sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
                        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
-    pairs = materialize(_candidates(_nodes(sets)), "candidates")
+    nodes = _nodes(sets)
+    pairs = materialize(_candidates(nodes, sets.withColumn("component", F.col("id")), every=False), "surest-pairs")
     links = materialize(_confirmed(docs, pairs), "links")
-    groups = connected_components(links)
-    named = sets.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
+    named = materialize(_named(sets, links), "groups")
+    # Where a pair fell through, others may still link the two groups.
+    failed = pairs.join(links, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("id"))
+    open_groups = named.join(failed, "id", "left_semi").select("component").distinct()
+    pairs = materialize(_candidates(nodes, named.join(open_groups, "component", "left_semi"), every=True)
+                        .join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    named = _named(sets, links.unionByName(_confirmed(docs, pairs))).select("content", "component")
     component = F.coalesce("component", "doc_id")
     return (sketched.select("doc_id", "n_shingles", "content").join(named, "content", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
