@@ -36,6 +36,8 @@ GUIDES = 16
 #: Share of equal signature values from which a pair is confirmed on the full sets.
 #: Pairs of similarity 0.75 fall below it about once in 100,000 times.
 SUSPECT = 0.58
+#: A node is compared as a whole if it has so many doubtful pairs for each set.
+CROWDED = 4
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, 2 * ORDERS + SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -100,7 +102,7 @@ def _token(position: Column | int) -> Column:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Which sets to compare: rows ``(id, tree, path, part)``. A node above ``NODE`` is compared in parts, which
+    """Which sets to compare: rows ``(id, node)``. A node above ``NODE`` is compared in parts, which
     share some guides, and also branches on.
     """
     rows = sets.select("id", F.posexplode(F.array(*(_token(F.lit(t)) for t in range(TREES)))).alias("tree", "path"))
@@ -118,7 +120,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
                      .select("id", "tree", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
         rows = (large.join(sets.select("id", "signature"), "id")
                 .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).select("id", F.xxhash64("tree", "path", "part").alias("node"))
 
 
 def _strongest(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,36 +141,67 @@ def _strongest(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
     """Pairs ``(a, b)`` whose signatures suggest a link between two groups. ``sets``
     has ``id``, ``signature`` and ``component``. Either the surest pairs that join
-    what is in a node, or ``every`` one."""
+    what is in a node, or ``every`` one. Where those are many more than the node's
+    sets, its sets come instead, as rows with ``a = b`` and their ``node``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = []
-            for ids, groups, signatures in zip(batch["ids"], batch["groups"], batch["signatures"]):
+            found = [np.zeros((3, 0), int)]
+            for node, ids, groups, signatures in zip(batch["node"], batch["ids"], batch["groups"], batch["signatures"]):
                 equal = np.zeros((len(ids), len(ids)), np.uint8)
                 for column in np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), ORDERS).T:
                     equal += column[:, None] == column
                 equal[groups[:, None] == groups] = 0
                 a, b = np.nonzero(np.triu(equal >= SUSPECT * ORDERS)) if every else _strongest(equal)
-                pairs.append((ids[a], ids[b]))
-            a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+                crowded = len(a) > CROWDED * len(ids)
+                if crowded:
+                    a = b = np.union1d(a, b)
+                found.append(np.array([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), np.full(len(a), node if crowded else 0)]))
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b", "node"]).drop_duplicates()
 
-    members = (nodes.join(sets, "id").groupBy("tree", "path", "part").agg(F.collect_set(F.struct("id", "component", "signature")).alias("m"))
+    members = (nodes.join(sets, "id").groupBy("node").agg(F.collect_set(F.struct("id", "component", "signature")).alias("m"))
                .where(F.size(F.array_distinct("m.component")) > 1))
-    return (members.select(F.col("m.id").alias("ids"), F.col("m.component").alias("groups"), F.col("m.signature").alias("signatures"))
-            .mapInPandas(compare, "a long, b long").distinct())
+    return (members.select("node", F.col("m.id").alias("ids"), F.col("m.component").alias("groups"), F.col("m.signature").alias("signatures"))
+            .mapInPandas(compare, "a long, b long, node long").distinct())
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``tokens``, the whole set, of the documents in ``ids``."""
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "tokens": [shingles(t).tobytes() for t in batch["text"]]})
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(docs.withColumnRenamed("doc_id", "id").join(needed, "id").mapInPandas(full, "id long, tokens binary").dropDuplicates(["id"]), "sets")
+    return materialize(docs.withColumnRenamed("doc_id", "id").join(ids.distinct(), "id")
+                       .mapInPandas(full, "id long, tokens binary").dropDuplicates(["id"]), "sets")
+
 
+def _links_in_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups of each crowded node, found on the full sets. A set is
+    compared with all others at once; once two groups are linked, they are one."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = []
+            for ids, groups, tokens in zip(batch["ids"], batch["groups"], batch["tokens"]):
+                groups, sizes = groups.copy(), np.array([len(t) // 8 for t in tokens])
+                everything, starts = np.frombuffer(b"".join(tokens), np.uint64), np.append(0, np.cumsum(sizes)[:-1])
+                names, counts = np.unique(groups, return_counts=True)
+                for i in np.nonzero(groups != names[np.argmax(counts)])[0]:
+                    own = np.frombuffer(tokens[i], np.uint64)
+                    place = np.minimum(np.searchsorted(own, everything), len(own) - 1)
+                    both = np.add.reduceat((own[place] == everything).astype(int), starts)
+                    for j in np.nonzero(100 * both >= SIMILARITY * (sizes + sizes[i] - both))[0]:
+                        if groups[i] != groups[j]:
+                            links.append((ids[i], ids[j]))
+                            groups[groups == groups[i]] = groups[j]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype=int)
+
+    return (members.join(sets, "id").groupBy("node").agg(F.collect_set(F.struct("id", "component", "tokens")).alias("m"))
+            .select(F.col("m.id").alias("ids"), F.col("m.component").alias("groups"), F.col("m.tokens").alias("tokens"))
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose full sets are similar enough."""
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -202,15 +235,18 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     sets = materialize(sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
                        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
     nodes = _nodes(sets)
-    pairs = materialize(_candidates(nodes, sets.withColumn("component", F.col("id")), every=False), "surest-pairs")
-    links = materialize(_confirmed(docs, pairs), "links")
+    ends = F.explode(F.array("a", "b")).alias("id")
+    pairs = materialize(_candidates(nodes, sets.withColumn("component", F.col("id")), every=False).select("a", "b"), "surest-pairs")
+    links = materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")
     named = materialize(_named(sets, links), "groups")
     # Where a pair fell through, others may still link the two groups.
-    failed = pairs.join(links, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("id"))
+    failed = pairs.join(links, ["a", "b"], "left_anti").select(ends)
     open_groups = named.join(failed, "id", "left_semi").select("component").distinct()
-    pairs = materialize(_candidates(nodes, named.join(open_groups, "component", "left_semi"), every=True)
-                        .join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    named = _named(sets, links.unionByName(_confirmed(docs, pairs))).select("content", "component")
+    rest = materialize(_candidates(nodes, named.join(open_groups, "component", "left_semi"), every=True).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    full = _full_sets(docs, rest.select(ends))
+    crowds = rest.where("a = b").select(F.col("a").alias("id"), "node").join(named.select("id", "component"), "id")
+    links = links.unionByName(_confirmed(rest.where("a < b").select("a", "b").distinct(), full)).unionByName(_links_in_crowds(crowds, full))
+    named = _named(sets, links).select("content", "component")
     component = F.coalesce("component", "doc_id")
     return (sketched.select("doc_id", "n_shingles", "content").join(named, "content", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
