@@ -28,6 +28,11 @@ WAITING = 512
 REMEMBERED_WORDS = 500_000
 
 
+#: Byte-level vocabularies write a byte that isn't a printable Latin-1 character as one
+#: of the characters from 256 on.
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173))}
+
+
 class WordEncoder:
     """Ids of whole texts, joined from the ids of their words.
 
@@ -54,15 +59,23 @@ class WordEncoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.runs = {}, {}
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        runs = {w: self.RUNS.findall(w.lower()) if "<|" not in w and self.LATIN.fullmatch(w) else [w]
-                for w in {w for ws in words for w in ws} - self.words.keys()}
-        new = list({r for rs in runs.values() for r in rs} - self.runs.keys())
-        for r, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.runs[r] = np.array(x.ids, "<u4").tobytes()
-        for w, rs in runs.items():
-            self.words[w] = b"".join(map(self.runs.__getitem__, rs))
+        for word in {w for ws in words for w in ws} - self.words.keys():
+            self.words[word] = self._ids(word)
         return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
 
+    def _ids(self, word: str) -> bytes:
+        if "<|" in word or not (word.isascii() and word.isprintable() or self.LATIN.fullmatch(word)):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        word = word.lower()
+        found = b""
+        for run in (word,) if word.isalpha() else self.RUNS.findall(word):
+            ids = self.runs.get(run)
+            if ids is None:
+                symbols = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = self.runs[run] = b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(symbols))
+            found += ids
+        return found
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
