@@ -37,41 +37,43 @@ MONTH_NUMBERS = {
     "sept": 9,
 }
 
+# Stands before what the rules below have read; typed text has no such character.
+MARK = "\x01"
 # Accepted shapes. The tidied text is first given month numbers for month
-# names ("march 4, 1962" -> "m3 4, 1962"); each shape is then rewritten to
-# "y-m-d" by one anchored replacement. The rewrites cannot match each other's
+# names ("march 4, 1962" -> "<MARK>3 4, 1962"); each shape is then rewritten to
+# "<MARK>y-m-d" by one anchored replacement. The rewrites cannot match each other's
 # output, so applying them in sequence applies exactly the one that fits.
 _REWRITES = [
-    (r"^(\d{4})$", "$1-1-1"),                                   # yyyy
-    (r"^(\d{1,2}) (\d{4})$", "$2-$1-1"),                        # MM yyyy
-    (r"^m(\d{1,2}) (\d{4})$", "$2-$1-1"),                       # Month yyyy
-    (r"^m(\d{1,2}) (\d{1,2})(?:, ?| )(\d{4})$", "$3-$1-$2"),    # Month d[,] yyyy
-    (r"^(\d{1,2}) m(\d{1,2})(?:, ?| )(\d{4})$", "$3-$2-$1"),    # d Month yyyy
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),                   # yyyyMMdd
-    (r"^(1[3-9]|[2-9]\d)/(\d{1,2})/(\d{4})$", "$3-$2-$1"),      # d/M/yyyy when d > 12
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2"),             # M/d/yyyy
+    (r"^(\d{4})$", MARK + "$1-1-1"),  # yyyy
+    (r"^(\d{1,2}) (\d{4})$", MARK + "$2-$1-1"),  # MM yyyy
+    ("^" + MARK + r"(\d{1,2}) (\d{4})$", MARK + "$2-$1-1"),  # Month yyyy
+    ("^" + MARK + r"(\d{1,2}) (\d{1,2})(?:, ?| )(\d{4})$", MARK + "$3-$1-$2"),  # Month d[,] yyyy
+    (rf"^(\d{{1,2}}) {MARK}(\d{{1,2}})(?:, ?| )(\d{{4}})$", MARK + "$3-$2-$1"),  # d Month yyyy
+    (r"^(\d{4})(-?)(\d{2})\2(\d{2})$", MARK + "$1-$3-$4"),  # yyyyMMdd, yyyy-MM-dd
+    (r"^(1[3-9]|[2-9]\d)/(\d{1,2})/(\d{4})$", MARK + "$3-$2-$1"),  # d/M/yyyy when d > 12
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", MARK + "$3-$1-$2"),  # M/d/yyyy
 ]
 _YEAR_ONLY = r"^\d{4}$"
-_YEAR_MONTH = r"^m?\d{1,2} \d{4}$"
+_YEAR_MONTH = rf"^{MARK}?\d{{1,2}} \d{{4}}$"
 
 
 def tidy_date_text(c: Column) -> Column:
     """Lower-case, collapse and trim white space, drop ignorable decorations.
 
-    Removed: a leading ``c``/``circa`` before a digit, ordinal suffixes, the
+    Removed: a leading ``circa``, a ``c`` before a digit, ordinal suffixes, the
     full stop after an abbreviation and one trailing full stop.
     """
     t = F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
-    t = F.regexp_replace(t, r"^(?:circa|c)\.? ?(?=\d)|(?<=\d)(?:st|nd|rd|th)\b", "")
+    t = F.regexp_replace(t, r"^(?:circa\.? ?|c\.? ?(?=\d))|(?<=\d)(?:st|nd|rd|th)\b", "")
     return F.regexp_replace(t, r"([a-z])\.|\.$", "$1")
 
 
 def _with_month_numbers(t: Column) -> Column:
-    """Replace a month name by ``m<number>``; other text is left unchanged."""
+    """Replace a month name by ``MARK`` and its number; other text is left unchanged."""
     lookup = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(str(v)))])
     number = F.try_element_at(lookup, F.regexp_extract(t, "([a-z]+)", 1))
     # "$0" re-inserts the matched word when it names no month.
-    return F.regexp_replace(t, "[a-z]+", F.coalesce(F.concat(F.lit("m"), number), F.lit("$0")))
+    return F.regexp_replace(t, "[a-z]+", F.coalesce(F.concat(F.lit(MARK), number), F.lit("$0")))
 
 
 def shaped_date_text(c: Column) -> Column:
@@ -92,7 +94,7 @@ def parsed_date(c: Column) -> Column:
     left in another form (ranges, brackets, words) and impossible dates such
     as February 30 give null.
     """
-    return F.try_to_date(_canonical(shaped_date_text(c)), "yyyy-M-d")
+    return F.try_to_date(_canonical(shaped_date_text(c)), f"{MARK}yyyy-M-d")
 
 
 def normalize_date(c: Column) -> Column:

@@ -37,7 +37,7 @@ def both_directions(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFra
     return forward.unionByName(backward)
 
 
-def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Propagate the least label through the graph until nothing changes.
 
     ``labels`` holds ``(id, label)`` for every node; a null label never wins,
@@ -48,7 +48,7 @@ def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
     edges = materialize(edges.select("src", "dst"), "graph-edges")
     state = _cut(labels.select("id", "label"))
     active = state
-    for _ in range(max_rounds):
+    while True:
         messages = (edges.join(active.select(F.col("id").alias("src"), "label"), "src")
                     .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         improved = (state.join(messages, "id")
@@ -105,5 +105,5 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling = dangling or 0.0
         ranks = updated.drop("previous")
         if change < tolerance:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

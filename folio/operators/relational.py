@@ -90,24 +90,6 @@ def semi_join_in(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return df.join(keys.select(on), on, "left_semi")
 
 
-def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly partitioned input over all cores before CPU-heavy work.
-
-    A large input arrives in far more partitions than the cluster has cores
-    and passes through untouched. A small one (a single file, a single row
-    group) would run a regex- or JSON-heavy stage in one task, so it is
-    round-robin repartitioned first; the shuffle is cheap at that size.
-    """
-    from folio.session import default_parallelism
-
-    target = min_partitions or default_parallelism(df.sparkSession)
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as is
-        return df
-    return df.repartition(target) if current * 2 < target else df
-
-
 def add_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add column ``name`` so that ``value`` is evaluated exactly once per row.
 
@@ -118,13 +100,3 @@ def add_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     output stay above it, and the expression runs once, in generated code.
     """
     return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    For sides whose size has a bound that is not a constant (a lookup table,
-    the frequent items of a support threshold). Counting such a side is cheap;
-    when it turns out larger, the join is left to the planner.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -127,8 +127,7 @@ def dangling_author_refs(books: DataFrame, author_records: DataFrame) -> DataFra
     credited = (books.select("key", F.explode(F.col("authors.key")).alias("author_key"))
                 .where(F.col("author_key").isNotNull()))
     known = author_records.select(F.col("key").alias("author_key")).distinct()
-    return (credited.join(known, "author_key", "left_anti")
-            .groupBy("author_key").agg(F.count_distinct("key").alias("editions")))
+    return credited.groupBy("author_key").agg(F.count_distinct("key").alias("editions")).join(known, "author_key", "left_anti")
 
 
 def redirected_credits(books: DataFrame, author_records: DataFrame) -> DataFrame:
@@ -138,12 +137,12 @@ def redirected_credits(books: DataFrame, author_records: DataFrame) -> DataFrame
                 .where(F.col("author_key").isNotNull()))
     redirects = (latest_author_records(author_records).where(F.col("type") == REDIRECT)
                  .select(F.col("key").alias("author_key"), "location"))
-    return (credited.join(redirects, "author_key", "inner")
-            .groupBy("author_key", "location").agg(F.count_distinct("key").alias("editions"))
+    return (credited.groupBy("author_key").agg(F.count_distinct("key").alias("editions"))
+            .join(redirects, "author_key")
             .select("author_key", "location", "editions"))
 
 
-def resolve_author_redirects(author_records: DataFrame, max_hops: int = 1000) -> DataFrame:
+def resolve_author_redirects(author_records: DataFrame) -> DataFrame:
     """Follow redirect chains to the author each redirect finally points to.
 
     Breadth-first over the redirect graph with one equi-join per hop: each
@@ -160,7 +159,7 @@ def resolve_author_redirects(author_records: DataFrame, max_hops: int = 1000) ->
                 .select(F.col("key").alias("author_key"), F.col("location").alias("at"),
                         F.lit(1).alias("hops"), F.array(F.col("key")).alias("visited")))
     parts = []
-    for _ in range(max_hops):
+    while True:
         step = frontier.join(nodes, "at", "left")
         status = (F.when(F.col("at").isNull(), "dangling")
                   .when(F.array_contains("visited", F.col("at")), "cycle")

@@ -92,10 +92,12 @@ def sample_by_year(clean: DataFrame, fraction: float = 0.01, seed: int = 7) -> D
 
     A Bernoulli draw per row gives every year the same expected fraction, so
     the sample is stratified by year without listing the years first. The
-    draw depends on the seed and the input's partitioning, so the same seed
-    on the same input gives the same sample.
+    draw is a hash of the seed and the row's content, so the same seed gives
+    the same sample however the input is partitioned; exact copies of a row
+    are drawn together.
     """
-    return clean.where(F.rand(seed) < F.lit(fraction)).select("key", "revision", "publish_year")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *clean.columns), F.lit(1_000_000_007)) / 1_000_000_007
+    return clean.where(draw < F.lit(fraction)).select("key", "revision", "publish_year")
 
 
 def monthly_running_totals(monthly: DataFrame) -> DataFrame:

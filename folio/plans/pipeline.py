@@ -11,14 +11,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from folio.functions.udf import typed_udf
 from folio.plans import reports
 from folio.plans.cleaning import clean_editions
 from folio.session import new_output_dir, read_table
 from folio.sources.csv_reports import read_report_csv, write_report_csv
+from folio.sources.feed import parse_feed_lines
 from folio.sources.layers import (
+    PARTITION_COLUMN,
     compact_layer,
     files_per_load_date,
     read_layer,
@@ -44,9 +46,25 @@ def load_clean_layer(raw: DataFrame, path: str, run_date: dt.date | str | None =
 
     ``mode='replace'`` replaces the whole layer; ``mode='partition'`` replaces
     only the day being loaded, so loads of other days are kept and a rerun of
-    the same day is idempotent.
+    the same day is idempotent. A load without rows leaves its day empty.
     """
-    write_layer(clean_editions(raw, run_date), path, mode=mode, max_files=max_files)
+    clean = clean_editions(raw, run_date)
+    write_layer(clean, path, mode=mode, max_files=max_files)
+    if mode == "partition" and clean.isEmpty():  # a dynamic overwrite replaces only days that it has rows for
+        clean.drop(PARTITION_COLUMN).write.mode("overwrite").orc(f"{path.rstrip('/')}/{PARTITION_COLUMN}={run_date or dt.date.today()}")
+
+
+def load_json_dump(spark: SparkSession, folder: str, path: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Clean all JSON Lines files of a folder into the layer at ``path``, replacing it.
+
+    Mistyped fields are null, and lines that are no JSON object are left out. The
+    layer also keeps each record's own text in ``record``, with every field that the
+    dump has. Returns the stored layer without it.
+    """
+    lines = spark.read.text(folder).select(F.col("value").alias("line"), F.col("value").alias("record"))
+    records = parse_feed_lines(lines, keep=["record"]).where("corrupt_record IS NULL").drop("corrupt_record")
+    load_clean_layer(records, path, run_date)
+    return read_layer(spark, path, clean_editions(records).schema).drop("record")
 
 
 def bind_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -68,18 +86,32 @@ def run_sql_report(spark: SparkSession, sql_text: str, table: DataFrame,
     return spark.sql(sql_text)
 
 
+def save_sql_report(spark: SparkSession, name: str, sql_text: str, table: DataFrame, folder: str,
+                    table_name: str = DEFAULT_TABLE_NAME, overwrite: bool = False) -> DataFrame:
+    """Run a user's SQL, save the result as one CSV file in ``<folder>/<name>``, show its
+    first 20 rows and return it read back. ``{parsed_table_name}`` in the text stands
+    for the table."""
+    result = run_sql_report(spark, sql_text.replace("{parsed_table_name}", table_name), table, table_name)
+    target = f"{folder.rstrip('/')}/{name}"
+    write_report_csv(result, target, overwrite=overwrite)
+    saved = read_report_csv(spark, target, result.schema)
+    saved.show(20, truncate=False)
+    return saved
+
+
 def run_named_report(spark: SparkSession, layer_path: str, report: str,
                      table_name: str = DEFAULT_TABLE_NAME, save_to: str | None = None,
-                     overwrite: bool = False, preview: bool = False) -> DataFrame:
+                     overwrite: bool = False, preview: bool = False, schema: StructType | None = None) -> DataFrame:
     """Read the stored layer, bind it under ``table_name`` and run one named report.
 
     With ``save_to`` the result is saved as ``<save_to>/<report>`` CSV; with
-    ``preview`` its first 20 rows are printed untruncated.
+    ``preview`` its first 20 rows are printed untruncated. ``schema`` declares the
+    layer's columns, which a layer without rows doesn't tell.
     """
     if report not in NAMED_REPORTS:
         raise ValueError(f"unknown report {report!r}; choose from {sorted(NAMED_REPORTS)}")
     build, order = NAMED_REPORTS[report]
-    bind_table(read_layer(spark, layer_path), table_name)
+    bind_table(read_layer(spark, layer_path, schema), table_name)
     result = build(spark.table(table_name))
     if save_to is not None:
         write_report_csv(result, f"{save_to.rstrip('/')}/{report}", order_by=order, overwrite=overwrite)
@@ -101,8 +133,8 @@ def refresh_reports(spark: SparkSession, raw: DataFrame, root: str,
     load_clean_layer(raw, layer_path, run_date)
     written = []
     for name in NAMED_REPORTS:
-        run_named_report(spark, layer_path, name, save_to=out, overwrite=True)
-        written.append((name, spark.read.options(header="true").csv(f"{out}/{name}").count()))
+        report = run_named_report(spark, layer_path, name, save_to=out, overwrite=True, schema=clean_editions(raw).schema)
+        written.append((name, read_report_csv(spark, f"{out}/{name}", report.schema).count()))
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
@@ -117,7 +149,7 @@ def append_clean_history(raw: DataFrame, path: str, run_dates: list[dt.date | st
     """Load each run date into the same layer, replacing only its own day."""
     for day in run_dates:
         load_clean_layer(raw, path, day, mode="partition")
-    return rows_per_load_date(read_layer(raw.sparkSession, path))
+    return rows_per_load_date(read_layer(raw.sparkSession, path, clean_editions(raw).schema))
 
 
 @typed_udf(IntegerType())
@@ -133,9 +165,21 @@ def apply_user_function(df: DataFrame, func: Callable = title_word_total,
 
 
 def run_clean_books(spark: SparkSession, tables_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
-    path = new_output_dir(spark, "clean")
-    load_clean_layer(read_table(spark, tables_dir, "book_records"), path, run_date)
-    return read_layer(spark, path)
+    path, raw = new_output_dir(spark, "clean"), read_table(spark, tables_dir, "book_records")
+    load_clean_layer(raw, path, run_date)
+    return read_layer(spark, path, clean_editions(raw).schema)
+
+
+REPEATED_TITLES_SQL = """
+SELECT title, count(*) AS records, max(number_of_pages) AS most_pages
+FROM {parsed_table_name} GROUP BY title HAVING count(*) > 1
+"""
+
+
+def run_save_repeated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's report of titles on more than one clean edition, saved as CSV."""
+    clean = clean_editions(read_table(spark, tables_dir, "book_records"))
+    return save_sql_report(spark, "repeated_titles", REPEATED_TITLES_SQL, clean, new_output_dir(spark, "custom"))
 
 
 def run_refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from folio.functions.dates import add_date_shape, normalize_date, year_of
-from folio.operators.relational import broadcast_if_small
 from folio.operators.revisions import latest_by
 from folio.plans.catalogue import latest_revision_per_key
 from folio.session import read_table
@@ -93,7 +92,7 @@ def books_per_language(books: DataFrame, languages: DataFrame) -> DataFrame:
     per_edition = current.select("key", F.explode_outer(keys).alias("language_key"))
     counts = per_edition.groupBy("language_key").agg(F.count(F.lit(1)).alias("books"))
     names = languages.select(F.col("key").alias("language_key"), "name")
-    return (counts.join(broadcast_if_small(names), "language_key", "left")
+    return (counts.join(names, "language_key", "left")
             .select("language_key", "name", "books"))
 
 

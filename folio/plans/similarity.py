@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.relational import broadcast_if_small
 from folio.operators.revisions import latest_by
 from folio.plans.catalogue import latest_revision_per_key
 from folio.session import read_table
@@ -97,7 +96,7 @@ def subject_itemsets(works: DataFrame, min_support: float = 0.005, max_size: int
     singles = (baskets.select(F.explode("items").alias("item")).groupBy("item")
                .agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= threshold))
     results = [singles.select(F.array("item").alias("items"), "support")]
-    frequent = broadcast_if_small(singles.select("item"))
+    frequent = singles.select("item")
     trimmed = (baskets.select("key", F.explode("items").alias("item"))
                .join(frequent, "item")
                .groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items")))

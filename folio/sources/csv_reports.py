@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Standard CSV quoting, identical for writing and reading, with white space
-# kept as is, so any text round-trips unchanged.
+# kept as is, so any text round-trips unchanged; null is written as \\N.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",
+    "nullValue": "\\N",
 }
 
 

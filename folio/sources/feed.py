@@ -12,10 +12,12 @@ field without discarding the line. Everything runs as native expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.operators.relational import add_computed_once, spread_thin_input
+from folio.operators.relational import add_computed_once
 
 # Declared top-level fields: name -> Spark type of the value.
 EDITION_FIELDS = {
@@ -53,7 +55,7 @@ def cleaned_text(line: Column) -> Column:
     """Line text without a leading byte-order mark, outer white space and one trailing comma."""
     t = F.regexp_replace(line, "^\\x{FEFF}", "")
     t = F.regexp_replace(t, r"^\s+|\s+$", "")
-    return F.regexp_replace(t, r"\s*,$", "")
+    return F.regexp_replace(t, r"(?<=\S)\s*,$", "")
 
 
 # Leading word of ``schema_of_variant`` -> JSON type family; any other
@@ -79,12 +81,16 @@ def with_variant(lines: DataFrame) -> DataFrame:
     """Add ``text`` (cleaned line), ``v`` (parsed variant) and ``is_object``.
 
     A line is one JSON object when its cleaned text starts with ``{``, ends
-    with ``}`` and parses; ``try_parse_json`` yields null for anything else,
-    including truncated text and duplicate keys.
+    with ``}`` and parses as the only element of a list (the parser alone stops
+    behind the first object). Anything else is null, truncated text and duplicate
+    keys included.
     """
-    df = add_computed_once(spread_thin_input(lines), "text", cleaned_text(F.col("line")))
+    df = add_computed_once(lines, "text", cleaned_text(F.col("line")))
     text = F.col("text")
-    df = add_computed_once(df, "v", F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(text)))
+    listed = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    df = add_computed_once(df, "listed", listed)
+    single = F.try_variant_get("listed", "$[1]", "variant").isNull()
+    df = add_computed_once(df, "v", F.when(single, F.try_variant_get("listed", "$[0]", "variant"))).drop("listed")
     return df.withColumn("is_object", F.col("v").isNotNull())
 
 
@@ -97,12 +103,13 @@ def _typed_field(v: Column, name: str, spark_type: str, family: str) -> Column:
     return F.when(json_family(raw) == family, F.try_variant_get(raw, "$", spark_type))
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
+def parse_feed_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_id", "arrived_at")) -> DataFrame:
     """One row per non-empty feed line with its fields read by declared type.
 
     Malformed lines keep a row whose parsed fields are null and whose
     ``corrupt_record`` holds the line text. ``last_modified`` is read from
-    ISO text in UTC, independent of the session time zone.
+    ISO text in UTC, independent of the session time zone. ``keep`` names the input
+    columns to carry along.
     """
     df = with_variant(lines).where(F.col("text") != "")
     v = F.col("v")
@@ -117,7 +124,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         **{name: _typed_field(v, name, t, DECLARED_FAMILIES[name]) for name, t in EDITION_FIELDS.items()},
     }
     return df.select(
-        "line_id", "file_id", "arrived_at",
+        *keep,
         *[c.alias(name) for name, c in parsed.items()],
         F.when(~F.col("is_object"), F.col("line")).alias("corrupt_record"),
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folio.session import default_parallelism
 
@@ -24,9 +25,7 @@ PARTITION_COLUMN = "load_date"
 
 def cap_partitions(df: DataFrame, max_files: int) -> DataFrame:
     """Merge partitions down to ``max_files`` without a shuffle; never adds any."""
-    if df.rdd.getNumPartitions() > max_files:
-        return df.coalesce(max_files)
-    return df
+    return df.coalesce(max_files)
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "replace", max_files: int | None = None,
@@ -48,9 +47,10 @@ def write_layer(df: DataFrame, path: str, mode: str = "replace", max_files: int
      .orc(path))
 
 
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read every partition of an ORC layer; ``load_date`` comes back as a date."""
-    return spark.read.orc(path)
+def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read every partition of an ORC layer; ``load_date`` comes back as a date.
+    With ``schema``, a layer without rows can be read too."""
+    return (spark.read.schema(schema) if schema else spark.read).orc(path)
 
 
 def rows_per_load_date(layer: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ stopped job restarts where it left off:
 
 Re-sent feed files repeat lines under new ``line_id``s. Jobs that must count
 a record once drop copies with equal ``key``, ``revision`` and
-``last_modified``; the streaming ones keep that state only for
-``resend_window`` of arrival time (a watermark on ``arrived_at``).
+``last_modified``, however late a copy comes. The counting jobs keep those
+keys as state, which for a long feed belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -28,13 +29,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio.functions.dates import with_normalized_publish_date
 from folio.operators.relational import credit_count
-from folio.operators.revisions import latest_by
+from folio.operators.revisions import latest_by, null_safe_equal
 from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, snapshot_candidates, merge_candidates
 from folio.session import new_output_dir, read_table, table_path
 from folio.sources.feed import DELETE, EDITION, cleaned_text, feed_records, line_reasons, parse_feed_lines
 from folio.sources.layers import PARTITION_COLUMN
 
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, arrived_at timestamp, line string"
+QUARANTINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, reason string, line string, batch_id bigint"
+CLEAN_FEED_SCHEMA = (
+    "key string, revision bigint, last_modified timestamp, title string, number_of_pages bigint, publish_date string, "
+    "authors array<struct<key: string>>, genres array<string>, new_publish_date string, publish_year string, "
+    "publish_month string, publish_day string, batch_id bigint, load_date date")
 DEDUP_KEYS = ["key", "revision", "last_modified"]
 
 
@@ -73,6 +79,11 @@ def _write_batch(df: DataFrame, table: str, batch_id: int, partition_cols: list[
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(table))
 
 
+def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A table written batch by batch; it may have no rows yet."""
+    return spark.read.schema(schema).parquet(table)
+
+
 def quarantine_stream(lines: DataFrame, quarantine_table: str, good_table: str, checkpoint: str,
                       until_done: bool = True) -> StreamingQuery:
     """Route failing lines, with their reason, to a quarantine table; pass the rest on."""
@@ -111,45 +122,35 @@ def clean_feed_records(records: DataFrame) -> DataFrame:
                         "publish_day", arrival_day.alias(PARTITION_COLUMN))
 
 
-def clean_load_stream(lines: DataFrame, table: str, checkpoint: str, resend_days: int = 7,
+def clean_load_stream(lines: DataFrame, table: str, checkpoint: str,
                       until_done: bool = True) -> StreamingQuery:
     """Append cleaned feed edition records to a clean table partitioned by ``load_date``.
 
     Each batch keeps the first arrival of every (key, revision,
-    last_modified), drops those already stored by earlier batches (a
-    ``left_anti`` join against the stored keys of the last ``resend_days``
-    load dates, found by partition pruning, so the check does not grow with
-    the table), cleans them and writes them under its own batch id, so a
+    last_modified), drops those already stored by earlier batches, however
+    long ago (a ``left_anti`` join on the keys, nulls being equal), cleans them and writes them under its own batch id, so a
     replayed batch replaces its own rows.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _first_arrivals(_accepted_records(batch)).persist()
-        earliest = fresh.agg(F.min("arrived_at")).first()[0]
-        try:
-            stored = (spark.read.parquet(table)
-                      .where((F.col("batch_id") < batch_id)
-                             & (F.col(PARTITION_COLUMN) >= F.date_sub(F.lit(earliest).cast("date"), resend_days)))
-                      .select(*DEDUP_KEYS))
-            fresh = fresh.join(stored, DEDUP_KEYS, "left_anti")
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        _write_batch(clean_feed_records(fresh), table, batch_id, [PARTITION_COLUMN])
-        fresh.unpersist()
+        fresh = clean_feed_records(_first_arrivals(_accepted_records(batch)))
+        if batch_id > 0:
+            stored = _read_batches(spark, table, CLEAN_FEED_SCHEMA).where(F.col("batch_id") < batch_id).select(*DEDUP_KEYS)
+            fresh = fresh.alias("n").join(stored.alias("o"), null_safe_equal(DEDUP_KEYS), "left_anti")
+        _write_batch(fresh, table, batch_id, [PARTITION_COLUMN])
 
     return _run(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), until_done)
 
 
 def read_clean_feed(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("batch_id")
+    return _read_batches(spark, table, CLEAN_FEED_SCHEMA).drop("batch_id")
 
 
-def _deduplicated_records(lines: DataFrame, resend_window: str) -> DataFrame:
-    """Accepted records with re-sent copies dropped, state bounded by a watermark."""
-    return (_accepted_records(lines).withWatermark("arrived_at", resend_window)
-            .dropDuplicatesWithinWatermark(DEDUP_KEYS))
+def _deduplicated_records(lines: DataFrame) -> DataFrame:
+    """Accepted records with re-sent copies dropped, however late they come. The state
+    holds the keys of all records so far."""
+    return _accepted_records(lines).dropDuplicates(DEDUP_KEYS)
 
 
 def _complete_to_table(agg: DataFrame, table: str, checkpoint: str, until_done: bool) -> StreamingQuery:
@@ -162,15 +163,15 @@ def _complete_to_table(agg: DataFrame, table: str, checkpoint: str, until_done:
     return _run(writer, until_done)
 
 
-def genre_count_stream(lines: DataFrame, table: str, checkpoint: str, resend_window: str = "7 days",
+def genre_count_stream(lines: DataFrame, table: str, checkpoint: str,
                        until_done: bool = True) -> StreamingQuery:
     """Running count of each exact genre string over accepted feed records."""
-    genres = _deduplicated_records(lines, resend_window).select(F.explode("genres").alias("genre"))
+    genres = _deduplicated_records(lines).select(F.explode("genres").alias("genre"))
     counts = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("cnt"))
     return _complete_to_table(counts, table, checkpoint, until_done)
 
 
-def monthly_count_stream(lines: DataFrame, table: str, checkpoint: str, resend_window: str = "7 days",
+def monthly_count_stream(lines: DataFrame, table: str, checkpoint: str,
                          first_year: int = 1950, last_year: int = 1970,
                          until_done: bool = True) -> StreamingQuery:
     """Monthly credits and records of cleaned feed records, updated every micro-batch.
@@ -178,7 +179,7 @@ def monthly_count_stream(lines: DataFrame, table: str, checkpoint: str, resend_w
     State is one row per month. The month-without-credits rule is applied
     when reading the result (:func:`read_monthly_counts`).
     """
-    cleaned = clean_feed_records(_deduplicated_records(lines, resend_window))
+    cleaned = clean_feed_records(_deduplicated_records(lines))
     in_range = cleaned.where(F.col("publish_year").try_cast("int").between(first_year, last_year))
     counts = in_range.groupBy("publish_year", "publish_month").agg(
         F.sum(credit_count()).alias("no_of_authors"), F.count(F.lit(1)).alias("no_of_books_published"))
@@ -194,8 +195,8 @@ def hourly_arrival_stream(lines: DataFrame, table: str, checkpoint: str, until_d
     """Lines, corrupt-or-empty lines and deletions per one-hour window of arrival.
 
     Windows are aligned to whole UTC hours. Each batch's updated windows
-    replace their earlier rows in the result table (update mode), and the
-    watermark lets finished hours leave the state.
+    replace their earlier rows in the result table (update mode). No line is too
+    late to count, so the state keeps a row for every hour.
     """
     checked = line_reasons(lines)
     parsed_type = F.try_variant_get(F.try_parse_json(cleaned_text(F.col("line"))), "$.type.key", "string")
@@ -204,8 +205,7 @@ def hourly_arrival_stream(lines: DataFrame, table: str, checkpoint: str, until_d
         F.coalesce(F.col("reason").isin("empty", "malformed"), F.lit(False)).cast("int").alias("bad"),
         F.coalesce((F.col("reason").isNull() | ~F.col("reason").isin("empty", "malformed"))
                    & (parsed_type == DELETE), F.lit(False)).cast("int").alias("del"))
-    counts = (flags.withWatermark("arrived_at", "2 hours")
-              .groupBy(F.window("arrived_at", "1 hour"))
+    counts = (flags.groupBy(F.window("arrived_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("bad").cast("long").alias("corrupt"),
                    F.sum("del").cast("long").alias("deletes"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -322,7 +322,7 @@ def run_stream_feed_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream-quarantine")
     quarantine_stream(_feed_source(spark, tables_dir), f"{root}/quarantine", f"{root}/good", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/quarantine").drop("batch_id")
+    return _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
 def run_stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
