@@ -55,10 +55,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of equal texts, all columns kept."""
-    key = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("_key")
+    name = "key"
+    while name in docs.columns:
+        name += "_"
+    key = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias(name)
     stay = find_copies(docs).where("kept").select(key(F.col("text_sha256")))
-    return (docs.select("*", key(text_sha256(F.col("text")))).join(stay, "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(*docs.columns))
+    return (docs.select("*", key(text_sha256(F.col("text")))).join(stay, name, "left_semi")
+            .dropDuplicates([name]).select(*docs.columns))
 
 
 def run_find_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     Documents are put in order within ranges of their ids' hashes, not within whole
     sources, so a source of any size is spread over many tasks.
     """
-    added = {"mix_epoch", "mix_slot", "mix_offset"}
-    docs = docs.drop(*added)
+    docs = docs.drop("mix_epoch", "mix_slot", "mix_offset")
+    columns = docs.columns
+    docs = docs.toDF(*(c if c in ("doc_id", "source", "text") else f"other{i}" for i, c in enumerate(columns)))  # no clash with what follows
     named = lambda source: F.coalesce(F.concat(F.lit("="), source), F.lit(""))  # null has a name too
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
     sizes = docs.select(named(F.col("source")).alias("_source"), "doc_id", size.alias("_chars"))
@@ -92,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     return (placed.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), rounds)))
             .withColumn("mix_slot", F.floor(nth / F.col("_parts")) * F.col("_period") + F.get("_slots", (nth % F.col("_parts")).cast("int")))
             .where(F.col("mix_slot") < F.col("_length"))
-            .select(*docs.columns, "mix_epoch", "mix_slot", "mix_offset"))
+            .select(*docs.columns, "mix_epoch", "mix_slot", "mix_offset").toDF(*columns, "mix_epoch", "mix_slot", "mix_offset"))
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

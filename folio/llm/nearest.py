@@ -73,6 +73,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     clean = lambda df: df.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector").dropDuplicates(["vec_id"])
     vectors, queries = clean(vectors), clean(queries)
     chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
+    if not chosen:
+        return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
     centres = np.array(chosen, float).reshape(len(chosen), -1)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
