@@ -1,12 +1,9 @@
 """Graph algorithms as iterated joins and aggregates over edge DataFrames.
 
-Edges are ``(src, dst)`` rows holding both directions of every undirected
-edge. Each round is one equi-join of edges with the current node state and
-one aggregate per destination; the aggregate is partial, so a hub node (one
-author on a tenth of all books) is reduced map-side before the shuffle, and
-adaptive execution splits the hub's skewed join partition. Node state is
-checkpointed to the session's checkpoint folder every round, which keeps the
-plan short and makes each round restartable after executor loss.
+Each round is a few equi-joins and partial aggregates, so a hub node (one author on a
+tenth of all books) is reduced map-side before the shuffle, and adaptive execution
+splits the hub's skewed join partition. What a round leaves is stored in the shared
+folder, which keeps plans short and makes each round restartable after executor loss.
 """
 
 from __future__ import annotations
@@ -14,19 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.session import materialize
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of one round's result, computed once.
-
-    An eager checkpoint runs its input twice (once to count, once to write);
-    persisting first lets the write read the cached blocks.
-    """
-    df.persist()
-    cut = df.checkpoint(eager=True)
-    df.unpersist()
-    return cut
+from folio.session import RoundTable, materialize
 
 
 def both_directions(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -37,31 +22,30 @@ def both_directions(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFra
     return forward.unionByName(backward)
 
 
-def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Propagate the least label through the graph until nothing changes.
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id that each linked id leads to.
 
-    ``labels`` holds ``(id, label)`` for every node; a null label never wins,
-    which lets some nodes (such as the shared items of a bipartite graph)
-    connect others without naming the component. Only nodes whose label
-    changed in the last round send messages. Returns ``(id, label)``.
+    ``links`` has ``a`` and ``b``. Each round points every node's larger neighbours,
+    then its smaller ones, to the smallest; the number of rounds grows with the
+    logarithm of the longest chain, and nothing but aggregates and joins on ids is
+    needed. Returns ``id`` and ``component`` for every id in ``links``.
     """
-    edges = materialize(edges.select("src", "dst"), "graph-edges")
-    state = _cut(labels.select("id", "label"))
-    active = state
+    table = RoundTable(links.sparkSession, "components")
+    edges = table.write(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     while True:
-        messages = (edges.join(active.select(F.col("id").alias("src"), "label"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        improved = (state.join(messages, "id")
-                    .where(F.col("offer").isNotNull()
-                           & (F.col("label").isNull() | (F.col("offer") < F.col("label"))))
-                    .select("id", F.col("offer").alias("label")))
-        improved = _cut(improved)
-        if improved.isEmpty():
+        both = both_directions(edges, "u", "v").toDF("u", "v")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        following = table.write(small)
+        same = following.count() == edges.count() and following.join(edges, ["u", "v"], "left_anti").isEmpty()
+        edges = following
+        if same:
             break
-        state = _cut(state.join(improved.withColumnRenamed("label", "new"), "id", "left")
-                     .select("id", F.coalesce("new", "label").alias("label")))
-        active = improved
-    return state
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -73,37 +57,31 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     edge weight; nodes without edges spread theirs evenly over all nodes.
     Iteration stops when no rank changes by more than ``tolerance``
     relative; the remaining error is then below ``tolerance * d / (1 - d)``.
-    Each round is one checkpointed join-and-aggregate plus one small global
-    aggregate (convergence and the dangling mass). The lineage is cut every
-    round: each round's plan refers to the previous ranks twice, so an uncut
-    plan would double in size per round. Returns ``(id, rank)``.
+    Every node also has an edge of no weight to itself, which carries its previous
+    rank along, so a round is one join and one aggregate. Returns ``(id, rank)``.
     """
-    nodes = materialize(nodes.select("id"), "graph-nodes")
-    n = nodes.count()
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    own = (nodes.select(F.col("id").alias("src")).join(out_weight, "src", "left")
+           .select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"), F.col("total").isNull().alias("alone")))
+    passed = (edges.join(out_weight, "src")
+              .select("src", "dst", (F.col("weight") / F.col("total")).alias("share"), F.lit(False).alias("own"), F.lit(False).alias("alone")))
+    shares = materialize(own.unionByName(passed), "graph-shares")
+    n, alone = shares.where("own").agg(F.count("*"), F.count_if("alone")).first()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = materialize(edges.join(out_weight, "src")
-                         .select("src", "dst", (F.col("weight") / F.col("total")).alias("share")), "graph-shares")
-    linked = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("linked"))
-    ranks = _cut(nodes.select("id").join(linked, "id", "left")
-                 .select("id", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.agg(F.sum(F.when(~F.col("linked"), F.col("rank")))).first()[0] or 0.0
-    teleport = (1.0 - damping) / n
+    table, dangling = RoundTable(nodes.sparkSession, "ranks"), alone / n
+    ranks = shares.where("own").select(F.col("src").alias("id"), F.lit(1.0 / n).alias("rank"))
     for _ in range(max_rounds):
         received = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                     .groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        base = teleport + damping * dangling / n
-        updated = _cut(ranks.join(received, "id", "left")
-                       .select("id", "linked",
-                               (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                               F.col("rank").alias("previous")))
-        change, dangling = updated.agg(
+                    .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"),
+                         F.max(F.when(F.col("own"), F.col("rank"))).alias("previous"),
+                         F.bool_or("alone").alias("alone")))
+        base = (1.0 - damping + damping * dangling) / n
+        ranks = table.write(received.select("id", (base + damping * F.col("inflow")).alias("rank"), "previous", "alone"))
+        change, dangling = ranks.agg(
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            F.sum(F.when(~F.col("linked"), F.col("rank")))).first()
-        dangling = dangling or 0.0
-        ranks = updated.drop("previous")
+            F.coalesce(F.sum(F.when(F.col("alone"), F.col("rank"))), F.lit(0.0))).first()
         if change < tolerance:
             return ranks.select("id", "rank")
     raise RuntimeError(f"ranks still change after {max_rounds} rounds")

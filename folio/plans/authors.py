@@ -70,24 +70,21 @@ def top_authors_by_books(clean: DataFrame, k: int = 5) -> DataFrame:
     return top.select(strip_key_prefix(F.col("author_key")).alias("author"), "books")
 
 
-def author_pairs(author_keys: Column) -> Column:
-    """Every unordered pair of distinct non-null keys of one row's array.
-
-    Pairs are generated inside the row from its own (short) author list;
-    nothing is paired across rows.
-    """
-    keys = F.array_sort(F.array_distinct(F.filter(author_keys, lambda x: x.isNotNull())))
-    return F.flatten(F.transform(
-        keys,
-        lambda a, i: F.transform(F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(0))),
-                                 lambda b: F.struct(a.alias("author_a"), b.alias("author_b"))),
-    ))
+def sorted_authors(author_keys: Column) -> Column:
+    """Distinct non-null keys of one row's authors, ascending."""
+    return F.array_sort(F.array_distinct(F.filter(author_keys, lambda x: x.isNotNull())))
 
 
 def coauthor_pairs(clean: DataFrame) -> DataFrame:
-    """Distinct books shared by each pair of authors (``author_a < author_b``)."""
-    pairs = (clean.select("key", F.explode(author_pairs(F.col("authors.key"))).alias("p"))
-             .select("key", "p.author_a", "p.author_b"))
+    """Distinct books shared by each pair of authors (``author_a < author_b``).
+
+    A row's pairs are written out one by one, an author with each that follows, so a
+    long author list never stands in memory as a list of all its pairs.
+    """
+    lists = clean.select("key", sorted_authors(F.col("authors.key")).alias("authors"))
+    firsts = lists.select("key", "authors", F.posexplode("authors").alias("i", "author_a"))
+    following = F.slice("authors", F.col("i") + 2, F.size("authors"))
+    pairs = firsts.select("key", "author_a", F.explode(following).alias("author_b"))
     return pairs.distinct().groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("books"))
 
 
@@ -132,7 +129,7 @@ def dangling_author_refs(books: DataFrame, author_records: DataFrame) -> DataFra
 
 def redirected_credits(books: DataFrame, author_records: DataFrame) -> DataFrame:
     """Author keys on current editions whose latest author record is a redirect."""
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "authors")
     credited = (current.select("key", F.explode(F.col("authors.key")).alias("author_key"))
                 .where(F.col("author_key").isNotNull()))
     redirects = (latest_author_records(author_records).where(F.col("type") == REDIRECT)

@@ -16,18 +16,26 @@ from folio.operators.revisions import latest_by, null_safe_equal
 from folio.plans.cleaning import clean_editions
 from folio.session import new_output_dir, read_table
 from folio.sources.layers import read_layer, write_layer
-from folio.sources.feed import DELETE, EDITION, EDITION_FIELDS, feed_records, parse_feed_lines
+from folio.sources.feed import DELETE, EDITION, EDITION_FIELDS, feed_records, parse_feed_lines, quarantine_bad_lines
 
 EDITION_COLUMNS = ["key", "revision", "last_modified", "title", "subtitle", "number_of_pages",
                    "publish_date", "authors", "genres", "subjects", "publishers", "languages",
                    "isbn_13", "works", "physical_format", "notes", "source_records"]
 # Columns compared to tell whether an edition changed (all but the key).
 CONTENT_COLUMNS = [c for c in EDITION_COLUMNS if c != "key"]
+# What the history keeps of each version.
+VERSION_COLUMNS = ["key", "revision", "last_modified", "is_feed", "arrived_at", "line_id", "type",
+                   "title", "number_of_pages", "publish_date"]
 
 
-def latest_revision_per_key(books: DataFrame) -> DataFrame:
-    """One row per key: highest revision, then latest ``last_modified``."""
-    return latest_by(books.select(*EDITION_COLUMNS), ["key"], ["revision", "last_modified"])
+def latest_revision_per_key(books: DataFrame, *columns: str) -> DataFrame:
+    """One row per key: highest revision, then latest ``last_modified``.
+
+    The aggregate carries every column it is given, so a caller that needs few names
+    them in ``columns``; only these are read and shuffled beside the key.
+    """
+    wanted = ["key", "revision", "last_modified", *columns] if columns else EDITION_COLUMNS
+    return latest_by(books.select(*wanted), ["key"], ["revision", "last_modified"])
 
 
 def snapshot_candidates(books: DataFrame) -> DataFrame:
@@ -48,21 +56,44 @@ def feed_candidates(records: DataFrame) -> DataFrame:
     ).select(*EDITION_COLUMNS, "type", "is_feed", "arrived_at", "line_id")
 
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Pick each key's winner and drop keys whose winner is a deletion.
+def merge_state(candidates: DataFrame) -> DataFrame:
+    """Each key's winner, deletions included.
 
     Order: highest revision, then feed before snapshot, then later
     ``last_modified``, later ``arrived_at`` and higher ``line_id``. Stale
-    revisions therefore never replace newer ones, and re-sent lines (same
-    content) change nothing, so applying a feed twice gives the same table.
+    revisions therefore never replace newer ones or bring a deleted key back, and
+    re-sent lines (same content) change nothing, so applying a feed twice gives the
+    same table.
     """
-    winners = latest_by(candidates, ["key"],
-                        ["revision", "is_feed", "last_modified", "arrived_at", "line_id"])
-    return (winners.where(F.col("type").isNull() | (F.col("type") != DELETE))
+    return latest_by(candidates, ["key"], ["revision", "is_feed", "last_modified", "arrived_at", "line_id"])
+
+
+def current_editions(state: DataFrame) -> DataFrame:
+    """The live editions among the winners of :func:`merge_state`."""
+    return (state.where(F.col("type").isNull() | (F.col("type") != DELETE))
             .select(*EDITION_COLUMNS,
                     F.when(F.col("is_feed") == 1, "feed").otherwise("snapshot").alias("source")))
 
 
+def merge_candidates(candidates: DataFrame) -> DataFrame:
+    """Pick each key's winner and drop keys whose winner is a deletion."""
+    return current_editions(merge_state(candidates))
+
+
+def apply_change_feed(state: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Merge raw feed lines into a catalogue and store the new one in ``folder``.
+
+    ``state`` has the columns of :func:`snapshot_candidates`: the edition snapshot at
+    first, later the stored result of an earlier call. ``<folder>/catalogue`` keeps
+    deletions as rows; ``<folder>/quarantine`` has the faulty lines with their reason.
+    Returns the stored catalogue, deletions included.
+    """
+    quarantine_bad_lines(lines).write.parquet(f"{folder}/quarantine")
+    merged = merge_state(state.unionByName(feed_candidates(feed_records(parse_feed_lines(lines)))))
+    merged.write.parquet(f"{folder}/catalogue")
+    return state.sparkSession.read.schema(merged.schema).parquet(f"{folder}/catalogue")
+
+
 def upsert_change_feed(books: DataFrame, records: DataFrame) -> DataFrame:
     """Merge applicable feed records into the edition snapshot."""
     return merge_candidates(snapshot_candidates(books).unionByName(feed_candidates(records)))
@@ -74,16 +105,27 @@ def snapshot_as_of(books: DataFrame, records: DataFrame, as_of: dt.datetime | st
     return upsert_change_feed(books, arrived)
 
 
-def revision_history(books: DataFrame, records: DataFrame) -> DataFrame:
+def distinct_versions(candidates: DataFrame) -> DataFrame:
+    """One representative per (key, revision), chosen by a skew-safe aggregate."""
+    return latest_by(candidates.select(*VERSION_COLUMNS), ["key", "revision"],
+                     ["last_modified", "is_feed", "arrived_at", "line_id"])
+
+
+def append_versions(candidates: DataFrame, table: str) -> None:
+    """Add the versions that the history in ``table`` doesn't hold yet. Rows already
+    there are never rewritten; validity follows when the history is read."""
+    versions = distinct_versions(candidates)
+    stored = candidates.sparkSession.read.schema(versions.schema).parquet(table)
+    (versions.alias("n").join(stored.alias("o"), null_safe_equal(VERSION_COLUMNS), "left_anti")
+     .write.mode("append").parquet(table))
+
+
+def revision_history(versions: DataFrame) -> DataFrame:
     """Every known (key, revision) with its validity interval, a type-2 history.
 
-    Representatives are chosen by a skew-safe aggregate; the validity window
-    then runs per key over its distinct revisions only.
+    The validity window runs per key over its distinct revisions only.
     """
-    candidates = snapshot_candidates(books).unionByName(feed_candidates(records))
-    reps = latest_by(candidates.select("key", "revision", "last_modified", "is_feed", "arrived_at", "line_id",
-                                       "type", "title", "number_of_pages", "publish_date"),
-                     ["key", "revision"], ["last_modified", "is_feed", "arrived_at", "line_id"])
+    reps = distinct_versions(versions)
     by_revision = Window.partitionBy("key").orderBy("revision")
     next_from = F.lead("last_modified").over(by_revision)
     return reps.select(
@@ -173,7 +215,9 @@ def run_latest_revision_per_key(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_upsert_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_change_feed(_books(spark, tables_dir), _records(spark, tables_dir))
+    """Apply the whole feed to the edition snapshot and read the stored catalogue."""
+    return current_editions(apply_change_feed(snapshot_candidates(_books(spark, tables_dir)),
+                                              read_table(spark, tables_dir, "dump_lines"), new_output_dir(spark, "current")))
 
 
 def run_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-11-15 00:00:00") -> DataFrame:
@@ -181,7 +225,12 @@ def run_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-
 
 
 def run_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revision_history(_books(spark, tables_dir), _records(spark, tables_dir))
+    """Start the history table with the snapshot, append the feed's versions, read it."""
+    table = new_output_dir(spark, "versions")
+    first = distinct_versions(snapshot_candidates(_books(spark, tables_dir)))
+    first.write.parquet(table)
+    append_versions(feed_candidates(_records(spark, tables_dir)), table)
+    return revision_history(spark.read.schema(first.schema).parquet(table))
 
 
 def run_exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,8 +258,9 @@ def run_late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clean_current_catalogue(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Clean the merged catalogue and store it as a clean layer by ``load_date``."""
     path = new_output_dir(spark, "clean-current")
-    write_layer(clean_editions(run_upsert_change_feed(spark, tables_dir), run_date), path)
-    return read_layer(spark, path)
+    clean = clean_editions(run_upsert_change_feed(spark, tables_dir), run_date)
+    write_layer(clean, path)
+    return read_layer(spark, path, clean.schema)
 
 
 def run_edit_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

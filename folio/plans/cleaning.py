@@ -91,10 +91,6 @@ def run_clean_rows(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     return clean_editions(read_table(spark, tables_dir, "book_records"), run_date)
 
 
-def run_clean_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_rejects(read_table(spark, tables_dir, "book_records"))
-
-
 def run_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_audit(read_table(spark, tables_dir, "book_records"))
 

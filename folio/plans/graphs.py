@@ -2,9 +2,7 @@
 
 The co-author graph links two authors credited on the same clean row; its
 edges come from each row's own author list. Edition clusters link editions
-through shared items (a valid ISBN or a work key) as a bipartite graph of
-editions and items, so a popular work never expands into all pairs of its
-editions.
+through shared items, a valid ISBN or a work key.
 """
 
 from __future__ import annotations
@@ -12,67 +10,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.graph import both_directions, min_label_components, weighted_pagerank
-from folio.plans.authors import author_pairs
+from folio.operators.graph import both_directions, connected_components, weighted_pagerank
+from folio.plans.authors import coauthor_pairs, sorted_authors
 from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.cleaning import run_clean_rows
 from folio.plans.quality import valid_isbn_keys
-from folio.session import read_table
+from folio.session import materialize, read_table
 
 
-def coauthor_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (``id``) and weighted edges (``src``, ``dst``, ``weight`` = shared books)."""
-    nodes = (clean.select(F.explode(F.col("authors.key")).alias("id"))
-             .where(F.col("id").isNotNull()).distinct())
-    pairs = (clean.select("key", F.explode(author_pairs(F.col("authors.key"))).alias("p"))
-             .select("key", F.col("p.author_a").alias("a"), F.col("p.author_b").alias("b"))
-             .distinct()
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")))
-    return nodes, both_directions(pairs, "a", "b")
+def credited_authors(clean: DataFrame) -> DataFrame:
+    """Distinct author keys (``id``) credited on clean rows."""
+    return (clean.select(F.explode(F.col("authors.key")).alias("id"))
+            .where(F.col("id").isNotNull()).distinct())
 
 
-def _sized_components(labels: DataFrame) -> DataFrame:
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+def _sized_components(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select("id", "component", "size")
 
 
 def coauthor_components(clean: DataFrame) -> DataFrame:
-    """Each credited author with its community (least member key) and its size."""
-    nodes, edges = coauthor_graph(clean)
-    labels = min_label_components(edges.select("src", "dst"), nodes.select("id", F.col("id").alias("label")))
-    return _sized_components(labels).select(F.col("id").alias("author_key"), "component", "size")
+    """Each credited author with its community (least member key) and its size.
+
+    A row's authors are linked in a chain, each with the next, which connects them as
+    well as all pairs would.
+    """
+    lists = clean.select(sorted_authors(F.col("authors.key")).alias("keys"))
+    links = (lists.select("keys", F.posexplode("keys").alias("i", "a"))
+             .select("a", F.get("keys", F.col("i") + 1).alias("b")).where(F.col("b").isNotNull()))
+    members = (credited_authors(clean).join(connected_components(links), "id", "left")
+               .select("id", F.coalesce("component", "id").alias("component")))
+    return _sized_components(members).select(F.col("id").alias("author_key"), "component", "size")
 
 
 def coauthor_rank(clean: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of every credited author in the weighted co-author graph."""
-    nodes, edges = coauthor_graph(clean)
-    return weighted_pagerank(nodes, edges, damping).select(F.col("id").alias("author_key"), "rank")
+    """PageRank of every credited author in the co-author graph, weighted by shared books."""
+    edges = both_directions(coauthor_pairs(clean).withColumnRenamed("books", "weight"), "author_a", "author_b")
+    return weighted_pagerank(credited_authors(clean), edges, damping).select(F.col("id").alias("author_key"), "rank")
 
 
 def edition_clusters(books: DataFrame) -> DataFrame:
     """Current editions linked through a shared valid ISBN or work key, grouped.
 
-    Items held by a single edition link nothing and are dropped first. The
-    rest form a bipartite graph; items start without a label, so each
-    component is named by its least edition key.
+    Every edition of an item is linked with the item's least edition key, so a popular
+    work never expands into all pairs of its editions.
     """
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "isbn_13", "works")
     isbn_items = valid_isbn_keys(current).select(F.concat(F.lit("isbn:"), "isbn_digits").alias("item"), "key")
     work_items = (current.select("key", F.explode("works.key").alias("w")).where(F.col("w").isNotNull())
                   .select(F.concat(F.lit("work:"), "w").alias("item"), "key"))
-    memberships = isbn_items.unionByName(work_items).distinct()
-    shared = (memberships.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
-              .where(F.col("holders") > 1).select("item"))
-    links = memberships.join(shared, "item", "left_semi")
-    editions = links.select(F.col("key").alias("id")).distinct()
-    items = links.select(F.col("item").alias("id")).distinct()
-    labels = (editions.select("id", F.col("id").alias("label"))
-              .unionByName(items.select("id", F.lit(None).cast("string").alias("label"))))
-    edges = both_directions(links.select(F.col("key").alias("src"), F.col("item").alias("dst")))
-    components = min_label_components(edges, labels)
-    edition_labels = components.join(editions, "id", "left_semi")
-    return _sized_components(edition_labels).select(F.col("id").alias("key"), F.col("component").alias("cluster"),
-                                                    "size")
+    memberships = materialize(isbn_items.unionByName(work_items), "memberships")
+    least = memberships.groupBy("item").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last")
+    links = memberships.join(least, "item").select("a", F.col("key").alias("b"))
+    return (_sized_components(connected_components(links))
+            .select(F.col("id").alias("key"), F.col("component").alias("cluster"), "size"))
 
 
 def run_coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def genre_classifier(books: DataFrame, num_features: int = 1 << 14) -> DataFrame
     coefficient per (label, feature) and every training task returns a
     gradient of that size. Predictions are always labels seen in training.
     """
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "title", "subtitle", "subjects", "genres")
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("subtitle", F.lit("")),
                        F.concat_ws(" ", F.coalesce("subjects", F.array().cast("array<string>"))))
     label = genre_label(F.col("genres"))

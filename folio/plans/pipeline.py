@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from folio.functions.udf import typed_udf
 from folio.plans import reports
-from folio.plans.cleaning import clean_editions
+from folio.plans.cleaning import clean_editions, clean_rejects
 from folio.session import new_output_dir, read_table
 from folio.sources.csv_reports import read_report_csv, write_report_csv
 from folio.sources.feed import parse_feed_lines
@@ -54,6 +54,15 @@ def load_clean_layer(raw: DataFrame, path: str, run_date: dt.date | str | None =
         clean.drop(PARTITION_COLUMN).write.mode("overwrite").orc(f"{path.rstrip('/')}/{PARTITION_COLUMN}={run_date or dt.date.today()}")
 
 
+def load_with_rejects(raw: DataFrame, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Store the clean layer in ``<folder>/clean`` and what it drops, with the reason,
+    in ``<folder>/rejects``. Returns the stored rejects."""
+    load_clean_layer(raw, f"{folder}/clean", run_date)
+    rejects = clean_rejects(raw)
+    rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
+    return raw.sparkSession.read.schema(rejects.schema).parquet(f"{folder}/rejects")
+
+
 def load_json_dump(spark: SparkSession, folder: str, path: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Clean all JSON Lines files of a folder into the layer at ``path``, replacing it.
 
@@ -170,6 +179,10 @@ def run_clean_books(spark: SparkSession, tables_dir: str, run_date: dt.date | st
     return read_layer(spark, path, clean_editions(raw).schema)
 
 
+def run_clean_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_with_rejects(read_table(spark, tables_dir, "book_records"), new_output_dir(spark, "audited"))
+
+
 REPEATED_TITLES_SQL = """
 SELECT title, count(*) AS records, max(number_of_pages) AS most_pages
 FROM {parsed_table_name} GROUP BY title HAVING count(*) > 1

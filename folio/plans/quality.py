@@ -83,11 +83,9 @@ def isbn_shared_keys(books: DataFrame) -> DataFrame:
 def books_per_language(books: DataFrame, languages: DataFrame) -> DataFrame:
     """Current editions per language key, named from the lookup.
 
-    The lookup is a short list of language codes; it is broadcast after a
-    check of its size.
     Editions without any language key count once under a null key.
     """
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "languages")
     keys = F.array_distinct(F.filter(F.col("languages.key"), lambda x: x.isNotNull()))
     per_edition = current.select("key", F.explode_outer(keys).alias("language_key"))
     counts = per_edition.groupBy("language_key").agg(F.count(F.lit(1)).alias("books"))
@@ -98,7 +96,7 @@ def books_per_language(books: DataFrame, languages: DataFrame) -> DataFrame:
 
 def publisher_counts(books: DataFrame) -> DataFrame:
     """Current editions per publisher name, white space tidied, case kept."""
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "publishers")
     tidy = F.trim(F.regexp_replace(F.col("publisher"), r"\s+", " "))
     return (current.select("key", F.explode("publishers").alias("publisher"))
             .select("key", tidy.alias("publisher"))
@@ -110,7 +108,7 @@ def publisher_counts(books: DataFrame) -> DataFrame:
 def format_counts(books: DataFrame) -> DataFrame:
     """Current editions per physical format, trimmed and lower-cased."""
     fmt = F.lower(F.regexp_replace(F.col("physical_format"), r"^\s+|\s+$", ""))
-    return (latest_revision_per_key(books)
+    return (latest_revision_per_key(books, "physical_format")
             .select(F.when(fmt != "", fmt).alias("format"))
             .groupBy("format").agg(F.count(F.lit(1)).alias("editions")))
 
@@ -120,7 +118,7 @@ def latest_work_records(works: DataFrame) -> DataFrame:
 
 
 def _edition_works(books: DataFrame) -> DataFrame:
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "publish_date", "works")
     return (current.select("key", "publish_date", F.explode("works.key").alias("work_key"))
             .where(F.col("work_key").isNotNull()))
 
@@ -155,7 +153,7 @@ def nfkc_lower(titles: pd.Series) -> pd.Series:
 
 def title_duplicates(books: DataFrame) -> DataFrame:
     """Current editions sharing a normalised title and the same set of authors."""
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "title", "authors")
     norm = F.trim(F.regexp_replace(nfkc_lower(F.col("title")), r"\s+", " "))
     authors = F.coalesce(
         F.array_sort(F.array_distinct(F.filter(F.col("authors.key"), lambda x: x.isNotNull()))),

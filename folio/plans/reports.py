@@ -37,6 +37,13 @@ def longest_books(clean: DataFrame) -> DataFrame:
     return rows_at_max(clean.select("title", "number_of_pages"), "number_of_pages").select("title")
 
 
+def published_between(clean: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Clean rows of a range of years. Years are text of four digits, so the range is
+    also put as text, which a scan of the stored layer can use to skip data."""
+    as_text = F.col("publish_year").between(f"{first_year:04d}", f"{last_year:04d}")
+    return filter_year_range(clean.where(as_text), "publish_year", first_year, last_year)
+
+
 def monthly_books_and_authors(clean: DataFrame, first_year: int = FIRST_YEAR,
                               last_year: int = LAST_YEAR) -> DataFrame:
     """Credits and rows per publication month in a year range, in date order.
@@ -46,7 +53,7 @@ def monthly_books_and_authors(clean: DataFrame, first_year: int = FIRST_YEAR,
     filter instead of joining two aggregates. Year-only dates land in month 01,
     so that group is hot; partial aggregation absorbs it before the shuffle.
     """
-    rows = filter_year_range(clean, "publish_year", first_year, last_year)
+    rows = published_between(clean, first_year, last_year)
     per_month = rows.groupBy("publish_year", "publish_month").agg(
         F.sum(credit_count()).alias("no_of_authors"),
         F.count(F.lit(1)).alias("no_of_books_published"),
@@ -63,7 +70,7 @@ def monthly_counts_by_join(clean: DataFrame, first_year: int = FIRST_YEAR,
     way: credits counted after ``explode``, books counted separately, the two
     joined on year and month (a month without credits finds no partner).
     """
-    rows = filter_year_range(clean, "publish_year", first_year, last_year)
+    rows = published_between(clean, first_year, last_year)
     credits = (explode_array(rows, "authors", "author", "publish_year", "publish_month")
                .groupBy("publish_year", "publish_month").agg(F.count(F.lit(1)).alias("no_of_authors")))
     books = rows.groupBy("publish_year", "publish_month").agg(F.count(F.lit(1)).alias("no_of_books_published"))

@@ -1,18 +1,22 @@
-"""Near-duplicate titles and frequent subject combinations.
+"""Near-duplicate titles, author records to merge and frequent subject combinations.
 
-Both jobs avoid comparing everything with everything. Title pairs come from
-exact prefix filtering, and subject combinations are built inside each
-work's own (short) subject list.
+None of these jobs compares everything with everything. Title pairs come from exact
+prefix filtering, author pairs from equal names, and subject combinations grow inside
+each work's own (short) subject list.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.dates import normalize_date, year_of
 from folio.operators.revisions import latest_by
 from folio.plans.catalogue import latest_revision_per_key
-from folio.session import read_table
+from folio.plans.quality import nfkc_lower
+from folio.session import materialize, read_table
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -35,7 +39,7 @@ def near_duplicate_titles(books: DataFrame, num: int = 4, den: int = 5, min_word
     pair while pairing only titles that share a rare word; a length filter
     and the exact similarity then decide.
     """
-    current = latest_revision_per_key(books)
+    current = latest_revision_per_key(books, "title", "authors")
     docs = (current.select("key", F.try_element_at(F.col("authors"), F.lit(1))["key"].alias("author_key"),
                            title_words(F.col("title")).alias("words"))
             .where(F.col("author_key").isNotNull() & (F.size("words") >= min_words)))
@@ -65,51 +69,60 @@ def near_duplicate_titles(books: DataFrame, num: int = 4, den: int = 5, min_word
             .select("key_a", "key_b", "author_key", (shared / union).alias("similarity")))
 
 
-def _combinations(items: Column, size: int) -> Column:
-    """All sorted ``size``-subsets (2 or 3) of a sorted, distinct array."""
-    if size == 2:
-        return F.flatten(F.transform(
-            items, lambda x, i: F.transform(F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
-                                            lambda y: F.array(x, y))))
-    return F.flatten(F.transform(
-        items, lambda x, i: F.flatten(F.transform(
-            F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
-            lambda y, j: F.transform(F.slice(items, i + j + 3, F.greatest(F.size(items) - i - j - 2, F.lit(0))),
-                                     lambda z: F.array(x, y, z))))))
-
-
 def subject_itemsets(works: DataFrame, min_support: float = 0.005, max_size: int = 3) -> DataFrame:
     """Sets of one to three subjects held by at least ``min_support`` of all works.
 
-    Apriori over DataFrames: frequent single subjects first, then pairs and
-    triples built inside each basket from its frequent subjects only. The
-    frequent subjects number at most (average basket size / min_support);
-    they are broadcast to trim the baskets after a check of their count.
+    Apriori over DataFrames: a work's sets of each size grow from its frequent smaller
+    ones by one of its later frequent subjects, so no set is counted whose beginning is
+    already too rare.
     """
-    current = latest_by(works, ["key"], ["revision", "last_modified"])
-    baskets = current.select(
-        "key",
-        F.array_sort(F.array_distinct(F.filter(F.coalesce("subjects", F.array().cast("array<string>")),
-                                               lambda s: s.isNotNull()))).alias("items")).persist()
+    current = latest_by(works.select("key", "revision", "last_modified", "subjects"), ["key"], ["revision", "last_modified"])
+    subjects = F.array_distinct(F.filter(F.coalesce("subjects", F.array().cast("array<string>")), lambda s: s.isNotNull()))
+    baskets = materialize(current.select("key", subjects.alias("items")), "baskets")
     total = baskets.count()
-    threshold = min_support * total
-    singles = (baskets.select(F.explode("items").alias("item")).groupBy("item")
-               .agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= threshold))
-    results = [singles.select(F.array("item").alias("items"), "support")]
-    frequent = singles.select("item")
-    trimmed = (baskets.select("key", F.explode("items").alias("item"))
-               .join(frequent, "item")
-               .groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    for size in range(2, max_size + 1):
-        sets = (trimmed.select(F.explode(_combinations(F.col("items"), size)).alias("items"))
-                .groupBy("items").agg(F.count(F.lit(1)).alias("support"))
-                .where(F.col("support") >= threshold))
-        results.append(sets)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    baskets.unpersist()
-    return out.select("items", "support", (F.col("support") / F.lit(float(total))).alias("share"))
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+        return materialize(counts.where(F.col("support") >= min_support * total), "frequent-sets")
+
+    single = baskets.select("key", F.explode("items").alias("item"))
+    results = [frequent(single.select(F.array("item").alias("items")))]
+    rest = (single.join(results[0].select(F.col("items")[0].alias("item")), "item")
+            .groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("rest")))
+    sets = rest.select(F.array().cast("array<string>").alias("items"), "rest")
+    for size in range(1, max_size + 1):
+        sets = (sets.select("items", "rest", F.posexplode("rest").alias("i", "item"))
+                .select(F.array_append("items", F.col("item")).alias("items"), F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest")))
+        if size > 1:
+            results.append(frequent(sets))
+            sets = sets.join(results[-1].select("items"), "items", "left_semi")
+    return (reduce(DataFrame.unionByName, results)
+            .select("items", "support", (F.col("support") / F.lit(float(total))).alias("share")))
+
+
+def author_merge_candidates(authors: DataFrame) -> DataFrame:
+    """Pairs of author records that probably describe the same person.
+
+    Two records pair up when any of their names have the same words, in any order and
+    case, unless their birth years are known and differ. Records meet only through an
+    equal name.
+    """
+    latest = latest_by(authors, ["key"], ["revision", "last_modified"]).where(F.col("type") == "/type/author")
+    names = F.concat(F.array("name", "personal_name"), F.coalesce("alternate_names", F.array().cast("array<string>")))
+    words = F.filter(F.split(nfkc_lower(F.col("name")), r"(?U)[\s,.]+"), lambda w: w != "")
+    named = materialize(latest.select("key", year_of(normalize_date(F.col("birth_date"))).alias("born"), F.explode(names).alias("name"))
+                        .where(F.col("name").isNotNull())
+                        .select("key", "born", F.array_sort(words).alias("words")).where(F.size("words") > 0).distinct(), "author-names")
+    a, b = named.alias("a"), named.alias("b")
+    same_year = F.col("a.born") == F.col("b.born")
+    return (a.join(b, (F.col("a.words") == F.col("b.words")) & (F.col("a.key") < F.col("b.key")))
+            .where(F.coalesce(same_year, F.lit(True)))
+            .select(F.col("a.key").alias("author_a"), F.col("b.key").alias("author_b"), F.coalesce(same_year, F.lit(False)).alias("same_birth_year"))
+            .distinct())
+
+
+def run_author_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return author_merge_candidates(read_table(spark, tables_dir, "author_records"))
 
 
 def run_near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

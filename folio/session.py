@@ -51,6 +51,27 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.default.parallelism", "200"))
 
 
+class RoundTable:
+    """A table that a loop writes anew in every round.
+
+    It lies in the shared folder, so a lost executor costs at most the round at work.
+    The last two rounds are kept; earlier ones are removed, since nothing refers to them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.rounds = spark, new_output_dir(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store this round's rows and read them back."""
+        path = f"{self.folder}/{self.rounds}"
+        df.write.parquet(path)
+        if self.rounds >= 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.rounds - 2}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.rounds += 1
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -174,6 +174,17 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_id", "line_no", "reason", "line"))
 
 
+def route_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store every line in one of two tables: ``<folder>/table=quarantine`` for faulty
+    ones, with their reason, and ``<folder>/table=changes`` for those that flow on. Both
+    are written in one pass. Returns the stored quarantine."""
+    checked = line_reasons(lines).select("line_id", "file_id", "line_no", "arrived_at", "reason", "line")
+    target = F.when(F.col("reason").isNull(), "changes").otherwise("quarantine")
+    checked.withColumn("table", target).write.partitionBy("table").parquet(folder)
+    stored = lines.sparkSession.read.schema(checked.schema.add("table", "string")).parquet(folder)
+    return stored.where("table = 'quarantine'").select("line_id", "file_id", "line_no", "reason", "line")
+
+
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per (line, top-level field) of valid JSON objects with the field's family."""
     df = with_variant(lines).where(F.col("is_object"))

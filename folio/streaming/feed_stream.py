@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio.functions.dates import with_normalized_publish_date
 from folio.operators.relational import credit_count
-from folio.operators.revisions import latest_by, null_safe_equal
-from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, snapshot_candidates, merge_candidates
+from folio.operators.revisions import null_safe_equal
+from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, merge_candidates, merge_state, snapshot_candidates
 from folio.session import new_output_dir, read_table, table_path
 from folio.sources.feed import DELETE, EDITION, cleaned_text, feed_records, line_reasons, parse_feed_lines
 from folio.sources.layers import PARTITION_COLUMN
@@ -40,8 +40,9 @@ QUARANTINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, reason string,
 CLEAN_FEED_SCHEMA = (
     "key string, revision bigint, last_modified timestamp, title string, number_of_pages bigint, publish_date string, "
     "authors array<struct<key: string>>, genres array<string>, new_publish_date string, publish_year string, "
-    "publish_month string, publish_day string, batch_id bigint, load_date date")
+    "publish_month string, publish_day string, run int, batch_id bigint, load_date date")
 DEDUP_KEYS = ["key", "revision", "last_modified"]
+SEEN_SCHEMA = "key string, revision bigint, last_modified timestamp, batch_id bigint"
 
 
 def feed_line_stream(spark: SparkSession, path: str, base_path: str | None = None,
@@ -123,28 +124,34 @@ def clean_feed_records(records: DataFrame) -> DataFrame:
 
 
 def clean_load_stream(lines: DataFrame, table: str, checkpoint: str,
-                      until_done: bool = True) -> StreamingQuery:
+                      until_done: bool = True, run: int = 1) -> StreamingQuery:
     """Append cleaned feed edition records to a clean table partitioned by ``load_date``.
 
-    Each batch keeps the first arrival of every (key, revision,
-    last_modified), drops those already stored by earlier batches, however
-    long ago (a ``left_anti`` join on the keys, nulls being equal), cleans them and writes them under its own batch id, so a
-    replayed batch replaces its own rows.
+    The first arrival of every (key, revision, last_modified) stands for all, whether
+    it passes the cleaning or not. Each batch drops what earlier batches have seen,
+    however long ago (a ``left_anti`` join with ``<table>_seen``, nulls being equal),
+    and writes the rest under its own batch id, so a replayed batch replaces its own
+    rows. ``run`` is stored with the rows that this start of the stream adds.
     """
+    seen = f"{table}_seen"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = clean_feed_records(_first_arrivals(_accepted_records(batch)))
+        fresh = _first_arrivals(_accepted_records(batch))
         if batch_id > 0:
-            stored = _read_batches(spark, table, CLEAN_FEED_SCHEMA).where(F.col("batch_id") < batch_id).select(*DEDUP_KEYS)
-            fresh = fresh.alias("n").join(stored.alias("o"), null_safe_equal(DEDUP_KEYS), "left_anti")
-        _write_batch(fresh, table, batch_id, [PARTITION_COLUMN])
+            earlier = _read_batches(batch.sparkSession, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+            fresh = fresh.alias("n").join(earlier.alias("o"), null_safe_equal(DEDUP_KEYS), "left_anti")
+        fresh.persist()
+        _write_batch(fresh.select(*DEDUP_KEYS), seen, batch_id)
+        _write_batch(clean_feed_records(fresh).withColumn("run", F.lit(run)), table, batch_id, [PARTITION_COLUMN])
+        fresh.unpersist()
 
     return _run(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), until_done)
 
 
 def read_clean_feed(spark: SparkSession, table: str) -> DataFrame:
-    return _read_batches(spark, table, CLEAN_FEED_SCHEMA).drop("batch_id")
+    """The clean feed table with the ``run`` that added each row."""
+    stored = _read_batches(spark, table, CLEAN_FEED_SCHEMA)
+    return stored.select(*(c for c in stored.columns if c not in ("batch_id", "run")), "run")
 
 
 def _deduplicated_records(lines: DataFrame) -> DataFrame:
@@ -269,20 +276,15 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
         records = feed_records(parse_feed_lines(checked.drop("reason")))
-        _write_batch(_merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
+        _write_batch(merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
         checked.unpersist()
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
 
 
-def _merge_state(candidates: DataFrame) -> DataFrame:
-    """Winner per key with the catalogue's order, keeping deletions."""
-    return latest_by(candidates, ["key"], ["revision", "is_feed", "last_modified", "arrived_at", "line_id"])
-
-
 def init_catalogue(books: DataFrame, table: str) -> None:
     """First load of the streaming catalogue table from the edition snapshot."""
-    _merge_state(snapshot_candidates(books)).write.mode("overwrite").parquet(f"{table}/base")
+    merge_state(snapshot_candidates(books)).write.mode("overwrite").parquet(f"{table}/base")
 
 
 def _catalogue_state(spark: SparkSession, table: str) -> DataFrame:
@@ -303,7 +305,7 @@ def read_catalogue(spark: SparkSession, table: str) -> DataFrame:
 
 def compact_catalogue(spark: SparkSession, table: str, new_table: str) -> None:
     """Fold base and deltas into the base of ``new_table`` (deletions kept)."""
-    _merge_state(_catalogue_state(spark, table)).write.mode("overwrite").parquet(f"{new_table}/base")
+    merge_state(_catalogue_state(spark, table)).write.mode("overwrite").parquet(f"{new_table}/base")
 
 
 def _feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,14 +313,6 @@ def _feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_line_stream(spark, table_path(tables_dir, "dump_lines") + "*", base_path=tables_dir)
 
 
-def run_stream_feed_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the feed, then restart from the checkpoint: nothing is lost or repeated."""
-    root = new_output_dir(spark, "stream-landing")
-    for _ in range(2):
-        land_lines(_feed_source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
-
-
 def run_stream_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream-quarantine")
     quarantine_stream(_feed_source(spark, tables_dir), f"{root}/quarantine", f"{root}/good", f"{root}/checkpoint")
@@ -328,7 +322,7 @@ def run_stream_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> Data
 def run_stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream-clean")
     clean_load_stream(_feed_source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
-    return read_clean_feed(spark, f"{root}/table")
+    return read_clean_feed(spark, f"{root}/table").drop("run")
 
 
 def run_stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from folio.plans import authors, catalogue, cleaning, duckdb_sql as Q, feed_jobs, genres, quality
+from folio.plans import authors, catalogue, cleaning, duckdb_sql as Q, feed_jobs, genres, pipeline, quality
 from tests.conftest import tables
 from tests.helpers import duck, same_rows
 
 CASES = {
-    "clean_rejects": (cleaning.run_clean_rejects, Q.CLEAN_REJECTS_SQL),
+    "clean_rejects": (pipeline.run_clean_rejects, Q.CLEAN_REJECTS_SQL),
     "load_audit": (cleaning.run_load_audit, Q.LOAD_AUDIT_SQL),
     "author_credits": (authors.run_author_credits, Q.AUTHOR_CREDITS_SQL),
     "genre_counts": (genres.run_genre_counts, Q.GENRE_COUNTS_SQL),
