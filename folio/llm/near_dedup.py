@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.components import connected_components
+from folio.operators.graph import connected_components
 from folio.session import materialize, read_table
 
 SHINGLE_WORDS = 5
