@@ -48,6 +48,44 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Where each chain of pointers leads, by pointer doubling.
+
+    ``links`` has a distinct ``id`` and the ``next`` one it points to. Every round
+    doubles the links that a row has followed, so the number of rounds grows with the
+    logarithm of the longest chain. Returns ``id``; ``end``, the first one on its way
+    that points nowhere; ``hops``, the links followed; and ``cyclic``. A chain that runs
+    into a cycle has a null ``end``, and ``hops`` up to the first id seen again.
+    """
+    links = materialize(links.select("id", "next"), "chain-links")
+    table, before = RoundTable(links.sparkSession, "chains"), None
+    ways = links.select("id", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"))
+    while True:
+        onward = ways.select(F.col("id").alias("end"), F.col("end").alias("further"), F.col("hops").alias("more"))
+        goes_on = F.col("more").isNotNull()
+        ways = table.write(ways.join(onward, "end", "left")
+                           .select("id", F.when(goes_on, F.col("further")).otherwise(F.col("end")).alias("end"),
+                                   (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"), goes_on.alias("open")))
+        still_open = ways.where("open").agg(F.count("*"), F.count_distinct("end")).first()
+        # Each round ends some chain, or brings some to fewer places, until only cycles are left.
+        if still_open[0] == 0 or still_open == before:
+            break
+        before = still_open
+    ended = ways.where("NOT open").select("id", "end", "hops", F.lit(False).alias("cyclic"))
+    if still_open[0] == 0:
+        return ended
+    on_cycle = materialize(ways.where("open").select(F.col("end").alias("id")).distinct(), "cycles")
+    groups = connected_components(links.join(on_cycle, "id", "left_semi").toDF("a", "b"))
+    named = on_cycle.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    lengths = named.join(named.groupBy("component").agg(F.count("*").alias("length")), "component").select("id", "length")
+    leading_in = links.join(ways.where("open"), "id", "left_semi").join(on_cycle, "id", "left_anti")
+    around = (chain_ends(leading_in).select("id", "end", "hops")
+              .unionByName(on_cycle.select("id", F.col("id").alias("end"), F.lit(0).cast("long").alias("hops")))
+              .join(lengths.withColumnRenamed("id", "end"), "end"))
+    return ended.unionByName(around.select("id", F.lit(None).cast(links.schema["id"].dataType).alias("end"),
+                                           (F.col("hops") + F.col("length")).alias("hops"), F.lit(True).alias("cyclic")))
+
+
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       tolerance: float = 1e-8, max_rounds: int = 1000) -> DataFrame:
     """PageRank on a weighted undirected graph, by power iteration.

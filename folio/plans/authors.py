@@ -10,12 +10,11 @@ partitions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.dates import FALLBACK_DATE, normalize_date
+from folio.operators.graph import chain_ends
 from folio.operators.relational import strip_key_prefix, top_k_by_count
 from folio.operators.revisions import latest_by
 from folio.plans import reports
@@ -142,39 +141,16 @@ def redirected_credits(books: DataFrame, author_records: DataFrame) -> DataFrame
 def resolve_author_redirects(author_records: DataFrame) -> DataFrame:
     """Follow redirect chains to the author each redirect finally points to.
 
-    Breadth-first over the redirect graph with one equi-join per hop: each
-    unfinished chain carries its current key and the keys already visited
-    (a chain's own path, short in practice). A chain ends as ``resolved``
-    at a non-redirect author, ``dangling`` at a key with no record (or a null
-    location), and ``cycle`` when it reaches a key it already visited. The
-    frontier is checkpointed each hop to keep the plan small.
+    A chain ends as ``resolved`` at a non-redirect author, as ``dangling`` at a key with
+    no record (or a null location), and as ``cycle``, without a target, when it reaches
+    a key that it has passed.
     """
-    latest = latest_author_records(author_records).select("key", "type", "location").checkpoint(eager=True)
-    nodes = latest.select(F.col("key").alias("at"), F.col("type").alias("at_type"),
-                          F.col("location").alias("at_location"))
-    frontier = (latest.where(F.col("type") == REDIRECT)
-                .select(F.col("key").alias("author_key"), F.col("location").alias("at"),
-                        F.lit(1).alias("hops"), F.array(F.col("key")).alias("visited")))
-    parts = []
-    while True:
-        step = frontier.join(nodes, "at", "left")
-        status = (F.when(F.col("at").isNull(), "dangling")
-                  .when(F.array_contains("visited", F.col("at")), "cycle")
-                  .when(F.col("at_type").isNull(), "dangling")
-                  .when(F.col("at_type") != REDIRECT, "resolved"))
-        step = step.withColumn("status", status)
-        finished = step.where(F.col("status").isNotNull()).select(
-            "author_key",
-            F.when(F.col("status") == "cycle", F.lit(None).cast("string")).otherwise(F.col("at")).alias("target"),
-            F.col("hops").cast("int"), "status")
-        parts.append(finished)
-        frontier = (step.where(F.col("status").isNull())
-                    .select("author_key", F.col("at_location").alias("at"), (F.col("hops") + 1).alias("hops"),
-                            F.array_append("visited", F.col("at")).alias("visited"))
-                    .checkpoint(eager=True))
-        if frontier.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, parts)
+    latest = latest_author_records(author_records).select("key", "type", "location")
+    chains = chain_ends(latest.where(F.col("type") == REDIRECT).select(F.col("key").alias("id"), F.col("location").alias("next")))
+    known = latest.where(F.col("type") != REDIRECT).select(F.col("key").alias("end"), F.lit("resolved").alias("found"))
+    status = F.when(F.col("cyclic"), "cycle").otherwise(F.coalesce("found", F.lit("dangling")))
+    return (chains.join(known, "end", "left")
+            .select(F.col("id").alias("author_key"), F.col("end").alias("target"), F.col("hops").cast("int"), status.alias("status")))
 
 
 def top_coauthors_resolved(clean: DataFrame, resolved: DataFrame, k: int = 5) -> DataFrame:

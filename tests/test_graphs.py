@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from folio.operators.graph import chain_ends
 from folio.plans import graphs
 from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.cleaning import run_clean_rows
@@ -92,3 +93,18 @@ def test_edition_clusters(spark):
     want = union_find(linked, edges)
     got = {r.key: (r.cluster, r.size) for r in graphs.run_edition_clusters(spark, tables("sf0.001")).collect()}
     assert got == want
+
+
+def test_chain_ends_of_long_chains_and_cycles(spark):
+    following = {i: i + 1 for i in range(40)}  # ends at 40
+    following |= {100: 100, 101: 100, 200: 201, 201: 202, 202: 200, 210: 211, 211: 212, 212: 201, 300: None, 301: 300}
+    want = {}
+    for start in following:
+        at, seen = following[start], [start]
+        while at in following and at not in seen:
+            seen.append(at)
+            at = following[at]
+        want[start] = (None, len(seen), True) if at in seen else (at, len(seen), False)
+    links = spark.createDataFrame(list(following.items()), "id long, next long")
+    assert {r.id: (r.end, r.hops, r.cyclic) for r in chain_ends(links).collect()} == want
+    assert chain_ends(links.where("false")).count() == 0
