@@ -19,6 +19,9 @@ from folio.session import materialize, read_table
 
 #: Vectors and queries that are compared at once in a task.
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
+#: Lanes over which a cell's blocks of vectors are spread. Each lane gets the cell's
+#: queries, so that a large cell keeps many tasks at work.
+LANES = 16
 
 
 def _matrix(rows: pd.Series) -> np.ndarray:
@@ -29,8 +32,8 @@ def _nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argmin((pivots ** 2).sum(1) - 2 * x @ pivots.T, axis=1)
 
 
-def _solve(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best vectors of each query in every pair of blocks."""
+def _solve(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best vectors of each query in every pair of blocks of a cell."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -45,6 +48,8 @@ def _solve(pairs: DataFrame, k: int) -> DataFrame:
                                       "score": np.take_along_axis(scores, best, 1).ravel()})
                 yield found[np.isfinite(found["score"])].astype({"score": "int64"})
 
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
+    pairs = queries.select("cell", "query_ids", "queries", lanes).join(vectors.withColumn("lane", F.pmod("part", F.lit(LANES))), ["cell", "lane"])
     return pairs.select("query_ids", "queries", "ids", "vectors").mapInPandas(compare, "query_id long, vec_id long, score long")
 
 
@@ -53,10 +58,10 @@ def _blocks(rows: DataFrame, size: int, ids: str, vectors: str) -> DataFrame:
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias("parts"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"cell": group["cell"].iloc[:1], ids: [group["vec_id"].to_numpy()], vectors: [_matrix(group["vector"]).tobytes()]})
+        return pd.DataFrame({"cell": group["cell"].iloc[:1], "part": group["part"].iloc[:1], ids: [group["vec_id"].to_numpy()], vectors: [_matrix(group["vector"]).tobytes()]})
 
     return (rows.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-            .groupBy("cell", "part").applyInPandas(pack, f"cell int, {ids} array<bigint>, {vectors} binary"))
+            .groupBy("cell", "part").applyInPandas(pack, f"cell int, part int, {ids} array<bigint>, {vectors} binary"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 64) -> DataFrame:
@@ -89,7 +94,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     data = materialize(vectors.mapInPandas(assign, in_cells), "vectors")
     asked = materialize(queries.mapInPandas(assign, in_cells), "queries")
     groups = materialize(_blocks(asked, BLOCK_QUERIES, "query_ids", "queries"), "query-blocks")
-    near = materialize(_solve(groups.join(_blocks(data, BLOCK_VECTORS, "ids", "vectors"), "cell"), k), "near")
+    near = materialize(_solve(groups, _blocks(data, BLOCK_VECTORS, "ids", "vectors"), k), "near")
 
     worst = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.sort_array(F.collect_list("score"), False)[k - 1]).alias("kth"))
     bounds = (asked.join(worst, F.col("vec_id") == F.col("query_id"), "left").groupBy("cell")
@@ -107,7 +112,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
                 yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[row], "vector": batch["vector"].to_numpy()[row], "cell": cells[group]})
 
     sent = data.mapInPandas(replicate, "vec_id long, vector array<double>, cell int")
-    far = _solve(groups.join(_blocks(sent, BLOCK_VECTORS, "ids", "vectors"), "cell"), k)
+    far = _solve(groups, _blocks(sent, BLOCK_VECTORS, "ids", "vectors"), k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.unionByName(far).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
