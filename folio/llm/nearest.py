@@ -1,9 +1,9 @@
 """Exact search for the vectors with the largest inner products.
 
-Vectors are grouped by their nearest pivot, as in a Voronoi diagram. Each group of
-queries is first compared with the vectors of its own cell. The worst result of any
-of its queries and the group's radius then bound what a vector elsewhere must reach
-to matter, and only vectors that can reach it are sent to the group.
+Vectors are grouped by their nearest pivot, as in a Voronoi diagram, and each group is
+summed up by its pivot and radius. A query is first compared with the vectors of its own
+group. Its results then bound what a vector elsewhere must reach to matter, and the query
+is sent only to groups that may hold such a vector.
 """
 
 from __future__ import annotations
@@ -32,36 +32,58 @@ def _nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argmin((pivots ** 2).sum(1) - 2 * x @ pivots.T, axis=1)
 
 
+def _best_pairs(scores: np.ndarray, needed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` best scores of each row that reach what it ``needed``;
+    equal ones from left to right."""
+    if not np.isfinite(needed).all():
+        k_th = max(0, scores.shape[1] - k)
+        needed = np.maximum(needed, np.partition(scores, k_th, axis=1)[:, k_th])
+    row, column = np.nonzero((scores >= needed[:, None]) & (scores > -np.inf))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < k], column[place < k]
+
+
 def _solve(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """The ``k`` best vectors of each query in every pair of blocks of a cell."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for q_ids, q, ids, x in zip(batch["query_ids"], batch["queries"], batch["ids"], batch["vectors"]):
-                order = np.argsort(ids, kind="stable")
-                ids, q_ids = np.asarray(ids)[order], np.asarray(q_ids)
-                x = np.frombuffer(x).reshape(len(ids), -1)[order]
-                scores = np.frombuffer(q).reshape(len(q_ids), -1) @ x.T
-                scores[q_ids[:, None] == ids[None, :]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found = pd.DataFrame({"query_id": np.repeat(q_ids, best.shape[1]), "vec_id": ids[best].ravel(),
-                                      "score": np.take_along_axis(scores, best, 1).ravel()})
-                yield found[np.isfinite(found["score"])].astype({"score": "int64"})
+            for q_ids, needed, q, ids, x in zip(batch["query_ids"], batch["needed"], batch["queries"], batch["ids"], batch["vectors"]):
+                scores = np.frombuffer(q).reshape(len(q_ids), -1) @ np.frombuffer(x).reshape(len(ids), -1).T
+                own = np.minimum(np.searchsorted(ids, q_ids), len(ids) - 1)
+                same = np.nonzero(ids[own] == q_ids)[0]
+                scores[same, own[same]] = -np.inf
+                row, column = _best_pairs(scores, np.asarray(needed, float), k)
+                yield pd.DataFrame({"query_id": q_ids[row], "vec_id": ids[column], "score": scores[row, column].astype("int64")})
 
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
-    pairs = queries.select("cell", "query_ids", "queries", lanes).join(vectors.withColumn("lane", F.pmod("part", F.lit(LANES))), ["cell", "lane"])
-    return pairs.select("query_ids", "queries", "ids", "vectors").mapInPandas(compare, "query_id long, vec_id long, score long")
+    pairs = (queries.select("cell", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "needed", lanes)
+             .join(vectors.select("cell", "ids", "vectors", F.pmod("part", F.lit(LANES)).alias("lane")), ["cell", "lane"]))
+    found = (pairs.select("query_ids", "needed", "queries", "ids", "vectors")
+             .mapInPandas(compare, "query_id long, vec_id long, score long"))
+    return _ranked(found, k)
 
 
-def _blocks(rows: DataFrame, size: int, ids: str, vectors: str) -> DataFrame:
-    """Rows ``(cell, vec_id, vector)`` packed into blocks of about ``size`` in each cell."""
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def _blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Rows ``(cell, vec_id, vector, needed)`` packed into blocks of about ``size`` in
+    each cell, by ``vec_id``."""
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias("parts"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"cell": group["cell"].iloc[:1], "part": group["part"].iloc[:1], ids: [group["vec_id"].to_numpy()], vectors: [_matrix(group["vector"]).tobytes()]})
+        group = group.sort_values("vec_id")
+        return pd.DataFrame({"cell": group["cell"].iloc[:1], "part": group["part"].iloc[:1], "ids": [group["vec_id"].to_numpy()],
+                             "needed": [group["needed"].to_numpy()], "vectors": [_matrix(group["vector"]).tobytes()]})
 
     return (rows.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-            .groupBy("cell", "part").applyInPandas(pack, f"cell int, part int, {ids} array<bigint>, {vectors} binary"))
+            .select("cell", "part", "vec_id", "needed", "vector").groupBy("cell", "part")
+            .applyInPandas(pack, "cell int, part int, ids array<bigint>, needed array<double>, vectors binary"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 64) -> DataFrame:
@@ -91,31 +113,30 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
                 yield batch
 
     in_cells = "vec_id long, vector array<double>, cell int, radius double"
+    anything = F.lit(float("-inf")).alias("needed")
     data = materialize(vectors.mapInPandas(assign, in_cells), "vectors")
     asked = materialize(queries.mapInPandas(assign, in_cells), "queries")
-    groups = materialize(_blocks(asked, BLOCK_QUERIES, "query_ids", "queries"), "query-blocks")
-    near = materialize(_solve(groups, _blocks(data, BLOCK_VECTORS, "ids", "vectors"), k), "near")
+    blocks = materialize(_blocks(data.select("cell", "vec_id", "vector", anything), BLOCK_VECTORS), "vector-blocks")
+    near = materialize(_solve(_blocks(asked.select("cell", "vec_id", "vector", anything), BLOCK_QUERIES), blocks, k), "near")
 
-    worst = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.sort_array(F.collect_list("score"), False)[k - 1]).alias("kth"))
-    bounds = (asked.join(worst, F.col("vec_id") == F.col("query_id"), "left").groupBy("cell")
-              .agg(F.max("radius").alias("radius"), F.min(F.coalesce(F.col("kth").cast("double"), F.lit(float("-inf")))).alias("kth")).collect())
-    cells = np.array([b["cell"] for b in bounds], int)
-    radius, needed = (np.array([b[name] for b in bounds], float) for name in ("radius", "kth"))
+    summaries = data.groupBy("cell").agg(F.max("radius").alias("radius")).collect()  # at most one for each pivot
+    cells, radius = np.array([s["cell"] for s in summaries], int), np.array([s["radius"] for s in summaries], float)
+    reached = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("needed"))
 
     def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send a vector to each other group where it may beat a query's results."""
+        """Send a query to each other cell whose vectors may beat its results."""
         for batch in batches:
-            if len(batch) and len(cells):
-                x = _matrix(batch["vector"])
+            for i in range(0, len(batch), BLOCK_QUERIES):
+                part = batch.iloc[i:i + BLOCK_QUERIES]
+                x, needed = _matrix(part["vector"]), part["needed"].to_numpy()
                 most = x @ centres[cells].T + np.linalg.norm(x, axis=1)[:, None] * radius
-                row, group = np.nonzero((most * (1 + 1e-9) + 1e-6 >= needed) & (batch["cell"].to_numpy()[:, None] != cells))
-                yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[row], "vector": batch["vector"].to_numpy()[row], "cell": cells[group]})
+                row, cell = np.nonzero((most + 1e-9 * np.abs(most) + 1e-6 >= needed[:, None]) & (part["cell"].to_numpy()[:, None] != cells))
+                yield part.iloc[row][["vec_id", "vector", "needed"]].assign(cell=cells[cell])
 
-    sent = data.mapInPandas(replicate, "vec_id long, vector array<double>, cell int")
-    far = _solve(groups, _blocks(sent, BLOCK_VECTORS, "ids", "vectors"), k)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (near.unionByName(far).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    sent = (asked.join(reached, "vec_id", "left").select("vec_id", "vector", "cell", F.coalesce("needed", anything).alias("needed"))
+            .mapInPandas(replicate, "vec_id long, vector array<double>, needed double, cell int"))
+    far = _solve(_blocks(materialize(sent, "sent-queries"), BLOCK_QUERIES), blocks, k)
+    return _ranked(near.unionByName(far).drop("rank"), k).select("query_id", "rank", "vec_id", "score")
 
 
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
