@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.session import read_table
+from folio.session import materialize, read_table
 
 #: A unit ends at a line break, or at white space behind a full stop, ``!`` or ``?``.
 UNIT = re.compile(r"\S(?:[^\n]*?[.!?](?=\s)|[^\n]*)")
@@ -51,8 +51,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     found = keyed.mapInPandas(cut, f"doc_id {doc_id}, text_key long, start int, end int, digest binary")
     place = F.struct("doc_id", "text_key", "start")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    repeats = (found.join(first.select("digest", "first"), "digest").where(~place.eqNullSafe(F.col("first")))
+    # Stored, so that the join is planned by its own size and a frequent unit can be split.
+    first = materialize(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first != last").select("digest", "first"), "repeated-units")
+    repeats = (found.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
                .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
