@@ -58,9 +58,10 @@ def _solve(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 row, column = _best_pairs(scores, np.asarray(needed, float), k)
                 yield pd.DataFrame({"query_id": q_ids[row], "vec_id": ids[column], "score": scores[row, column].astype("int64")})
 
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
-    pairs = (queries.select("cell", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "needed", lanes)
-             .join(vectors.select("cell", "ids", "vectors", F.pmod("part", F.lit(LANES)).alias("lane")), ["cell", "lane"]))
+    vectors = vectors.select("cell", "ids", "vectors", F.pmod("part", F.lit(LANES)).alias("lane"))
+    lanes = vectors.select("cell", "lane").distinct()  # at most LANES for each pivot
+    pairs = (queries.select("cell", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "needed")
+             .join(F.broadcast(lanes), "cell").join(vectors, ["cell", "lane"]))
     found = (pairs.select("query_ids", "needed", "queries", "ids", "vectors")
              .mapInPandas(compare, "query_id long, vec_id long, score long"))
     return _ranked(found, k)
