@@ -35,8 +35,9 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents in the order of the mix, small sources repeated to their weight.
-    Each output file runs through the whole mix."""
-    return mix_sources(docs).sortWithinPartitions("mix_slot", "mix_offset").select(*docs.columns)
+    Each output file is one stretch of the mix."""
+    place = ["mix_slot", "mix_offset", "doc_id"]
+    return mix_sources(docs).repartitionByRange(*place).sortWithinPartitions(*place).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
