@@ -119,6 +119,20 @@ def test_mix_keeps_every_source_within_a_block(spark, docs):
     assert odd.where("_range != doc_id").count() == 0 and mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_keeps_the_weights_of_thousands_of_sources(spark):
+    """One source has a third of the text, 3,000 small ones have the rest."""
+    table = spark.range(9000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 100).alias("text"),
+                                     F.when(F.col("id") < 3000, "big").otherwise(F.concat(F.lit("small"), F.col("id") % 3000)).alias("source"))
+    mix = mixing.mix_sources(table, block_chars=500).select("doc_id", "source", "mix_slot").toPandas()
+    big = 3000**0.9 / (3000**0.9 + 3000 * 2**0.9)
+    assert set(mix.doc_id) == set(range(9000)) and abs((mix.source == "big").mean() - big) < 0.01
+    assert len(mix) < 1.02 * 3000 / big
+    stretches = (mix.source == "big").groupby(mix.mix_slot // 1000).mean()
+    assert len(stretches) > 2 and (stretches.iloc[:-1] - big).abs().max() < 0.02
+    small = mix[mix.source != "big"].groupby("source").size()
+    assert small.max() - small.min() <= 2
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = np.floor(rng.normal(size=(400, 6)) * 20)
