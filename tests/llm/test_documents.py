@@ -133,6 +133,15 @@ def test_mix_keeps_the_weights_of_thousands_of_sources(spark):
     assert small.max() - small.min() <= 2
 
 
+def test_small_sources_stay_out_of_the_schedule(spark):
+    """However many there are, they stay rows of their own."""
+    weighted = spark.range(5000).select(F.concat(F.lit("=s"), "id").alias("_source"), F.lit(100).cast("long").alias("_total"),
+                                        F.when(F.col("id") == 0, 5000.0).otherwise(1.0).alias("_weight"))
+    sources, slots = mixing._plan(weighted, block_chars=10, period=100)
+    owners = {r["_owner"]: r["count"] for r in slots.groupBy("_owner").count().collect()}
+    assert sources.count() == 5000 and owners == {"=s0": 50, mixing.SHARED: 50}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = np.floor(rng.normal(size=(400, 6)) * 20)
