@@ -69,15 +69,15 @@ def test_empty_tables(spark):
 
 def test_unpromising_batches_are_skipped():
     """Once better documents are known, the search stops at the top of the hierarchy."""
-    root = ranked_search.item_hierarchy([(np.array([i]), np.array([10])) for i in range(20)])
+    root = ranked_search.item_hierarchy([(np.array([0]), np.array([10]))] * 20)
     ranking = ranked_search.Ranking(20, 2)
-    ranking.search(root, np.full((20, 64), 9), np.arange(64))
+    ranking.search(root, np.full((1, 64), 9), np.arange(64))
 
     class Untouched(list):
         def __len__(self):
             raise AssertionError("went down for documents that can't win")
 
-    ranking.search(replace(root, children=Untouched()), np.full((20, 64), 3), np.arange(64))
+    ranking.search(replace(root, children=Untouched()), np.full((1, 64), 3), np.arange(64))
     assert (ranking.scores == 90).all() and (ranking.ids == [0, 1]).all()
     with pytest.raises(AssertionError):
-        ranking.search(replace(root, children=Untouched()), np.full((20, 64), 10), np.arange(64))
+        ranking.search(replace(root, children=Untouched()), np.full((1, 64), 10), np.arange(64))
