@@ -27,10 +27,11 @@ SHINGLE_WORDS = 3
 SEED = 42
 #: Fingerprints that differ in at most so many bits are linked.
 BUDGET = 2
-#: A pair of trie nodes with more fingerprints is split among tasks.
-NODE = 1 << 14
-#: Bits by which Spark goes down the trie at once.
-STEP = 3
+#: Bits by which Spark goes down the trie at first, so that many tasks have work.
+FIRST = 6
+#: A pair of trie nodes with more fingerprints, a few dozen megabytes, is split further,
+#: so many bits at once.
+NODE, STEP = 1 << 19, 3
 #: Node pairs that a task walks at once, and fingerprint pairs at which it compares.
 WALKED, COMPARED = 1 << 15, 64
 
@@ -77,11 +78,11 @@ def _node_pairs(marks: DataFrame) -> DataFrame:
     differ, and ``path``, the smaller of them; both keep their place in the 64 bits.
     Returns rows ``(depth, flips, path, bits, id)``.
     """
-    depth, following = 0, min(64, (marks.count() // NODE).bit_length())
+    depth, following = 0, FIRST
     rows = marks.select(F.lit(0).cast("long").alias("flips"), F.lit(0).cast("long").alias("path"), "bits", "id")
     done = []
     while True:
-        own = F.col("bits").bitwiseAND(F.lit(-1 << (64 - following) if following else 0).cast("long"))
+        own = F.col("bits").bitwiseAND(F.lit(-1 << (64 - following)).cast("long"))
         rows = materialize(
             rows.withColumn("more", F.explode(F.array(*map(F.lit, _flips(depth, following))).cast("array<long>")))
             .select(F.col("flips").bitwiseOR(F.col("more")).alias("flips"), "bits", "id")

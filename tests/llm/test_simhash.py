@@ -31,7 +31,7 @@ def plain_components(marks):
             return dict(zip(ids.tolist(), least.tolist()))
 
 
-@pytest.mark.parametrize("node", [1 << 14, 20])
+@pytest.mark.parametrize("node", [1 << 19, 20])
 def test_groups_match_all_pairs(spark, monkeypatch, node):
     monkeypatch.setattr(simhash, "NODE", node)
     odd = [None, "", " \t", "one", "ONE", "one two", "É é", "word " * 100_000, "a b c", "a b c d", "a  b\nc"]
