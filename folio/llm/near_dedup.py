@@ -102,8 +102,9 @@ def _token(position: Column | int) -> Column:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Which sets to compare: rows ``(id, node)``. A node above ``NODE`` is compared in parts, which
-    share some guides, and also branches on.
+    """Which sets to compare: rows ``(id, node, first)``. A node above ``NODE`` is compared in
+    parts, which share some guides, and also branches on. ``first`` marks the first branches
+    of one tree, which hold every set once, guides aside.
     """
     rows = sets.select("id", F.posexplode(F.array(*(_token(F.lit(t)) for t in range(TREES)))).alias("tree", "path"))
     found = []
@@ -120,20 +121,23 @@ def _nodes(sets: DataFrame) -> DataFrame:
                      .select("id", "tree", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
         rows = (large.join(sets.select("id", "signature"), "id")
                 .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
-    return reduce(DataFrame.unionByName, found).select("id", F.xxhash64("tree", "path", "part").alias("node"))
+    return reduce(DataFrame.unionByName, found).select(
+        "id", F.xxhash64("tree", "path", "part").alias("node"), ((F.col("tree") == 0) & (F.length("path") == 4)).alias("first"))
 
 
-def _strongest(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that join the sets of a node most surely: a spanning forest."""
+def _strongest(equal: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that join the groups of a node most surely: a spanning forest."""
     n = len(equal)
     best, via, waiting, pairs = np.zeros(n, int), np.zeros(n, int), np.ones(n, bool), []
-    for _ in range(n):
+    while waiting.any():
         i = int(np.argmax(np.where(waiting, best, -1)))
         if best[i] >= SUSPECT * ORDERS:
             pairs.append((via[i], i))
-        waiting[i] = False
-        nearer = equal[i] > best
-        best[nearer], via[nearer] = equal[i][nearer], i
+        own = np.nonzero(groups == groups[i])[0]
+        waiting[own] = False
+        most = equal[own].max(axis=0)
+        nearer = most > best
+        best[nearer], via[nearer] = most[nearer], own[equal[own][:, nearer].argmax(axis=0)]
     found = np.array(pairs, int).reshape(-1, 2)
     return found[:, 0], found[:, 1]
 
@@ -152,7 +156,7 @@ def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
                 for column in np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), ORDERS).T:
                     equal += column[:, None] == column
                 equal[groups[:, None] == groups] = 0
-                a, b = np.nonzero(np.triu(equal >= SUSPECT * ORDERS)) if every else _strongest(equal)
+                a, b = np.nonzero(np.triu(equal >= SUSPECT * ORDERS)) if every else _strongest(equal, groups)
                 crowded = len(a) > CROWDED * len(ids)
                 if crowded:
                     a = b = np.union1d(a, b)
@@ -236,9 +240,14 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
     nodes = _nodes(sets)
     ends = F.explode(F.array("a", "b")).alias("id")
-    pairs = materialize(_candidates(nodes, sets.withColumn("component", F.col("id")), every=False).select("a", "b"), "surest-pairs")
-    links = materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")
-    named = materialize(_named(sets, links), "groups")
+    named, found = sets.withColumn("component", F.col("id")), []
+    # What the first branches link is one group for all others, so that a large group of
+    # near copies has about one pair for each set, not one for each tree and level.
+    for some in (nodes.where("first"), nodes.where("NOT first")):
+        pairs = materialize(_candidates(some, named, every=False).select("a", "b"), "surest-pairs")
+        found.append((pairs, materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")))
+        pairs, links = (reduce(DataFrame.unionByName, parts) for parts in zip(*found))
+        named = materialize(_named(sets, links), "groups")
     # Where a pair fell through, others may still link the two groups.
     failed = pairs.join(links, ["a", "b"], "left_anti").select(ends)
     open_groups = named.join(failed, "id", "left_semi").select("component").distinct()
