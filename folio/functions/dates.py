@@ -4,7 +4,7 @@ Catalogue dates are typed by hand: ``1962``, ``March 4, 1962``, ``03 1962``,
 ``3/4/1962``, ``c1962``, ``Sept. 1962`` and plenty of junk. The rule:
 
 * the text is trimmed, inner white space collapsed and read case-insensitively;
-* a leading ``c`` or ``circa`` before the year, ordinal suffixes (``4th``),
+* a leading ``c`` or ``circa``, ordinal suffixes (``4th``),
   a full stop after a month abbreviation and one trailing full stop are ignored;
 * accepted shapes are ``yyyy``, ``MM yyyy``, ``Month yyyy``, ``Month d yyyy``,
   ``Month d, yyyy``, ``d Month yyyy``, ``yyyy-MM-dd``, ``yyyyMMdd`` and
@@ -48,7 +48,7 @@ _REWRITES = [
     (r"^(\d{1,2}) (\d{4})$", MARK + "$2-$1-1"),  # MM yyyy
     ("^" + MARK + r"(\d{1,2}) (\d{4})$", MARK + "$2-$1-1"),  # Month yyyy
     ("^" + MARK + r"(\d{1,2}) (\d{1,2})(?:, ?| )(\d{4})$", MARK + "$3-$1-$2"),  # Month d[,] yyyy
-    (rf"^(\d{{1,2}}) {MARK}(\d{{1,2}})(?:, ?| )(\d{{4}})$", MARK + "$3-$2-$1"),  # d Month yyyy
+    (rf"^(\d{{1,2}}) {MARK}(\d{{1,2}}) (\d{{4}})$", MARK + "$3-$2-$1"),  # d Month yyyy
     (r"^(\d{4})(-?)(\d{2})\2(\d{2})$", MARK + "$1-$3-$4"),  # yyyyMMdd, yyyy-MM-dd
     (r"^(1[3-9]|[2-9]\d)/(\d{1,2})/(\d{4})$", MARK + "$3-$2-$1"),  # d/M/yyyy when d > 12
     (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", MARK + "$3-$1-$2"),  # M/d/yyyy
@@ -60,11 +60,11 @@ _YEAR_MONTH = rf"^{MARK}?\d{{1,2}} \d{{4}}$"
 def tidy_date_text(c: Column) -> Column:
     """Lower-case, collapse and trim white space, drop ignorable decorations.
 
-    Removed: a leading ``circa``, a ``c`` before a digit, ordinal suffixes, the
-    full stop after an abbreviation and one trailing full stop.
+    Removed: a leading ``circa`` or ``c`` (unless a word begins with it), ordinal
+    suffixes, the full stop after an abbreviation and one trailing full stop.
     """
     t = F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
-    t = F.regexp_replace(t, r"^(?:circa\.? ?|c\.? ?(?=\d))|(?<=\d)(?:st|nd|rd|th)\b", "")
+    t = F.regexp_replace(t, r"^(?:circa\.? ?|c(?:\. ?| |(?=\d)))|(?<=\d)(?:st|nd|rd|th)\b", "")
     return F.regexp_replace(t, r"([a-z])\.|\.$", "$1")
 
 

@@ -183,10 +183,14 @@ def late_feed_records(parsed: DataFrame, max_delay_hours: float = 24.0) -> DataF
             .where(F.col("lateness_hours") > max_delay_hours))
 
 
+def utc_day(ts: str) -> F.Column:
+    """UTC calendar day of a timestamp, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_month(ts: str) -> F.Column:
-    """First day of the UTC calendar month of a timestamp, whatever the session zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-    return F.trunc(day, "month")
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")
 
 
 def edit_activity_monthly(books: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.operators.revisions import latest_by
-from folio.plans.catalogue import apply_change_feed, feed_candidates, snapshot_candidates
+from folio.plans.catalogue import apply_change_feed, feed_candidates, snapshot_candidates, utc_day
 from folio.session import new_output_dir, read_table
 from folio.sources.feed import DELETE, feed_records, line_reasons, parse_feed_lines
 
 ORDER = ["revision", "is_feed", "last_modified", "arrived_at", "line_id"]
 
 
-def utc_day(ts: str) -> F.Column:
-    """UTC calendar day of a timestamp, whatever the session's zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_changes(state: DataFrame, records: DataFrame) -> DataFrame:
     """Keys ``added``, ``removed`` and ``updated`` by each ``run_day``'s records.
 

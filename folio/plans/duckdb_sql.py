@@ -13,7 +13,7 @@ from __future__ import annotations
 # folio.functions.dates, as a DuckDB expression over the column `d`.
 _TIDY = r"""regexp_replace(regexp_replace(regexp_replace(regexp_replace(
     trim(regexp_replace(lower(d), '\s+', ' ', 'g')),
-    '^(circa|c)\.? ?([0-9])', '\2'),
+    '^(?:circa\.? ?|c\. ?|c |c([0-9]))', '\1'),
     '([0-9])(st|nd|rd|th)\b', '\1', 'g'),
     '([a-z])\.', '\1', 'g'),
     '\.$', '')"""
@@ -43,7 +43,7 @@ def iso_date_sql(column: str) -> str:
         (r"^([0-9]{1,2}) ([0-9]{4})$", r"\2-\1-1"),
         (r"^m([0-9]{1,2}) ([0-9]{4})$", r"\2-\1-1"),
         (r"^m([0-9]{1,2}) ([0-9]{1,2})(, ?| )([0-9]{4})$", r"\4-\1-\2"),
-        (r"^([0-9]{1,2}) m([0-9]{1,2})(, ?| )([0-9]{4})$", r"\4-\2-\1"),
+        (r"^([0-9]{1,2}) m([0-9]{1,2}) ([0-9]{4})$", r"\3-\2-\1"),
         (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", r"\1-\2-\3"),
         (r"^(1[3-9]|[2-9][0-9])/([0-9]{1,2})/([0-9]{4})$", r"\3-\2-\1"),
         (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", r"\3-\1-\2"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from folio.plans import reports
 from folio.plans.cleaning import run_clean_rows
+from folio.sources.layers import PARTITION_COLUMN
 
 
 def _genre_rows(clean: DataFrame, *keep: str) -> DataFrame:
@@ -92,12 +93,15 @@ def sample_by_year(clean: DataFrame, fraction: float = 0.01, seed: int = 7) -> D
 
     A Bernoulli draw per row gives every year the same expected fraction, so
     the sample is stratified by year without listing the years first. The
-    draw is a hash of the seed and the row's content, so the same seed gives
-    the same sample however the input is partitioned; exact copies of a row
-    are drawn together.
+    draw is a hash of the seed, the record's content and, among exact copies,
+    the copy's number, so the same seed gives the same sample on any day and
+    however the input is partitioned.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *clean.columns), F.lit(1_000_000_007)) / 1_000_000_007
-    return clean.where(draw < F.lit(fraction)).select("key", "revision", "publish_year")
+    content = F.xxhash64(*(c for c in clean.columns if c != PARTITION_COLUMN))
+    copies = clean.groupBy("key", "revision", "publish_year", content.alias("content")).agg(F.count("*").alias("copies"))
+    draw = lambda copy: F.pmod(F.xxhash64(F.lit(seed), "content", copy), F.lit(1_000_000_007)) / 1_000_000_007
+    kept = F.filter(F.sequence(F.lit(1).cast("long"), "copies"), lambda copy: draw(copy) < fraction)
+    return copies.select("key", "revision", "publish_year", F.explode(kept)).drop("col")
 
 
 def monthly_running_totals(monthly: DataFrame) -> DataFrame:

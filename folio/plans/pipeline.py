@@ -203,8 +203,9 @@ def run_refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_named_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean layer, then run the monthly report by name with a CSV copy."""
     root = new_output_dir(spark, "named")
-    load_clean_layer(read_table(spark, tables_dir, "book_records"), f"{root}/clean")
-    return run_named_report(spark, f"{root}/clean", "monthly_books_and_authors", save_to=f"{root}/reports")
+    raw = read_table(spark, tables_dir, "book_records")
+    load_clean_layer(raw, f"{root}/clean")
+    return run_named_report(spark, f"{root}/clean", "monthly_books_and_authors", save_to=f"{root}/reports", schema=clean_editions(raw).schema)
 
 
 EXAMPLE_SQL = """
@@ -216,9 +217,9 @@ GROUP BY publish_year
 
 
 def run_custom_sql_report(spark: SparkSession, tables_dir: str, sql_text: str = EXAMPLE_SQL) -> DataFrame:
-    root = new_output_dir(spark, "custom-sql")
-    load_clean_layer(read_table(spark, tables_dir, "book_records"), root)
-    return run_sql_report(spark, sql_text, read_layer(spark, root))
+    root, raw = new_output_dir(spark, "custom-sql"), read_table(spark, tables_dir, "book_records")
+    load_clean_layer(raw, root)
+    return run_sql_report(spark, sql_text, read_layer(spark, root, clean_editions(raw).schema))
 
 
 def run_export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,6 +126,6 @@ def run_cap_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_orc_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean layer and report its files and rows per load date."""
-    path = new_output_dir(spark, "orc-write")
-    write_layer(clean_editions(_books(spark, tables_dir), RUN_DATE), path)
-    return files_per_load_date(read_layer(spark, path))
+    path, clean = new_output_dir(spark, "orc-write"), clean_editions(_books(spark, tables_dir), RUN_DATE)
+    write_layer(clean, path)
+    return files_per_load_date(read_layer(spark, path, clean.schema))

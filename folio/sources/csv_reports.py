@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Standard CSV quoting, identical for writing and reading, with white space
-# kept as is, so any text round-trips unchanged; null is written as \\N.
+# kept as is, so any text round-trips unchanged; null is written as a control
+# character, which no typed text consists of.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -17,7 +18,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "multiLine": "true",
-    "nullValue": "\\N",
+    "nullValue": "\x01",
 }
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio.functions.dates import with_normalized_publish_date
 from folio.operators.relational import credit_count
 from folio.operators.revisions import null_safe_equal
-from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, merge_candidates, merge_state, snapshot_candidates
+from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, merge_candidates, merge_state, snapshot_candidates, utc_day
 from folio.session import new_output_dir, read_table, table_path
 from folio.sources.feed import DELETE, EDITION, cleaned_text, feed_records, line_reasons, parse_feed_lines
 from folio.sources.layers import PARTITION_COLUMN
@@ -247,7 +247,7 @@ def daily_edit_stream(lines: DataFrame, table: str, checkpoint: str, lateness: s
              .groupBy(F.window("last_modified", "1 day"))
              .agg(F.count(F.lit(1)).alias("edits"),
                   F.sum((F.col("type") == DELETE).cast("int")).cast("long").alias("deletes"))
-             .select(F.to_date(F.col("window.start")).alias("day"), "edits", "deletes"))
+             .select(utc_day("window.start").alias("day"), "edits", "deletes"))
     writer = (edits.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _run(writer, until_done)

@@ -35,6 +35,13 @@ CASES = [
     ("13 1962", "1900-01-01", "fallback"),
     ("March 4,1962", "1962-03-04", "full"),
     ("1900", "1900-01-01", "fallback"),
+    ("c March 1962", "1962-03-01", "year_month"),
+    ("c. March 1962", "1962-03-01", "year_month"),
+    ("C. 4 March 1962", "1962-03-04", "full"),
+    ("c. 1962", "1962-01-01", "year"),
+    ("circa March 4, 1962", "1962-03-04", "full"),
+    ("10 March, 1979", "1900-01-01", "fallback"),
+    ("copyright 1962", "1900-01-01", "fallback"),
 ]
 
 
