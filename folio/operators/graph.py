@@ -48,6 +48,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """In how many triangles each node stands.
+
+    ``edges`` has each undirected edge once, as ``a`` and ``b`` with ``a < b``. An edge is
+    directed from the node with fewer neighbours to the one with more, so that no node
+    has more than the square root of twice the edges going out, hubs hardly any; only
+    those are paired. Returns ``id`` and ``triangles`` for nodes that stand in any.
+    """
+    degrees = both_directions(edges, "a", "b").groupBy("src").agg(F.count("*").alias("degree"))
+    end = lambda name: degrees.select(F.col("src").alias(name), F.struct("degree", F.col("src").alias("id")).alias(f"{name}_place"))
+    low, high = F.least("a_place", "b_place"), F.greatest("a_place", "b_place")
+    directed = materialize(edges.join(end("a"), "a").join(end("b"), "b").select(low["id"].alias("low"), high["id"].alias("high")), "directed-edges")
+    x, y = directed.withColumnRenamed("high", "a"), directed.withColumnRenamed("high", "b")
+    closed = x.join(y, "low").where("a < b").join(edges, ["a", "b"])
+    return closed.select(F.explode(F.array("low", "a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("triangles"))
+
+
 def chain_ends(links: DataFrame) -> DataFrame:
     """Where each chain of pointers leads, by pointer doubling.
 

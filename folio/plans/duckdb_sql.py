@@ -636,3 +636,52 @@ SELECT substr(author, 10) AS top_5_co_authors FROM (
   SELECT author, count(*) AS cnt FROM mapped GROUP BY author
 ) ORDER BY cnt DESC, author ASC NULLS FIRST LIMIT 5
 """
+
+_CLEAN_PAIRS_SQL = f"""
+SELECT DISTINCT x.author AS a, y.author AS b
+FROM (SELECT row_number() OVER () AS i, authors FROM ({CLEAN_EDITIONS_SQL})) r,
+     unnest(list_transform(r.authors, lambda e: e.key)) AS x(author), unnest(list_transform(r.authors, lambda e: e.key)) AS y(author)
+WHERE x.author != y.author
+"""
+
+COAUTHOR_CLUSTERING_SQL = f"""
+WITH links AS MATERIALIZED ({_CLEAN_PAIRS_SQL}),
+     nodes AS (SELECT DISTINCT e.key AS author_key FROM (SELECT unnest(authors) AS e FROM ({CLEAN_EDITIONS_SQL})) WHERE e.key IS NOT NULL),
+     closed AS (SELECT x.a, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+     known AS (SELECT a, count(*) AS n FROM links GROUP BY a)
+SELECT author_key, coalesce(known.n, 0) AS coauthors, coalesce(closed.n, 0) AS triangles,
+       CASE WHEN known.n > 1 THEN coalesce(closed.n, 0) / (known.n * (known.n - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN known ON known.a = author_key LEFT JOIN closed ON closed.a = author_key
+"""
+
+CATALOGUE_CUBE_SQL = f"""
+WITH listed AS (
+       SELECT try_cast(publish_year AS INTEGER) AS publish_year, key, works, authors,
+              list_filter(list_transform(languages, lambda e: e.key), lambda e: e IS NOT NULL) AS languages, list_filter(genres, lambda e: e IS NOT NULL) AS genres
+       FROM ({CLEAN_EDITIONS_SQL})),
+     split AS (
+       SELECT publish_year, unnest(CASE WHEN len(languages) > 0 THEN languages ELSE [NULL] END) AS language, genres, key, works, authors FROM listed),
+     cells AS (
+       SELECT publish_year, language, unnest(CASE WHEN len(genres) > 0 THEN genres ELSE [NULL] END) AS genre, key, works, authors FROM split),
+     items AS (
+       SELECT publish_year, language, genre, key AS edition, NULL AS work, NULL AS author FROM cells
+       UNION ALL SELECT publish_year, language, genre, NULL, unnest(works).key, NULL FROM cells
+       UNION ALL SELECT publish_year, language, genre, NULL, NULL, unnest(authors).key FROM cells)
+SELECT CASE grouping(publish_year, language, genre) WHEN 0 THEN 'year,language,genre' WHEN 1 THEN 'year,language' WHEN 2 THEN 'year,genre'
+         WHEN 3 THEN 'year' WHEN 4 THEN 'language,genre' WHEN 5 THEN 'language' WHEN 6 THEN 'genre' ELSE 'total' END AS grouped_by,
+       publish_year, language, genre, count(DISTINCT edition) AS editions, count(DISTINCT work) AS works, count(DISTINCT author) AS authors
+FROM items GROUP BY CUBE (publish_year, language, genre)
+"""
+
+INCOMPLETE_FILES_SQL = """
+WITH arrivals AS (SELECT file_id, arrived_at, row_number() OVER (PARTITION BY file_id ORDER BY arrived_at) AS place FROM dump_lines),
+     counted AS (
+       SELECT f.file_id, f.published_at, f.declared_lines,
+              (SELECT count(*) FROM dump_lines l WHERE l.file_id = f.file_id AND l.arrived_at <= f.published_at + INTERVAL 4 HOUR) AS lines_in_time,
+              CASE WHEN f.declared_lines <= 0 THEN f.published_at ELSE a.arrived_at END AS complete_at
+       FROM dump_files f LEFT JOIN arrivals a ON a.file_id = f.file_id AND a.place = f.declared_lines)
+SELECT file_id, timezone('UTC', published_at) AS published_at, declared_lines, lines_in_time, timezone('UTC', complete_at) AS complete_at,
+       coalesce(complete_at > published_at + INTERVAL 4 HOUR, true) AS alarm
+FROM counted
+UNION ALL SELECT DISTINCT file_id, NULL, NULL, NULL, NULL, true FROM dump_lines WHERE file_id NOT IN (SELECT file_id FROM dump_files)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.graph import both_directions, connected_components, weighted_pagerank
+from folio.operators.graph import both_directions, connected_components, triangles, weighted_pagerank
 from folio.plans.authors import coauthor_pairs, sorted_authors
 from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.cleaning import run_clean_rows
@@ -49,6 +49,19 @@ def coauthor_rank(clean: DataFrame, damping: float = 0.85) -> DataFrame:
     return weighted_pagerank(credited_authors(clean), edges, damping).select(F.col("id").alias("author_key"), "rank")
 
 
+def coauthor_clustering(clean: DataFrame) -> DataFrame:
+    """How many of each author's co-authors also work with each other.
+
+    ``clustering`` is their share of all pairs of the author's ``coauthors``, and null
+    with fewer than two.
+    """
+    edges = materialize(coauthor_pairs(clean).select(F.col("author_a").alias("a"), F.col("author_b").alias("b")), "coauthors")
+    neighbours = both_directions(edges, "a", "b").groupBy(F.col("src").alias("id")).agg(F.count("*").alias("coauthors"))
+    counted = credited_authors(clean).join(neighbours, "id", "left").join(triangles(edges), "id", "left").fillna(0, ["coauthors", "triangles"])
+    pairs = F.col("coauthors") * (F.col("coauthors") - 1) / 2
+    return counted.select(F.col("id").alias("author_key"), "coauthors", "triangles", F.when(pairs > 0, F.col("triangles") / pairs).alias("clustering"))
+
+
 def edition_clusters(books: DataFrame) -> DataFrame:
     """Current editions linked through a shared valid ISBN or work key, grouped.
 
@@ -74,5 +87,9 @@ def run_coauthor_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coauthor_rank(run_clean_rows(spark, tables_dir))
 
 
+def run_coauthor_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coauthor_clustering(run_clean_rows(spark, tables_dir))
+
+
 def run_edition_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edition_clusters(read_table(spark, tables_dir, "book_records"))

@@ -18,6 +18,8 @@ from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.quality import nfkc_lower
 from folio.session import materialize, read_table
 
+#: Letters from which on names meet through shared thirds.
+LONG_NAME = 40
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -121,6 +123,60 @@ def author_merge_candidates(authors: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _without_one(text: Column) -> Column:
+    """The text with each of its characters left out in turn."""
+    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def _third_keys(text: Column) -> Column:
+    """Thirds that a text shares with any text at most two edits away.
+
+    Two edits leave one third of the other text whole, moved by two places at most. So
+    for every length that the other can have, each third is cut out at every such place.
+    """
+    cuts = F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(third).alias("third"), F.lit(moved).alias("moved"))
+                     for longer in range(-2, 3) for third in range(3) for moved in range(-2, 3)))
+
+    def key(cut: Column) -> Column:
+        length = F.length(text) + cut["longer"]
+        start, end = F.floor(cut["third"] * length / 3), F.floor((cut["third"] + 1) * length / 3)
+        place = start + cut["moved"] + 1
+        return F.when(place >= 1, F.concat_ws("|", length, cut["third"], F.substring(text, place.cast("int"), (end - start).cast("int"))))
+
+    return F.filter(F.transform(cuts, key), lambda k: k.isNotNull())
+
+
+def author_name_typos(authors: DataFrame) -> DataFrame:
+    """Pairs of author records whose names are one or two typing errors apart.
+
+    Names at most two edits apart become equal once up to two letters are left out of
+    each, so names meet only through what is left of them. From ``LONG_NAME`` letters on
+    there would be too many such remainders, and names meet through a third that both have.
+    Each distinct name is compared once, however many records bear it.
+    """
+    latest = latest_by(authors, ["key"], ["revision", "last_modified"]).where(F.col("type") == "/type/author")
+    tidy = F.trim(F.regexp_replace(nfkc_lower(F.col("name")), r"(?U)\s+", " "))
+    named = materialize(latest.select("key", year_of(normalize_date(F.col("birth_date"))).alias("born"), tidy.alias("name")).where("name != ''"), "typed-names")
+    names = named.select("name").distinct()
+    fewer = _without_one(F.col("name"))
+    remainders = F.array_distinct(F.concat(F.array("name"), fewer, F.flatten(F.transform(fewer, _without_one))))
+    # Names of about LONG_NAME letters have keys of both kinds, so they meet longer and shorter ones.
+    keys = materialize(names.where(F.length("name") <= LONG_NAME + 2).select("name", F.explode(remainders).alias("meets"))
+                       .unionByName(names.where(F.length("name") > LONG_NAME).select("name", F.explode(_third_keys(F.col("name"))).alias("meets")))
+                       .select("name", F.xxhash64("meets").alias("meets")), "name-keys")
+    a, b = keys.withColumnRenamed("name", "a"), keys.withColumnRenamed("name", "b")
+    pairs = (a.join(b, "meets").where("a < b").select("a", "b").distinct()
+             .withColumn("edits", F.levenshtein("a", "b", 2)).where("edits > 0"))
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "edits"))
+    side = lambda name, key, born: named.select(F.col("name").alias(name), F.col("key").alias(key), F.col("born").alias(born))
+    return (both.join(side("a", "author_a", "born_a"), "a").join(side("b", "author_b", "born_b"), "b").where("author_a < author_b")
+            .select("author_a", "author_b", "edits", (F.col("born_a") == F.col("born_b")).alias("same_birth_year")))
+
+
+def run_author_name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return author_name_typos(read_table(spark, tables_dir, "author_records"))
+
+
 def run_author_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_merge_candidates(read_table(spark, tables_dir, "author_records"))
 

@@ -56,7 +56,7 @@ def feed_line_stream(spark: SparkSession, path: str, base_path: str | None = Non
     return reader.parquet(path)
 
 
-def _run(writer, until_done: bool) -> StreamingQuery:
+def run_query(writer, until_done: bool) -> StreamingQuery:
     """Start a query; with ``until_done`` process what is available and stop."""
     if until_done:
         writer = writer.trigger(availableNow=True)
@@ -70,17 +70,17 @@ def land_lines(lines: DataFrame, table: str, checkpoint: str, until_done: bool =
     """Land raw lines unchanged into a Parquet table, exactly once across restarts."""
     writer = (lines.select("line_id", "file_id", "line_no", "arrived_at", "line").writeStream
               .format("parquet").option("checkpointLocation", checkpoint).option("path", table))
-    return _run(writer, until_done)
+    return run_query(writer, until_done)
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch so that replaying the batch replaces its own output."""
     cols = ["batch_id"] + (partition_cols or [])
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(table))
 
 
-def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """A table written batch by batch; it may have no rows yet."""
     return spark.read.schema(schema).parquet(table)
 
@@ -91,13 +91,13 @@ def quarantine_stream(lines: DataFrame, quarantine_table: str, good_table: str,
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = line_reasons(batch).persist()
-        _write_batch(checked.where(F.col("reason").isNotNull())
+        write_batch(checked.where(F.col("reason").isNotNull())
                      .select("line_id", "file_id", "line_no", "reason", "line"), quarantine_table, batch_id)
-        _write_batch(checked.where(F.col("reason").isNull())
+        write_batch(checked.where(F.col("reason").isNull())
                      .select("line_id", "file_id", "line_no", "arrived_at", "line"), good_table, batch_id)
         checked.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint), until_done)
+    return run_query(lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint), until_done)
 
 
 def _accepted_records(lines: DataFrame) -> DataFrame:
@@ -138,19 +138,19 @@ def clean_load_stream(lines: DataFrame, table: str, checkpoint: str,
     def load(batch: DataFrame, batch_id: int) -> None:
         fresh = _first_arrivals(_accepted_records(batch))
         if batch_id > 0:
-            earlier = _read_batches(batch.sparkSession, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+            earlier = read_batches(batch.sparkSession, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
             fresh = fresh.alias("n").join(earlier.alias("o"), null_safe_equal(DEDUP_KEYS), "left_anti")
         fresh.persist()
-        _write_batch(fresh.select(*DEDUP_KEYS), seen, batch_id)
-        _write_batch(clean_feed_records(fresh).withColumn("run", F.lit(run)), table, batch_id, [PARTITION_COLUMN])
+        write_batch(fresh.select(*DEDUP_KEYS), seen, batch_id)
+        write_batch(clean_feed_records(fresh).withColumn("run", F.lit(run)), table, batch_id, [PARTITION_COLUMN])
         fresh.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), until_done)
+    return run_query(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), until_done)
 
 
 def read_clean_feed(spark: SparkSession, table: str) -> DataFrame:
     """The clean feed table with the ``run`` that added each row."""
-    stored = _read_batches(spark, table, CLEAN_FEED_SCHEMA)
+    stored = read_batches(spark, table, CLEAN_FEED_SCHEMA)
     return stored.select(*(c for c in stored.columns if c not in ("batch_id", "run")), "run")
 
 
@@ -167,7 +167,7 @@ def _complete_to_table(agg: DataFrame, table: str, checkpoint: str, until_done:
         batch.write.mode("overwrite").parquet(table)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
-    return _run(writer, until_done)
+    return run_query(writer, until_done)
 
 
 def genre_count_stream(lines: DataFrame, table: str, checkpoint: str,
@@ -219,10 +219,10 @@ def hourly_arrival_stream(lines: DataFrame, table: str, checkpoint: str, until_d
                       "lines", "corrupt", "deletes"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
+        write_batch(batch, table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, until_done)
+    return run_query(writer, until_done)
 
 
 def read_hourly_arrivals(spark: SparkSession, table: str) -> DataFrame:
@@ -250,7 +250,7 @@ def daily_edit_stream(lines: DataFrame, table: str, checkpoint: str, lateness: s
              .select(utc_day("window.start").alias("day"), "edits", "deletes"))
     writer = (edits.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table))
-    return _run(writer, until_done)
+    return run_query(writer, until_done)
 
 
 def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_table: str | None = None,
@@ -271,15 +271,15 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
     def merge(batch: DataFrame, batch_id: int) -> None:
         checked = line_reasons(batch).persist()
         if quarantine_table:
-            _write_batch(checked.where(F.col("reason").isNotNull())
+            write_batch(checked.where(F.col("reason").isNotNull())
                          .select("line_id", "file_id", "line_no", "reason", "line"), quarantine_table, batch_id)
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
         records = feed_records(parse_feed_lines(checked.drop("reason")))
-        _write_batch(merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
+        write_batch(merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
         checked.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
+    return run_query(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)
 
 
 def init_catalogue(books: DataFrame, table: str) -> None:
@@ -316,7 +316,7 @@ def _feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream-quarantine")
     quarantine_stream(_feed_source(spark, tables_dir), f"{root}/quarantine", f"{root}/good", f"{root}/checkpoint")
-    return _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
 def run_stream_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:

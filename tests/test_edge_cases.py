@@ -49,7 +49,7 @@ def test_streams_count_late_lines_and_drop_late_copies(spark, scratch):
     feed_stream.hourly_arrival_stream(source(), f"{scratch}/hours", f"{scratch}/c3")
     assert sum(r.lines for r in feed_stream.read_hourly_arrivals(spark, f"{scratch}/hours").collect()) == 4
     feed_stream.quarantine_stream(source(), f"{scratch}/bad", f"{scratch}/good", f"{scratch}/c4")
-    assert feed_stream._read_batches(spark, f"{scratch}/bad", feed_stream.QUARANTINE_SCHEMA).count() == 0
+    assert feed_stream.read_batches(spark, f"{scratch}/bad", feed_stream.QUARANTINE_SCHEMA).count() == 0
 
 
 def test_loads_without_rows(spark, scratch):
