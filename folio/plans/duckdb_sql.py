@@ -685,3 +685,36 @@ SELECT file_id, timezone('UTC', published_at) AS published_at, declared_lines, l
 FROM counted
 UNION ALL SELECT DISTINCT file_id, NULL, NULL, NULL, NULL, true FROM dump_lines WHERE file_id NOT IN (SELECT file_id FROM dump_files)
 """
+
+REPAIRED_REFERENCES_SQL = f"""
+WITH editions AS MATERIALIZED ({UPSERT_CHANGE_FEED_SQL}),
+     valid AS (
+       SELECT 'authors' AS field, key AS ref, key AS target FROM ({LATEST_AUTHORS}) WHERE type != '/type/redirect'
+       UNION ALL SELECT 'authors', author_key, target FROM ({RESOLVE_AUTHOR_REDIRECTS_SQL}) WHERE status = 'resolved'
+       UNION ALL SELECT DISTINCT 'works', key, key FROM work_records
+       UNION ALL SELECT 'languages', key, key FROM language_codes),
+     refs AS (
+       SELECT key, 'authors' AS field, unnest(authors) AS e, generate_subscripts(authors, 1) AS place FROM editions
+       UNION ALL SELECT key, 'works', unnest(works), generate_subscripts(works, 1) FROM editions
+       UNION ALL SELECT key, 'languages', unnest(languages), generate_subscripts(languages, 1) FROM editions),
+     judged AS (SELECT r.key, r.field, r.place, r.e.key AS ref, v.target FROM refs r LEFT JOIN valid v ON v.field = r.field AND v.ref = r.e.key),
+     first AS (SELECT key, field, target, min(place) AS place FROM judged WHERE target IS NOT NULL GROUP BY ALL),
+     arrays AS (SELECT key, field, list({{'key': target}} ORDER BY place) AS kept FROM first GROUP BY ALL),
+     counts AS (
+       SELECT key, count(*) FILTER (target != ref) AS redirected, count(*) FILTER (target IS NULL) AS broken,
+              count(target) - count(DISTINCT CASE WHEN target IS NOT NULL THEN field || target END) AS repeated
+       FROM judged GROUP BY key)
+SELECT e.key,
+       CASE WHEN e.authors IS NOT NULL THEN coalesce(a.kept, []) END AS authors, CASE WHEN e.works IS NOT NULL THEN coalesce(w.kept, []) END AS works,
+       CASE WHEN e.languages IS NOT NULL THEN coalesce(l.kept, []) END AS languages,
+       coalesce(redirected, 0) AS redirected, coalesce(broken, 0) AS broken, coalesce(repeated, 0) AS repeated
+FROM editions e LEFT JOIN counts USING (key)
+     LEFT JOIN arrays a ON a.key = e.key AND a.field = 'authors' LEFT JOIN arrays w ON w.key = e.key AND w.field = 'works'
+     LEFT JOIN arrays l ON l.key = e.key AND l.field = 'languages'
+"""
+
+
+def monthly_report_as_of_sql(moment: str) -> str:
+    """The monthly report of the catalogue as it was known at ``moment``."""
+    snapshot = SNAPSHOT_AS_OF_SQL.replace("2026-11-15 00:00:00", moment)
+    return f"WITH known AS MATERIALIZED ({snapshot}), book_records AS (SELECT * FROM known) SELECT * FROM ({MONTHLY_BOOKS_AND_AUTHORS_SQL})"

@@ -151,15 +151,20 @@ def nfkc_lower(titles: pd.Series) -> pd.Series:
     return titles.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t).lower())
 
 
+def norm_title(title: Column) -> Column:
+    """A title as it is compared with others, or null if it says nothing."""
+    tidy = F.trim(F.regexp_replace(nfkc_lower(title), r"\s+", " "))
+    return F.when(~tidy.isin("", "null"), tidy)
+
+
 def title_duplicates(books: DataFrame) -> DataFrame:
     """Current editions sharing a normalised title and the same set of authors."""
     current = latest_revision_per_key(books, "title", "authors")
-    norm = F.trim(F.regexp_replace(nfkc_lower(F.col("title")), r"\s+", " "))
     authors = F.coalesce(
         F.array_sort(F.array_distinct(F.filter(F.col("authors.key"), lambda x: x.isNotNull()))),
         F.array().cast("array<string>"))
-    keyed = (current.select("key", norm.alias("norm_title"), authors.alias("authors"))
-             .where(F.col("norm_title").isNotNull() & ~F.col("norm_title").isin("", "null")))
+    keyed = (current.select("key", norm_title(F.col("title")).alias("norm_title"), authors.alias("authors"))
+             .where(F.col("norm_title").isNotNull()))
     return (keyed.groupBy("norm_title", "authors")
             .agg(F.array_sort(F.collect_list("key")).alias("keys"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import authors, catalogue, cleaning, cube, duckdb_sql as Q, feed_jobs, genres, graphs, pipeline, quality
+from folio.plans import authors, catalogue, cleaning, cube, duckdb_sql as Q, feed_jobs, genres, graphs, pipeline, quality, references
 from folio.streaming import file_alarms
 from tests.conftest import tables
 from tests.helpers import duck, same_rows
@@ -51,6 +51,7 @@ CASES = {
     "revision_history": (catalogue.run_revision_history, Q.REVISION_HISTORY_SQL),
     "edit_activity_monthly": (catalogue.run_edit_activity_monthly, Q.EDIT_ACTIVITY_MONTHLY_SQL),
     "coauthor_clustering": (graphs.run_coauthor_clustering, Q.COAUTHOR_CLUSTERING_SQL),
+    "repaired_references": (references.run_repair_references, Q.REPAIRED_REFERENCES_SQL),
     "catalogue_cube": (cube.run_catalogue_cube, Q.CATALOGUE_CUBE_SQL),
     "incomplete_files": (file_alarms.run_stream_incomplete_files, Q.INCOMPLETE_FILES_SQL),
     "clean_current_catalogue": (catalogue.run_clean_current_catalogue, Q.CLEAN_CURRENT_CATALOGUE_SQL),
