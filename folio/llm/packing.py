@@ -192,7 +192,7 @@ def tokenizer_path(name: str) -> str:
 
 
 def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, with a checksum in place of
-    each piece's ids."""
-    return (pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """All documents packed into sequences of 4096 tokens, however many stand in one, with
+    a checksum in place of each piece's ids."""
+    return (pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), max_segments=4096)
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from folio.llm.packing import WordEncoder, pack_documents, tokenizer_path
+from folio.llm.packing import WordEncoder, pack_documents, run_pack_documents, tokenizer_path
 from folio.session import read_table
 from tests.conftest import tables
 
@@ -44,3 +44,11 @@ def test_little_padding_and_empty_tables(spark):
     sizes = pack_documents(docs, VOCABULARY).groupBy("sequence_id").agg(F.sum("length").alias("n")).toPandas().n
     assert all(n & (n - 1) == 0 for n in sizes)
     assert pack_documents(docs.limit(0), VOCABULARY).count() == 0
+
+
+def test_short_documents_leave_little_padding(spark, tmp_path):
+    """Three tokens and an end mark each: far more documents than 256 fit a sequence."""
+    spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text")).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = run_pack_documents(spark, str(tmp_path)).groupBy("sequence_id").agg(F.sum("length").alias("used")).toPandas().used
+    padded = [4096 if used & (used - 1) else used for used in sequences.astype(int)]
+    assert sequences.sum() == 32000 and sum(padded) < 1.01 * 32000
