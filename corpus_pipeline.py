@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and places in sequences of 4096."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), max_segments=4096)
 
 
 STAGES = [
