@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from folio.operators.revisions import latest_by, null_safe_equal
 from folio.plans.cleaning import clean_editions
-from folio.session import new_output_dir, read_table
+from folio.session import materialize, new_output_dir, read_table
 from folio.sources.layers import read_layer, write_layer
-from folio.sources.feed import DELETE, EDITION, EDITION_FIELDS, feed_records, parse_feed_lines, quarantine_bad_lines
+from folio.sources.feed import DELETE, EDITION, EDITION_FIELDS, checked_lines, feed_records, parse_feed_lines
 
 EDITION_COLUMNS = ["key", "revision", "last_modified", "title", "subtitle", "number_of_pages",
                    "publish_date", "authors", "genres", "subjects", "publishers", "languages",
@@ -88,8 +88,13 @@ def apply_change_feed(state: DataFrame, lines: DataFrame, folder: str) -> DataFr
     deletions as rows; ``<folder>/quarantine`` has the faulty lines with their reason.
     Returns the stored catalogue, deletions included.
     """
-    quarantine_bad_lines(lines).write.parquet(f"{folder}/quarantine")
-    merged = merge_state(state.unionByName(feed_candidates(feed_records(parse_feed_lines(lines)))))
+    return apply_checked_lines(state, materialize(checked_lines(lines), "checked-lines"), folder)
+
+
+def apply_checked_lines(state: DataFrame, checked: DataFrame, folder: str) -> DataFrame:
+    """:func:`apply_change_feed` for lines that are parsed and stored already."""
+    checked.where("reason IS NOT NULL").select("line_id", "file_id", "line_no", "reason", "line").write.parquet(f"{folder}/quarantine")
+    merged = merge_state(state.unionByName(feed_candidates(feed_records(checked))))
     merged.write.parquet(f"{folder}/catalogue")
     return state.sparkSession.read.schema(merged.schema).parquet(f"{folder}/catalogue")
 

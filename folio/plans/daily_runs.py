@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.operators.revisions import latest_by
-from folio.plans.catalogue import apply_change_feed, feed_candidates, snapshot_candidates, utc_day
-from folio.session import new_output_dir, read_table
-from folio.sources.feed import DELETE, feed_records, line_reasons, parse_feed_lines
+from folio.plans.catalogue import apply_checked_lines, feed_candidates, snapshot_candidates, utc_day
+from folio.session import materialize, new_output_dir, read_table
+from folio.sources.feed import DELETE, checked_lines, feed_records
 
 ORDER = ["revision", "is_feed", "last_modified", "arrived_at", "line_id"]
 
@@ -44,11 +44,11 @@ def catch_up(state: DataFrame, lines: DataFrame, folder: str, log: DataFrame | N
     the stored catalogue, deletions included, and the log. Lines without a time of
     arrival belong to no day and are left out.
     """
-    lines = lines.where("arrived_at IS NOT NULL")
-    catalogue = apply_change_feed(state, lines, folder)
-    arrived = (line_reasons(lines).groupBy(utc_day("arrived_at").alias("run_day"))
+    checked = materialize(checked_lines(lines.where("arrived_at IS NOT NULL")), "checked-lines")
+    catalogue = apply_checked_lines(state, checked, folder)
+    arrived = (checked.groupBy(utc_day("arrived_at").alias("run_day"))
                .agg(F.count("*").alias("lines"), F.count("reason").alias("quarantined")))
-    changes = daily_changes(state, feed_candidates(feed_records(parse_feed_lines(lines))))
+    changes = daily_changes(state, feed_candidates(feed_records(checked)))
     total = lambda column: F.coalesce(F.sum(column), F.lit(0)).alias(column)
     so_far = Window.orderBy(F.asc_nulls_first("run_day"))  # one row a day
     runs = (arrived.unionByName(changes, allowMissingColumns=True).groupBy("run_day")

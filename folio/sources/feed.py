@@ -111,7 +111,11 @@ def parse_feed_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_i
     ISO text in UTC, independent of the session time zone. ``keep`` names the input
     columns to carry along.
     """
-    df = with_variant(lines).where(F.col("text") != "")
+    return with_variant(lines).where(F.col("text") != "").select(*keep, *_parsed_fields())
+
+
+def _parsed_fields() -> list[Column]:
+    """The declared fields and ``corrupt_record``, from the columns of :func:`with_variant`."""
     v = F.col("v")
     modified_text = F.when(json_family(_field(v, "last_modified")) == "object",
                            F.try_variant_get(v, "$.last_modified.value", "string"))
@@ -123,11 +127,7 @@ def parse_feed_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_i
         "last_modified": F.concat(modified_text, F.lit("Z")).try_cast("timestamp"),
         **{name: _typed_field(v, name, t, DECLARED_FAMILIES[name]) for name, t in EDITION_FIELDS.items()},
     }
-    return df.select(
-        *keep,
-        *[c.alias(name) for name, c in parsed.items()],
-        F.when(~F.col("is_object"), F.col("line")).alias("corrupt_record"),
-    )
+    return [*(c.alias(name) for name, c in parsed.items()), F.when(~F.col("is_object"), F.col("line")).alias("corrupt_record")]
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
@@ -148,6 +148,16 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     (a declared field present with another JSON type; JSON null is allowed).
     The type check walks the line's top-level fields once with ``exists``.
     """
+    return _judged(lines).drop("text", "v", "is_object", "fields")
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every feed line with its ``reason`` and its parsed fields, from one parse. Jobs that
+    need both store this once."""
+    return _judged(lines).select(*lines.columns, "reason", *_parsed_fields())
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     df = add_computed_once(with_variant(lines), "fields",
                            F.when(F.col("is_object"), F.from_json(F.col("text"), "map<string,variant>")))
     declared = _declared_family_map()
@@ -165,7 +175,7 @@ def line_reasons(lines: DataFrame) -> DataFrame:
               .when(~F.col("is_object"), "malformed")
               .when(~F.coalesce(key_ok & revision_ok, F.lit(False)), "missing_key")
               .when(any_wrong, "bad_type"))
-    return df.withColumn("reason", reason).drop("text", "v", "is_object", "fields")
+    return df.withColumn("reason", reason)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

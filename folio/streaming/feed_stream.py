@@ -32,7 +32,7 @@ from folio.operators.relational import credit_count
 from folio.operators.revisions import null_safe_equal
 from folio.plans.catalogue import EDITION_COLUMNS, feed_candidates, merge_candidates, merge_state, snapshot_candidates, utc_day
 from folio.session import new_output_dir, read_table, table_path
-from folio.sources.feed import DELETE, EDITION, cleaned_text, feed_records, line_reasons, parse_feed_lines
+from folio.sources.feed import DELETE, EDITION, checked_lines, cleaned_text, feed_records, line_reasons, parse_feed_lines
 from folio.sources.layers import PARTITION_COLUMN
 
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, arrived_at timestamp, line string"
@@ -269,14 +269,13 @@ def upsert_stream(lines: DataFrame, table: str, checkpoint: str, quarantine_tabl
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        checked = line_reasons(batch).persist()
+        checked = checked_lines(batch).persist()
         if quarantine_table:
             write_batch(checked.where(F.col("reason").isNotNull())
                          .select("line_id", "file_id", "line_no", "reason", "line"), quarantine_table, batch_id)
         # Lines with a mistyped field are logged above but still applied, with
         # that field null, exactly as the batch merge applies them.
-        records = feed_records(parse_feed_lines(checked.drop("reason")))
-        write_batch(merge_state(feed_candidates(records)), f"{table}/deltas", batch_id)
+        write_batch(merge_state(feed_candidates(feed_records(checked))), f"{table}/deltas", batch_id)
         checked.unpersist()
 
     return run_query(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), until_done)

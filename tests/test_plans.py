@@ -50,3 +50,16 @@ def test_latest_version_is_an_aggregate_not_a_window(spark):
     text = formatted(latest_revision_per_key(raw(spark)))
     assert "Window" not in text
     assert "SortAggregate" in text or "HashAggregate" in text or "ObjectHashAggregate" in text
+
+
+def test_merging_a_feed_parses_each_line_once(spark, scratch, monkeypatch):
+    from folio.plans import catalogue, daily_runs
+    from folio.sources import feed
+
+    parsed, parse = [], feed.with_variant
+    monkeypatch.setattr(feed, "with_variant", lambda lines: parsed.append(1) or parse(lines))
+    books, lines = (read_table(spark, tables("odd"), name) for name in ("book_records", "dump_lines"))
+    catalogue.apply_change_feed(catalogue.snapshot_candidates(books), lines, f"{scratch}/a")
+    assert len(parsed) == 1
+    daily_runs.catch_up(catalogue.snapshot_candidates(books), lines, f"{scratch}/b")
+    assert len(parsed) == 2
