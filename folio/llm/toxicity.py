@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.session import read_table
@@ -52,18 +54,18 @@ def terms_of(text: str) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``terms`` and their weights; ``exceptions`` are phrases whose weight cancels
-    that of the terms in them; a text scores 0.5 where its density is ``threshold``."""
+    """``terms`` and their weights; ``exceptions`` are phrases in which no term counts;
+    a text scores 0.5 where its density is ``threshold``."""
 
     terms: dict[str, float]
-    exceptions: dict[str, float]
+    exceptions: Collection[str]
     threshold: float = 1.0
     steepness: float = 4.0
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for words, weight in {**self.terms, **self.exceptions}.items():
-            found.add_word(words, weight)
+        for words, weight in {**self.terms, **dict.fromkeys(self.exceptions)}.items():
+            found.add_word(words, (len(words), weight))
         found.make_automaton()
         return found
 
@@ -72,36 +74,41 @@ class Lexicon:
 
 
 def weight_in(text: str, automaton: ahocorasick.Automaton) -> float:
-    """Sum of the weights of all terms and exceptions in a folded text."""
-    return sum(weight for _, weight in automaton.iter(text)) if len(automaton) else 0.0
+    """Sum of the weights of all terms in a folded text that lie in no exception."""
+    terms, exceptions = [], []
+    for end, (length, weight) in automaton.iter(text) if len(automaton) else ():
+        (exceptions if weight is None else terms).append((end - length, end, weight))
+    exceptions.sort(key=lambda span: span[0])
+    starts, reached = [span[0] for span in exceptions], [0, *accumulate((span[1] for span in exceptions), max)]
+    return sum(weight for start, end, weight in terms if reached[bisect_right(starts, start)] < end)
 
 
 def density(text: str, automaton: ahocorasick.Automaton) -> float:
     """Weight of the terms in a text for each root of its number of words. (A plain
     ratio would let a long text hide what a short one may not say.)"""
     text = folded(text)
-    return max(0.0, weight_in(text, automaton)) / max(1, text.count(" ") - 1) ** 0.5
+    return weight_in(text, automaton) / max(1, text.count(" ") - 1) ** 0.5
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, max_terms: int = 20_000,
-                  min_texts: int = 3) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, min_texts: int = 3) -> Lexicon:
     """Learn a lexicon from labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_texts`` texts of
     each label are read, picked by a hash of their ids, and equal texts count once. A
-    term is a word, or the beginning of one, that at least ``min_texts`` toxic texts have, and more often than
-    others by a factor of e**2. A pair of words with a term is an exception if texts
-    that aren't toxic have it more often. Without labels of both kinds the lexicon
-    is empty.
+    term is a word, or the beginning of one, that at least ``min_texts`` toxic texts
+    have, and more often than others by a factor of e**2. A pair of words with a term is
+    an exception if texts that aren't toxic have it more often. A document with both
+    labels counts as toxic. Without labels of both kinds the lexicon is empty.
     """
-    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["doc_id"])
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts).select("doc_id", "toxic")
               for value in (0, 1)]
     texts = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
              .groupBy(F.xxhash64("text").alias("key")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")).persist())
     size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(size) < 2:
-        return Lexicon({}, {})
+        texts.unpersist()
+        return Lexicon({}, ())
 
     def counted(extract, least: int) -> pd.DataFrame:
         def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +120,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, m
         lift = F.log((F.col("toxic") + 0.5) / size[1]) - F.log((F.col("clean") + 0.5) / size[0])
         return counts.where(F.greatest("toxic", "clean") >= least).withColumn("weight", lift)
 
-    terms = (counted(terms_of, min_texts).where(F.col("toxic") >= min_texts).where("weight > 2")
-             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "words").limit(max_terms))
+    terms = counted(terms_of, min_texts).where(F.col("toxic") >= min_texts).where("weight > 2")
     terms = {r["words"]: r["weight"] * min(1.0, r["toxic"] / (0.002 * size[1])) for r in terms.collect()}
 
     def pairs(text: str) -> Iterator[str]:
@@ -123,9 +129,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, m
         weighty = [" " + w + " " in terms or any(f" {w[:n]}" in terms for n in STEMS if len(w) > n) for w in words]
         return (f" {a} {b} " for a, b, x, y in zip(words, words[1:], weighty, weighty[1:]) if x or y)
 
-    phrases = counted(pairs, min_texts).where("weight < 0").orderBy("weight", "words").limit(max_terms).collect()
-    automaton = Lexicon(terms, {}).automaton()
-    exceptions = {r["words"]: -weight_in(r["words"], automaton) for r in phrases}
+    exceptions = {r["words"] for r in counted(pairs, min_texts).where("weight < 0").select("words").collect()}
     lexicon = Lexicon(terms, exceptions)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,9 +153,9 @@ def _best_cut(values: np.ndarray, toxic: np.ndarray) -> float:
     return float(np.sqrt(max(values[best], 1e-3) * max(above, 1e-3)))
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) of every whole text, in place of any column
-    of that name. Null and empty texts score as texts without a term."""
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """Toxicity (0 to 1) of every whole text. Null and empty texts score as texts
+    without a term."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -159,7 +163,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for texts in batches:
             yield pd.Series(lexicon.score(np.array([density(t, automaton) for t in texts], float)))
 
-    return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
+    return score(F.coalesce(text, F.lit("")))
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``docs`` with ``toxicity``, in place of any column of that name."""
+    return docs.withColumn("toxicity", toxicity_of(F.col("text"), lexicon))
 
 
 #: A fifth of all documents, whose labels are only used to measure the result.

@@ -20,3 +20,24 @@ def test_each_file_of_the_mix_has_all_sources(spark):
     stretches = mixed.groupby(["file", mixed.groupby("file").cumcount() // 100]).source
     whole = stretches.nunique()[stretches.size() == 100]
     assert mixed.file.nunique() > 20 and whole.min() >= 8
+
+
+def test_all_stages_on_odd_documents(spark, scratch):
+    """Made-up texts, some null or empty, in a table whose columns are named like those of the stages."""
+    prose = [f"{' '.join(f'w{i}x{j}' for j in range(40))}" for i in range(6)]
+    texts = [None, "", *prose, prose[0].upper(), prose[1] + " more", *(f"you blockhead n{i} of {i * i}" for i in range(6))]
+    rows = [(i, t, None if i % 2 else "s", 0.9, f"slot{i}", i) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, toxicity double, mix_slot string, others long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i > 9)) for i in range(2, len(rows))], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    left = [set(range(10)), {1, 3, 4, 5, 6, 7, 8, 9}, {1, 3, 4, 5, 6, 7, 8}, {1, 3, 4, 5, 6, 7, 8}]
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, left):
+        docs = stage(spark, docs, scratch)
+        found = docs.collect()
+        assert {r.doc_id for r in found} == expected, name
+        assert all(tuple(r) == rows[r.doc_id] for r in found), name
+    packed = corpus_pipeline.run(spark, scratch).toPandas()
+    assert set(packed.doc_id) == left[-1] and packed.length.min() >= 1
+    spark.createDataFrame([], docs.schema).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.read.parquet(f"{scratch}/labels.parquet").write.parquet(f"{scratch}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
