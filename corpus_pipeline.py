@@ -8,19 +8,20 @@ costs at most the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.llm.exact_dedup import drop_copies
 from folio.llm.mixing import mix_sources
 from folio.llm.near_dedup import drop_near_copies
 from folio.llm.packing import pack_documents, tokenizer_path
-from folio.llm.toxicity import learn_lexicon, score_toxicity
+from folio.llm.toxicity import learn_lexicon, toxicity_of
 from folio.session import materialize, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below 0.5, by a lexicon learnt from the labelled ones."""
     lexicon = learn_lexicon(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, lexicon).where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(toxicity_of(F.col("text"), lexicon) < 0.5)
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +37,11 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents in the order of the mix, small sources repeated to their weight.
     Each output file is one stretch of the mix."""
-    place = ["mix_slot", "mix_offset", "doc_id"]
-    return mix_sources(docs).repartitionByRange(*place).sortWithinPartitions(*place).select(*docs.columns)
+    place, used = ["mix_slot", "mix_offset", "doc_id"], ["doc_id", "text", "source"]
+    # What else a document has travels in one column, so that its names can't clash.
+    others = F.struct("doc_id", *(c for c in docs.columns if c not in used)).alias("others")
+    mixed = mix_sources(docs.select(*used, others)).repartitionByRange(*place).sortWithinPartitions(*place)
+    return mixed.select(*(c if c in used else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
