@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IDF,
     IndexToString,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
@@ -25,9 +23,11 @@ from pyspark.sql import functions as F
 
 from folio.functions.dates import normalize_date, year_of
 from folio.plans.catalogue import latest_revision_per_key
-from folio.session import read_table
+from folio.session import materialize, read_table
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+#: Parts of the training editions that are described by the others.
+FOLDS = 5
 
 
 def held_out(key: Column) -> Column:
@@ -76,27 +76,24 @@ def genre_classifier(books: DataFrame, num_features: int = 1 << 14) -> DataFrame
 
 
 def page_features(current: DataFrame) -> DataFrame:
-    """Numeric and categorical features of an edition, everything but its page count."""
+    """What an edition tells about its length: numbers, and lists of ``terms`` by kind."""
     year = year_of(normalize_date(F.col("publish_date")))
-    fmt = F.lower(F.regexp_replace(F.col("physical_format"), r"^\s+|\s+$", ""))
+    lower = lambda text: F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+    one = lambda value: F.array_compact(F.array(value))
     return current.select(
         "key", "number_of_pages",
-        F.coalesce(fmt, F.lit("unknown")).alias("format"),
         F.coalesce(year, F.lit(0)).cast("double").alias("year"),
-        F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("title_len"),
-        F.coalesce(F.size("subjects"), F.lit(0)).cast("double").alias("n_subjects"),
-        F.coalesce(F.size("genres"), F.lit(0)).cast("double").alias("n_genres"),
-        F.coalesce(F.size("authors"), F.lit(0)).cast("double").alias("n_authors"),
-        F.coalesce(F.size("publishers"), F.lit(0)).cast("double").alias("n_publishers"),
-        F.coalesce(F.size("isbn_13"), F.lit(0)).cast("double").alias("n_isbn"),
+        *(F.coalesce(F.length(c), F.lit(0)).cast("double").alias(f"{c}_length") for c in ("title", "notes")),
+        *(F.coalesce(F.size(c), F.lit(0)).cast("double").alias(f"n_{c}") for c in ("subjects", "genres", "authors", "publishers", "isbn_13")),
         F.col("revision").cast("double").alias("revision"),
-        F.coalesce(F.length("notes"), F.lit(0)).cast("double").alias("notes_len"),
-        F.coalesce(F.try_element_at(F.col("languages"), F.lit(1))["key"], F.lit("none")).alias("language"),
-        F.coalesce(genre_label(F.col("genres")), F.lit("none")).alias("genre"),
-        _tidy_list(F.col("genres"), lambda g: F.regexp_replace(F.lower(F.trim(g)), r"\.$", "")).alias("genre_set"),
-        _tidy_list(F.col("subjects"), lambda x: F.trim(F.split(x, " -- ").getItem(0))).alias("subject_heads"),
-        F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), TOKEN_SPLIT), lambda w: w != "")
-        .alias("title_words"),
+        F.struct(
+            one(lower(F.col("physical_format"))).alias("format"),
+            one(F.try_element_at(F.col("languages"), F.lit(1))["key"]).alias("language"),
+            one(genre_label(F.col("genres"))).alias("first_genre"),
+            _tidy_list(F.col("genres"), lambda g: F.regexp_replace(F.lower(F.trim(g)), r"\.$", "")).alias("genre"),
+            _tidy_list(F.col("subjects"), lambda x: F.trim(F.split(x, " -- ").getItem(0))).alias("subject"),
+            F.array_distinct(F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), TOKEN_SPLIT), lambda w: w != "")).alias("word"),
+        ).alias("terms"),
     )
 
 
@@ -107,38 +104,57 @@ def _tidy_list(values: Column, tidy) -> Column:
     return F.array_distinct(cleaned)
 
 
-def page_count_imputation(books: DataFrame, low: int = 21, high: int = 5000) -> DataFrame:
+def term_effects(data: DataFrame, kinds: list[str], caution: float = 20.0) -> DataFrame:
+    """For each ``key``, how long editions with its terms usually are: one column per kind.
+
+    ``data`` has ``key``, ``terms``, ``size`` (null where it isn't known) and ``fold``. A
+    term's effect is the mean size of the editions that have it, drawn towards the mean of
+    all as if ``caution`` average ones were added. Editions of a fold don't count for the
+    effects that this fold sees, so none is described by its own size. Every term
+    counts, however rare or many they are, since effects are rows and not a vocabulary.
+    """
+    mean = F.lit(data.agg(F.coalesce(F.avg("size"), F.lit(0.0))).first()[0])
+
+    def tagged(kind: str) -> Column:
+        return F.transform(F.col("terms")[kind], lambda term: F.struct(F.lit(kind).alias("kind"), term.alias("term")))
+
+    terms = (data.select("key", "fold", "size", F.explode(F.flatten(F.array(*map(tagged, kinds)))).alias("t"))
+             .select("key", "fold", "size", "t.*"))
+    known = (terms.where("size IS NOT NULL").groupBy("kind", "term")
+             .agg(*(f(F.when(F.col("fold") == i, F.col("size"))).alias(f"{name}{i}") for name, f in (("sum", F.sum), ("n", F.count)) for i in range(FOLDS)))
+             .select("kind", "term", *(F.array(*(F.coalesce(f"{name}{i}", F.lit(0)) for i in range(FOLDS))).alias(name) for name in ("sum", "n"))))
+    others = lambda name: F.aggregate(name, F.lit(0.0), lambda total, x: total + x) - F.get(name, F.col("fold"))
+    effect = F.coalesce((others("sum") + caution * mean) / (others("n") + caution), mean)
+    found = terms.join(known, ["kind", "term"], "left").withColumn("effect", effect)
+    by_kind = found.groupBy("key").agg(*(F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind) for kind in kinds))
+    return data.select("key").join(by_kind, "key", "left").select("key", *(F.coalesce(kind, mean).alias(kind) for kind in kinds))
+
+
+def page_count_imputation(books: DataFrame, low: int = 21, high: int = 5000, max_training_rows: int = 1_000_000) -> DataFrame:
     """Estimate page counts of held-out editions and of editions without a usable one.
 
-    Gradient-boosted trees on edition features: counts and lengths, the
-    format and language, and count vectors of the edition's genres, subject
-    headings and title words (vocabularies learned on the training rows).
-    The target is the page count when it lies in ``[low, high]``; other
-    values count as missing.
+    Gradient-boosted trees on an edition's numbers and on the usual length of editions
+    that share its format, language, genres, subject headings and title words. The
+    target is the page count when it lies in ``[low, high]``; other values count as
+    missing. The trees learn from about ``max_training_rows`` editions at most, picked
+    by a hash of their keys; the usual lengths come from all.
     """
-    feats = page_features(latest_revision_per_key(books))
     target = F.when(F.col("number_of_pages").between(low, high), F.col("number_of_pages").cast("double"))
-    data = feats.withColumn("target", target).withColumn("held_out", held_out(F.col("key"))
-                                                         & F.col("target").isNotNull())
-    train = data.where(F.col("target").isNotNull() & ~F.col("held_out"))
-    score = data.where(F.col("held_out") | F.col("target").isNull())
-    categorical = ["format", "language", "genre"]
-    numeric = ["year", "title_len", "n_subjects", "n_genres", "n_authors", "n_publishers", "n_isbn",
-               "revision", "notes_len"]
-    pipeline = Pipeline(stages=[
-        *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical],
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
-                      handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_set", outputCol="genre_vec_all", vocabSize=300, minDF=10),
-        CountVectorizer(inputCol="subject_heads", outputCol="subject_vec", vocabSize=300, minDF=10),
-        CountVectorizer(inputCol="title_words", outputCol="word_vec", vocabSize=300, minDF=20),
-        VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical]
-                        + ["genre_vec_all", "subject_vec", "word_vec"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="target", maxIter=120, maxDepth=6, lossType="absolute",
-                     seed=11),
-    ])
-    model = pipeline.fit(train)
-    return (model.transform(score)
+    feats = page_features(latest_revision_per_key(books)).withColumn("target", target)
+    learnt = F.col("target").isNotNull() & ~held_out(F.col("key"))
+    data = materialize(feats.withColumns({
+        "held_out": held_out(F.col("key")) & F.col("target").isNotNull(),
+        "size": F.when(learnt, F.log("target")),
+        "fold": F.pmod(F.xxhash64("key"), F.lit(FOLDS)).cast("int")}), "page-features")
+    kinds = data.schema["terms"].dataType.names
+    numbers = [f.name for f in data.schema if f.dataType.simpleString() == "double" and f.name not in ("target", "size")]
+    described = materialize(VectorAssembler(inputCols=numbers + kinds, outputCol="features").transform(
+        data.drop("terms").join(term_effects(data, kinds), "key")).select("key", "held_out", "size", "target", "features"), "page-vectors")
+    train = described.where("size IS NOT NULL")
+    share = min(1.0, max_training_rows / max(1, train.count()))
+    train = train.where(F.pmod(F.xxhash64(F.lit("train"), "key"), F.lit(1 << 20)) < share * (1 << 20))
+    model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=120, maxDepth=6, lossType="absolute", seed=11).fit(train)
+    return (model.transform(described.where("size IS NULL"))
             .select("key", "held_out", F.greatest(F.col("prediction"), F.lit(1.0)).alias("predicted_pages")))
 
 
