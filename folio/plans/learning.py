@@ -42,22 +42,29 @@ def genre_label(genres: Column) -> Column:
     return F.when(label != "", label)
 
 
-def genre_classifier(books: DataFrame, num_features: int = 1 << 14) -> DataFrame:
+def bounded(rows: DataFrame, most: int) -> DataFrame:
+    """``rows``, or about ``most`` of them, picked by a hash of their keys."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit("picked"), "key"), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def genre_classifier(books: DataFrame, num_features: int = 1 << 14, max_training_rows: int = 1_000_000) -> DataFrame:
     """Predict each held-out or unlabeled edition's main genre from its words.
 
     Features are hashed term frequencies (IDF-weighted) of the title,
     subtitle and subject headings; the model is a multinomial logistic
     regression. The hashed space is kept small because the model holds one
     coefficient per (label, feature) and every training task returns a
-    gradient of that size. Predictions are always labels seen in training.
+    gradient of that size. It learns from about ``max_training_rows`` labelled editions
+    at most, which bounds the labels too. Predictions are always labels seen in training.
     """
     current = latest_revision_per_key(books, "title", "subtitle", "subjects", "genres")
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("subtitle", F.lit("")),
                        F.concat_ws(" ", F.coalesce("subjects", F.array().cast("array<string>"))))
     label = genre_label(F.col("genres"))
-    data = current.select("key", text.alias("text"), label.alias("label_text"),
-                          (held_out(F.col("key")) & label.isNotNull()).alias("held_out"))
-    train = data.where(F.col("label_text").isNotNull() & ~F.col("held_out"))
+    data = materialize(current.select("key", text.alias("text"), label.alias("label_text"),
+                                      (held_out(F.col("key")) & label.isNotNull()).alias("held_out")), "genre-texts")
+    train = bounded(data.where(F.col("label_text").isNotNull() & ~F.col("held_out")), max_training_rows)
     score = data.where(F.col("held_out") | F.col("label_text").isNull())
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
     pipeline = Pipeline(stages=[
@@ -150,9 +157,7 @@ def page_count_imputation(books: DataFrame, low: int = 21, high: int = 5000, max
     numbers = [f.name for f in data.schema if f.dataType.simpleString() == "double" and f.name not in ("target", "size")]
     described = materialize(VectorAssembler(inputCols=numbers + kinds, outputCol="features").transform(
         data.drop("terms").join(term_effects(data, kinds), "key")).select("key", "held_out", "size", "target", "features"), "page-vectors")
-    train = described.where("size IS NOT NULL")
-    share = min(1.0, max_training_rows / max(1, train.count()))
-    train = train.where(F.pmod(F.xxhash64(F.lit("train"), "key"), F.lit(1 << 20)) < share * (1 << 20))
+    train = bounded(described.where("size IS NOT NULL"), max_training_rows)
     model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=120, maxDepth=6, lossType="absolute", seed=11).fit(train)
     return (model.transform(described.where("size IS NULL"))
             .select("key", "held_out", F.greatest(F.col("prediction"), F.lit(1.0)).alias("predicted_pages")))
