@@ -3,8 +3,9 @@
 A text is the set of its five-word shingles. In each tree a set follows the path of
 its least tokens under that tree's random orders: sets that share most shingles tend
 to go the same way. Where few sets are left on a path, all of them are compared by
-their signatures; where many are, they branch again. Independent trees make up for
-pairs that one tree parts. What the signatures suggest is confirmed on the full sets:
+their signatures; where many are, they branch again, unless they are so alike that
+branches would part links and not much else: then blocks of them are compared.
+Independent trees make up for pairs that one tree parts. What the signatures suggest is confirmed on the full sets:
 first the surest pairs that hold a group together, then, only where one of them falls
 through, every other pair between the groups it should have joined.
 """
@@ -29,8 +30,12 @@ SIMILARITY = 75
 ORDERS = 128
 #: A pair of similarity 0.75 misses the same branch of all trees once in 4**12 times.
 TREES = 12
+#: Branches after which whatever is left on a path is compared.
+LEVELS = 9
 #: Sets on one path that are compared with each other.
 NODE = 1024
+#: Average similarity of the sets on a path from which they don't branch on.
+ALIKE = 0.4
 #: Sets that every part of a larger node is compared with.
 GUIDES = 16
 #: Share of equal signature values from which a pair is confirmed on the full sets.
@@ -101,14 +106,25 @@ def _token(position: Column | int) -> Column:
     return F.substring(F.col("signature"), 4 * position + 1, F.lit(4))
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
+def _alike(large: DataFrame) -> DataFrame:
+    """Nodes ``(tree, path)`` whose sets are alike: two random ones have equal values at so
+    many of the signature's places that no tree branches by."""
+    places = range(LEVELS * TREES, ORDERS)
+    values = large.select("tree", "path", "size", F.posexplode(F.array(*(_token(F.lit(p)) for p in places))).alias("place", "value"))
+    share = F.count("*") / F.first("size")
+    return (values.groupBy("tree", "path", "place", "value").agg((share * share).alias("equal"))
+            .groupBy("tree", "path").agg(F.sum("equal").alias("equal")).where(F.col("equal") >= ALIKE * len(places)).select("tree", "path"))
+
+
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Which sets to compare: rows ``(id, node, first)``. A node above ``NODE`` is compared in
-    parts, which share some guides, and also branches on. ``first`` marks the first branches
-    of one tree, which hold every set once, guides aside.
+    parts, which share some guides. ``first`` marks the first branches of one tree, which
+    hold every set once, guides aside. A large node also branches on, or else it is among
+    the second result's rows ``(id, tree, path)``, and all its parts have yet to meet.
     """
     rows = sets.select("id", F.posexplode(F.array(*(_token(F.lit(t)) for t in range(TREES)))).alias("tree", "path"))
-    found = []
-    for level in range(1, ORDERS // TREES):
+    found, whole = [], []
+    for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("tree", "path").agg(F.count("*").alias("size")).where("size > 1")
         placed = materialize(rows.join(sizes, ["tree", "path"]), "branches")
         parts = F.ceil(F.col("size") / NODE)
@@ -119,10 +135,39 @@ def _nodes(sets: DataFrame) -> DataFrame:
         found.append(large.groupBy("tree", "path", "size", F.pmod(F.xxhash64("id"), F.lit(GUIDES)).alias("guide"))
                      .agg(F.min_by("id", F.xxhash64("id", "tree")).alias("id"))
                      .select("id", "tree", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
-        rows = (large.join(sets.select("id", "signature"), "id")
+        if level == LEVELS:
+            whole.append(large.select("id", "tree", "path"))
+            break
+        large = large.join(sets.select("id", "signature"), "id")
+        alike = materialize(_alike(large), "alike")
+        whole.append(placed.join(alike, ["tree", "path"], "left_semi").select("id", "tree", "path"))
+        rows = (large.join(alike, ["tree", "path"], "left_anti")
                 .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
-    return reduce(DataFrame.unionByName, found).select(
+    nodes = reduce(DataFrame.unionByName, found).select(
         "id", F.xxhash64("tree", "path", "part").alias("node"), ((F.col("tree") == 0) & (F.length("path") == 4)).alias("first"))
+    return nodes, reduce(DataFrame.unionByName, whole) if whole else None
+
+
+def _meetings(whole: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows ``(id, node)`` in which any two sets of a large node meet whose groups are still
+    apart. Small groups share blocks of about ``NODE`` sets, a larger one has blocks of its
+    own, and two blocks make a node unless they hold one and the same group."""
+    node = ["tree", "path"]
+    placed = whole.join(named.select("id", "component"), "id")
+    groups = placed.groupBy(*node, "component").agg(F.count("*").alias("own"))
+    small = F.col("own") <= NODE
+    apart = (groups.groupBy(*node).agg(F.sum(F.when(small, F.col("own"))).alias("shared"), F.count("*").alias("groups"))
+             .where("groups > 1").drop("groups"))
+    part = F.when(small, F.pmod(F.xxhash64("component"), F.ceil(F.col("shared") / NODE))).otherwise(
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("own") / NODE)))
+    group = F.when(~small, F.col("component"))
+    placed = materialize(placed.join(groups.join(apart, node), [*node, "component"])
+                         .select("id", *node, group.alias("group"), F.xxhash64(group, part).alias("block")), "blocks")
+    blocks = placed.select(*node, "group", "block").distinct()
+    pairs = (blocks.join(blocks.select(*node, F.col("group").alias("other_group"), F.col("block").alias("other")), node)
+             .where("block <= other AND (group = other_group) IS NOT TRUE"))
+    sides = pairs.select(*node, F.xxhash64(*node, "block", "other").alias("node"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return placed.join(sides, [*node, "block"]).select("id", "node")
 
 
 def _strongest(equal: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,24 +224,37 @@ def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                        .mapInPandas(full, "id long, tokens binary").dropDuplicates(["id"]), "sets")
 
 
+def _shared(tokens: list[bytes]) -> np.ndarray:
+    """How many tokens each two of the sets have in common (and zero or more for a set with
+    itself), as products of 0/1 matrices for some thousand tokens at a time."""
+    everything = np.frombuffer(b"".join(tokens), np.uint64)
+    order = np.argsort(everything)
+    owner = np.repeat(np.arange(len(tokens)), [len(t) // 8 for t in tokens])[order]
+    starts = np.nonzero(np.diff(everything[order], prepend=everything[order[:1]] + np.uint64(1)))[0]
+    counts = np.diff(np.append(starts, len(order)))
+    owner, counts = owner[np.repeat(counts > 1, counts)], counts[counts > 1]
+    ends, both = np.append(0, np.cumsum(counts)), np.zeros((len(tokens), len(tokens)), np.float32)
+    for i in range(0, len(counts), 4096):
+        some = counts[i:i + 4096]
+        held = np.zeros((len(tokens), len(some)), np.float32)
+        held[owner[ends[i]:ends[i + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
+        both += held @ held.T
+    return both
+
+
 def _links_in_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the groups of each crowded node, found on the full sets. A set is
-    compared with all others at once; once two groups are linked, they are one."""
+    """Links between the groups of each crowded node, found on the full sets. Once two
+    groups are linked, they are one."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             links = []
             for ids, groups, tokens in zip(batch["ids"], batch["groups"], batch["tokens"]):
-                groups, sizes = groups.copy(), np.array([len(t) // 8 for t in tokens])
-                everything, starts = np.frombuffer(b"".join(tokens), np.uint64), np.append(0, np.cumsum(sizes)[:-1])
-                names, counts = np.unique(groups, return_counts=True)
-                for i in np.nonzero(groups != names[np.argmax(counts)])[0]:
-                    own = np.frombuffer(tokens[i], np.uint64)
-                    place = np.minimum(np.searchsorted(own, everything), len(own) - 1)
-                    both = np.add.reduceat((own[place] == everything).astype(int), starts)
-                    for j in np.nonzero(100 * both >= SIMILARITY * (sizes + sizes[i] - both))[0]:
-                        if groups[i] != groups[j]:
-                            links.append((ids[i], ids[j]))
-                            groups[groups == groups[i]] = groups[j]
+                groups, sizes, both = groups.copy(), np.array([len(t) // 8 for t in tokens]), _shared(list(tokens))
+                for i in range(len(ids)):
+                    near = np.nonzero((100 * both[i] >= SIMILARITY * (sizes + sizes[i] - both[i])) & (groups != groups[i]))[0]
+                    for j in near[np.unique(groups[near], return_index=True)[1]]:
+                        links.append((ids[i], ids[j]))
+                        groups[groups == groups[j]] = groups[i]
             yield pd.DataFrame(links, columns=["a", "b"], dtype=int)
 
     return (members.join(sets, "id").groupBy("node").agg(F.collect_set(F.struct("id", "component", "tokens")).alias("m"))
@@ -238,16 +296,24 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     sketched = materialize(_sketched(docs), "sketches")
     sets = materialize(sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
                        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
-    nodes = _nodes(sets)
-    ends = F.explode(F.array("a", "b")).alias("id")
-    named, found = sets.withColumn("component", F.col("id")), []
+    nodes, whole = _nodes(sets)
+    ends, found = F.explode(F.array("a", "b")).alias("id"), []
+
+    def joined(groups: DataFrame, some: DataFrame) -> DataFrame:
+        """``groups`` after the surest links within ``some`` nodes have joined them."""
+        pairs = materialize(_candidates(some, groups, every=False).select("a", "b"), "surest-pairs")
+        found.append((pairs, materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")))
+        return materialize(_named(sets, reduce(DataFrame.unionByName, [links for _, links in found])), "groups")
+
     # What the first branches link is one group for all others, so that a large group of
     # near copies has about one pair for each set, not one for each tree and level.
-    for some in (nodes.where("first"), nodes.where("NOT first")):
-        pairs = materialize(_candidates(some, named, every=False).select("a", "b"), "surest-pairs")
-        found.append((pairs, materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")))
-        pairs, links = (reduce(DataFrame.unionByName, parts) for parts in zip(*found))
-        named = materialize(_named(sets, links), "groups")
+    named = joined(sets.withColumn("component", F.col("id")), nodes.where("first"))
+    named = joined(named, nodes.where("NOT first"))
+    nodes = nodes.select("id", "node")
+    if whole is not None:
+        meetings = materialize(_meetings(whole, named), "meetings")
+        named, nodes = joined(named, meetings), nodes.unionByName(meetings)
+    pairs, links = (reduce(DataFrame.unionByName, parts) for parts in zip(*found))
     # Where a pair fell through, others may still link the two groups.
     failed = pairs.join(links, ["a", "b"], "left_anti").select(ends)
     open_groups = named.join(failed, "id", "left_semi").select("component").distinct()
