@@ -117,7 +117,7 @@ def _alike(large: DataFrame) -> DataFrame:
 
 
 def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Which sets to compare: rows ``(id, node, first)``. A node above ``NODE`` is compared in
+    """Which sets to compare: rows ``(id, tree, path, node, first)``. A node above ``NODE`` is compared in
     parts, which share some guides. ``first`` marks the first branches of one tree, which
     hold every set once, guides aside. A large node also branches on, or else it is among
     the second result's rows ``(id, tree, path)``, and all its parts have yet to meet.
@@ -144,7 +144,7 @@ def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         rows = (large.join(alike, ["tree", "path"], "left_anti")
                 .select("id", "tree", F.concat("path", _token(F.col("tree") + level * TREES)).alias("path")))
     nodes = reduce(DataFrame.unionByName, found).select(
-        "id", F.xxhash64("tree", "path", "part").alias("node"), ((F.col("tree") == 0) & (F.length("path") == 4)).alias("first"))
+        "id", "tree", "path", F.xxhash64("tree", "path", "part").alias("node"), ((F.col("tree") == 0) & (F.length("path") == 4)).alias("first"))
     return nodes, reduce(DataFrame.unionByName, whole) if whole else None
 
 
@@ -309,10 +309,12 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     # near copies has about one pair for each set, not one for each tree and level.
     named = joined(sets.withColumn("component", F.col("id")), nodes.where("first"))
     named = joined(named, nodes.where("NOT first"))
-    nodes = nodes.select("id", "node")
     if whole is not None:
         meetings = materialize(_meetings(whole, named), "meetings")
-        named, nodes = joined(named, meetings), nodes.unionByName(meetings)
+        named = joined(named, meetings)
+        # Whatever is still apart in these nodes meets there, so their parts are done with.
+        parted = whole.select("tree", "path").distinct()
+        nodes = nodes.join(parted, ["tree", "path"], "left_anti").select("id", "node").unionByName(meetings)
     pairs, links = (reduce(DataFrame.unionByName, parts) for parts in zip(*found))
     # Where a pair fell through, others may still link the two groups.
     failed = pairs.join(links, ["a", "b"], "left_anti").select(ends)
