@@ -1,7 +1,7 @@
 """Near-duplicate titles, author records to merge and frequent subject combinations.
 
-None of these jobs compares everything with everything. Title pairs come from exact
-prefix filtering, author pairs from equal names, and subject combinations grow inside
+None of these jobs compares everything with everything. Title pairs come from equal
+titles less a word, author pairs from equal names, and subject combinations grow inside
 each work's own (short) subject list.
 """
 
@@ -29,46 +29,54 @@ def title_words(title: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
+def _title_keys(titles: DataFrame, num: int, den: int) -> DataFrame:
+    """Keys by which similar titles meet: rows ``(meets, key, size, whole)``.
+
+    Titles of x and y words with a similarity of ``num/den`` differ in at most
+    ``(x + y) (den - num) / (den + num)`` words. Words are dealt into so many parts, by a
+    hash, that one part differs in a single word at most: it is the same in both titles,
+    or one title's ``whole`` part is the other's without a word. Up to 8 words that part is
+    the title itself, so that hardly any titles meet but similar ones.
+    """
+    size = F.size("words")
+    parts = lambda other: F.floor((size + other) * (den - num) / (2 * (den + num))) + 1
+    spread = F.sequence(parts(F.ceil(size * num / den)), parts(F.floor(size * den / num)))
+    dealt = (titles.select("key", "author_key", "words", size.alias("size"), F.explode(spread).alias("parts"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+    own = dealt.withColumn("words", F.filter("words", lambda w: F.pmod(F.xxhash64(w), F.col("parts")) == F.col("part")))
+    fewer = F.when((F.col("size") - 1) * den >= F.col("size") * num, F.transform("words", lambda w: F.array_remove("words", w)))
+    kept = F.concat(F.array("words"), F.coalesce(fewer, F.array().cast("array<array<string>>")))
+    return (own.select("key", "author_key", "size", "parts", "part", F.posexplode(kept).alias("left_out", "kept"))
+            .select(F.xxhash64("author_key", "parts", "part", "kept").alias("meets"), "key", "size", (F.col("left_out") == 0).alias("whole")))
+
+
+def title_candidates(titles: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs ``(key_a, key_b)`` of titles to compare, some more than once. No pair with a
+    similarity of ``num/den`` is missing."""
+    keys = _title_keys(titles, num, den)
+    a, b = keys.where("whole").alias("a"), keys.alias("b")
+    once = (F.col("a.key") < F.col("b.key")) | (~F.col("b.whole") & (F.col("a.key") != F.col("b.key")))
+    return (a.join(b, (F.col("a.meets") == F.col("b.meets")) & once
+                   & (F.col("a.size") * den >= F.col("b.size") * num) & (F.col("b.size") * den >= F.col("a.size") * num))
+            .select(F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b")))
+
+
 def near_duplicate_titles(books: DataFrame, num: int = 4, den: int = 5, min_words: int = 3) -> DataFrame:
     """Pairs of current editions by the same first author with similar titles.
 
-    Two editions pair up when their title word sets have a Jaccard
-    similarity of at least ``num/den`` (0.8). Candidates come from prefix
-    filtering, which is exact: words are ordered rarest first (global
-    frequency, then text), and two sets with similarity of at least t must
-    share a word among the first ``|A| - ceil(t |A|) + 1`` words of each. A
-    self-join on (first author, prefix word) therefore finds every qualifying
-    pair while pairing only titles that share a rare word; a length filter
-    and the exact similarity then decide.
+    Two editions pair up when their title word sets have a Jaccard similarity of at
+    least ``num/den`` (0.8). Titles meet through what is left of them without a word
+    (:func:`title_candidates`), which misses no pair; the exact similarity then decides.
     """
     current = latest_revision_per_key(books, "title", "authors")
-    docs = (current.select("key", F.try_element_at(F.col("authors"), F.lit(1))["key"].alias("author_key"),
-                           title_words(F.col("title")).alias("words"))
-            .where(F.col("author_key").isNotNull() & (F.size("words") >= min_words)))
-    freq = (docs.select(F.explode("words").alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("df")))
-    ordered = (docs.select("key", "author_key", "words", F.explode("words").alias("word"))
-               .join(freq, "word")
-               .groupBy("key", "author_key", "words")
-               .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ranked")))
-    n = F.size("words")
-    prefix_len = n - F.floor((F.lit(num) * n + F.lit(den - 1)) / F.lit(den)) + 1
-    prefixed = ordered.select("key", "author_key", "words", n.alias("n"),
-                              F.explode(F.slice(F.col("ranked.word"), 1, prefix_len)).alias("token"))
-    a, b = prefixed.alias("a"), prefixed.alias("b")
-    candidates = (a.join(b, (F.col("a.author_key") == F.col("b.author_key"))
-                         & (F.col("a.token") == F.col("b.token"))
-                         & (F.col("a.key") < F.col("b.key")))
-                  .where(F.col("b.n") * den >= F.col("a.n") * num)
-                  .where(F.col("a.n") * den >= F.col("b.n") * num)
-                  .select(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"),
-                          F.col("a.author_key").alias("author_key"),
-                          F.col("a.words").alias("wa"), F.col("b.words").alias("wb"))
-                  .dropDuplicates(["key_a", "key_b"]))
-    shared = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    return (candidates.where(shared * den >= union * num)
-            .select("key_a", "key_b", "author_key", (shared / union).alias("similarity")))
+    titles = materialize(current.select("key", F.try_element_at(F.col("authors"), F.lit(1))["key"].alias("author_key"),
+                                        F.array_sort(title_words(F.col("title"))).alias("words"))
+                         .where(F.col("author_key").isNotNull() & (F.size("words") >= min_words)), "title-words")
+    side = lambda end: titles.select(F.col("key").alias(f"key_{end}"), F.col("author_key").alias(f"author_{end}"), F.col("words").alias(f"words_{end}"))
+    shared, union = F.size(F.array_intersect("words_a", "words_b")), F.size(F.array_union("words_a", "words_b"))
+    return (title_candidates(titles, num, den).join(side("a"), "key_a").join(side("b"), "key_b")
+            .where((F.col("author_a") == F.col("author_b")) & (shared * den >= union * num))
+            .select("key_a", "key_b", F.col("author_a").alias("author_key"), (shared / union).alias("similarity")).distinct())
 
 
 def subject_itemsets(works: DataFrame, min_support: float = 0.005, max_size: int = 3) -> DataFrame:

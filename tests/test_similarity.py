@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from folio.plans.similarity import near_duplicate_titles, subject_itemsets
+from folio.plans.similarity import near_duplicate_titles, subject_itemsets, title_candidates
 
 # Invented vocabulary for made-up titles.
 WORDS = ["river", "stone", "garden", "night", "map", "songs", "winter", "harbor", "glass", "tower"]
@@ -45,6 +45,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert want and got == want
 
 
+def test_long_titles_match_brute_force(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(80)]
+    titles = []
+    for size in (8, 9, 10, 13, 18, 27, 45):
+        first = rng.sample(words, size)
+        for _ in range(25):  # made-up variants: some words left out, some others added
+            titles.append(rng.sample(first, size - rng.randint(0, size // 6)) + rng.sample(words, rng.randint(0, size // 6)))
+    books = _books(spark, [(f"/books/OL{i}M", " ".join(t), [{"key": "/authors/OL1A"}]) for i, t in enumerate(titles)])
+    want = set()
+    for (i, x), (j, y) in itertools.combinations(enumerate(map(set, titles)), 2):
+        if 5 * len(x & y) >= 4 * len(x | y):
+            want.add(tuple(sorted([f"/books/OL{i}M", f"/books/OL{j}M"])))
+    found = [(r.key_a, r.key_b) for r in near_duplicate_titles(books).collect()]
+    assert len(want) > 300 and len(found) == len(want) and set(found) == want
+
+
+def test_few_titles_of_a_prolific_author_are_compared(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(100)]
+    titles = spark.createDataFrame([(f"/books/OL{i}M", "/authors/OL1A", sorted(rng.sample(vocabulary, rng.randint(3, 8)))) for i in range(5000)],
+                                   "key string, author_key string, words array<string>")
+    assert title_candidates(titles, 4, 5).count() < 1000
+
+
 def test_itemsets_match_brute_force(spark):
     rng = random.Random(5)
     subjects = [f"S{i}" for i in range(12)]
