@@ -8,6 +8,7 @@ folder, which keeps plans short and makes each round restartable after executor
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,38 +106,55 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       tolerance: float = 1e-8, max_rounds: int = 1000) -> DataFrame:
-    """PageRank on a weighted undirected graph, by power iteration.
-
-    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``weight`` in both
-    directions. A node passes its rank to its neighbours in proportion to
-    edge weight; nodes without edges spread theirs evenly over all nodes.
-    Iteration stops when no rank changes by more than ``tolerance``
-    relative; the remaining error is then below ``tolerance * d / (1 - d)``.
-    Every node also has an edge of no weight to itself, which carries its previous
-    rank along, so a round is one join and one aggregate. Returns ``(id, rank)``.
+    """PageRank on a weighted undirected graph, by conjugate gradients.
+
+    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``weight`` in both directions, and
+    none from a node to itself. A node passes its rank to its neighbours in proportion to
+    edge weight; nodes without edges spread theirs evenly over all nodes. What is spread
+    evenly only scales the ranks, so each node starts from 1 and the sum is made 1 at the end.
+
+    Since edges have no direction, the equations are symmetric once each node is weighed by
+    its edges. Conjugate gradients then need a fraction of a power iteration's rounds,
+    above all where small groups of nodes stand apart. They end when every rank fits its
+    neighbours' ranks within ``tolerance``, relative. Only numbers go from node to node,
+    and the edges stay where they are: they are dealt out once and kept on disk, and a
+    lost part is made again from the stored edges. Returns ``(id, rank)``.
     """
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    own = (nodes.select(F.col("id").alias("src")).join(out_weight, "src", "left")
-           .select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"), F.col("total").isNull().alias("alone")))
-    passed = (edges.join(out_weight, "src")
-              .select("src", "dst", (F.col("weight") / F.col("total")).alias("share"), F.lit(False).alias("own"), F.lit(False).alias("alone")))
-    shares = materialize(own.unionByName(passed), "graph-shares")
-    n, alone = shares.where("own").agg(F.count("*"), F.count_if("alone")).first()
-    if n == 0:
-        return nodes.select("id", F.lit(0.0).alias("rank"))
-    table, dangling = RoundTable(nodes.sparkSession, "ranks"), alone / n
-    ranks = shares.where("own").select(F.col("src").alias("id"), F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_rounds):
-        received = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"),
-                         F.max(F.when(F.col("own"), F.col("rank"))).alias("previous"),
-                         F.bool_or("alone").alias("alone")))
-        base = (1.0 - damping + damping * dangling) / n
-        ranks = table.write(received.select("id", (base + damping * F.col("inflow")).alias("rank"), "previous", "alone"))
-        change, dangling = ranks.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("alone"), F.col("rank"))), F.lit(0.0))).first()
-        if change < tolerance:
-            return ranks.select("id", "rank")
-    raise RuntimeError(f"ranks still change after {max_rounds} rounds")
+    spark = nodes.sparkSession
+    weights = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("total"))
+    named = materialize(nodes.join(weights, "id", "left").select("id", "total", F.monotonically_increasing_id().alias("node")), "graph-nodes")
+    linked = named.where("total IS NOT NULL")
+    end = lambda name: linked.select(F.col("id").alias(name), F.col("node").alias(f"{name}_node"))
+    # A node's row to itself has its total weight, and carries along what the node knows.
+    passing = materialize(edges.join(end("src"), "src").join(end("dst"), "dst")
+                          .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), F.col("weight").cast("double").alias("weight"))
+                          .unionByName(linked.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.col("total").cast("double").alias("weight"))), "graph-edges")
+    dealt = (passing.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
+             .sortWithinPartitions("src").persist(StorageLevel.DISK_ONLY))
+    own, table = F.col("src") == F.col("dst"), RoundTable(spark, "ranks")
+    # The ranks so far, what they lack to fit, and how to change them, for each unit of weight.
+    # Any direction will do, so short numbers tell it, which halves what is sent.
+    per_weight = lambda way: (way / F.col("total")).cast("float").alias("push")
+    way = F.col("push").cast("double") * F.col("total")
+    state = linked.select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias("lack"), per_weight(F.lit(1.0)), F.col("total").cast("double").alias("total"))
+    try:
+        for _ in range(max_rounds):
+            carried = [F.max(F.when(own, F.col(c))).alias(c) for c in ("value", "lack", "push", "total")]
+            spread = (dealt.join(state.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+                      .agg(F.sum(F.when(~own, F.col("weight") * F.col("push"))).alias("inflow"), *carried))
+            stored = table.write(spread.select("node", "value", "lack", "push", "total", (way - damping * F.col("inflow")).alias("effect")))
+            unfit, ahead, along, across, effect = stored.agg(
+                F.bool_or(F.abs("lack") > tolerance * F.col("value")), F.sum(F.col("lack") * F.col("push")), F.sum(F.col("effect") * F.col("push")),
+                F.sum(F.col("lack") * F.col("effect") / F.col("total")), F.sum(F.col("effect") * F.col("effect") / F.col("total"))).first()
+            if not unfit:
+                break
+            step = ahead / along
+            turn = (step * effect - across) / along
+            left = F.col("lack") - step * F.col("effect")
+            state = stored.select("node", (F.col("value") + step * way).alias("value"), left.alias("lack"), per_weight(left + turn * way), "total")
+        else:
+            raise RuntimeError(f"ranks still change after {max_rounds} rounds")
+    finally:
+        dealt.unpersist()
+    values = named.join(stored.select("node", "value"), "node", "left").select("id", F.coalesce("value", F.lit(1.0)).alias("value"))
+    return values.select("id", (F.col("value") / values.select(F.sum("value")).scalar()).alias("rank"))

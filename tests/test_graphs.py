@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from folio.operators.graph import chain_ends
+from folio.operators.graph import both_directions, chain_ends, weighted_pagerank
 from folio.plans import graphs
 from folio.plans.catalogue import latest_revision_per_key
 from folio.plans.cleaning import run_clean_rows
@@ -77,6 +77,27 @@ def test_coauthor_rank(spark, clean_rows):
         assert abs(value - rank[index[node]]) <= 1e-6 * rank[index[node]]
 
 
+def test_ranks_of_small_groups_take_few_rounds(spark):
+    """Stars have ranks that swing from round to round when they are only passed on."""
+    edges = [(10 * star, 10 * star + leaf, leaf) for star in range(6) for leaf in range(1, star + 2)]
+    nodes = sorted({n for edge in edges for n in edge[:2]} | {998, 999})  # two without edges
+    both = both_directions(spark.createDataFrame(edges, "src long, dst long, weight long"))
+    got = {r.id: r.rank for r in weighted_pagerank(spark.createDataFrame([(n,) for n in nodes], "id long"), both, max_rounds=30).collect()}
+    total, want = defaultdict(int), dict.fromkeys(nodes, 1 / len(nodes))
+    for a, b, w in edges:
+        total[a], total[b] = total[a] + w, total[b] + w
+    for _ in range(300):
+        spread = sum(want[n] for n in nodes if n not in total)
+        following = dict.fromkeys(nodes, (0.15 + 0.85 * spread) / len(nodes))
+        for a, b, w in edges:
+            following[a] += 0.85 * want[b] * w / total[b]
+            following[b] += 0.85 * want[a] * w / total[a]
+        want = following
+    assert got.keys() == want.keys() and all(abs(got[n] - want[n]) <= 1e-7 * want[n] for n in nodes)
+    alone = weighted_pagerank(spark.createDataFrame([(1,), (2,)], "id long"), both.where("false")).collect()
+    assert [r.rank for r in alone] == [0.5, 0.5]
+
+
 def test_edition_clusters(spark):
     books = read_table(spark, tables("sf0.001"), "book_records")
     current = latest_revision_per_key(books).select("key", "works").collect()
