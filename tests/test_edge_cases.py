@@ -72,3 +72,18 @@ def test_a_folder_of_json_files_is_cleaned_in_one_call(spark, scratch):
     feed(spark, [GOOD, "{broken", GOOD.replace("100", "5"), ""]).select("line").write.text(f"{scratch}/raw")
     clean = pipeline.load_json_dump(spark, f"{scratch}/raw", f"{scratch}/clean", "2026-10-01")
     assert [(r.key, r.publish_year, str(r.load_date)) for r in clean.collect()] == [("/books/OL1M", "1962", "2026-10-01")]
+
+
+def test_feed_field_of_another_type_is_null(spark):
+    """Each made-up line gives a field a value of every JSON type; only the declared one is read."""
+    from folio.sources.feed import checked_lines
+
+    values = {"string": '"12"', "integer": "12", "number": "1.5", "boolean": "true", "null": "null", "object": "{}", "array": "[]"}
+    declared = {"title": "string", "number_of_pages": "integer", "genres": "array"}
+    rows = [(f"{field} {kind}", f'{{"key": "/books/OL1M", "revision": 1, "{field}": {value}}}') for field in declared for kind, value in values.items()]
+    found = {r.line_id: r for r in checked_lines(spark.createDataFrame(rows, "line_id string, line string")).collect()}
+    for field, family in declared.items():
+        for kind in values:
+            row = found[f"{field} {kind}"]
+            assert (row[field] is not None) == (kind == family), (field, kind)
+            assert row.reason == (None if kind in (family, "null") else "bad_type")
