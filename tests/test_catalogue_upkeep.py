@@ -11,7 +11,7 @@ from folio.plans import monthly_upkeep, publish, references
 from folio.plans.catalogue import EDITION_COLUMNS, latest_revision_per_key, snapshot_candidates
 from folio.plans.pipeline import load_json_dump
 from folio.plans.cleaning import clean_editions
-from folio.session import read_table
+from folio.session import materialize, read_table
 from folio.sources.feed import line_reasons
 from tests.conftest import tables
 from tests.helpers import book_rows, duck, rows_of, same_rows
@@ -72,3 +72,16 @@ def test_published_dump_reads_back(spark, scratch):
     loaded = load_json_dump(spark, f"{scratch}/a/dump", os.path.join(scratch, "clean"))
     assert loaded.count() == clean_editions(editions).count()
     assert publish.publish_dump(editions.where("false"), f"{scratch}/b").isEmpty() and publish.read_dump(spark, f"{scratch}/b").isEmpty()
+
+
+def test_publishing_moves_whole_editions_once(spark, scratch, monkeypatch):
+    """Only keys are put in order before the dump is written, and files read in one piece or by lines are the same."""
+    stored = []
+    monkeypatch.setattr(publish, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    editions = latest_revision_per_key(table(spark, "book_records"))
+    publish.publish_dump(editions, scratch, lines_per_file=100)
+    assert [set(columns) & set(EDITION_COLUMNS) for columns in stored] == [{"key"}]
+    pieces = publish.read_dump(spark, scratch).collect()
+    monkeypatch.setattr(publish, "WHOLE_FILE", 0)
+    assert same_rows(publish.read_dump(spark, scratch).collect(), pieces) and len(pieces) == editions.count()
+    assert [(r.file_no, r.line_no) for r in sorted(pieces, key=lambda r: r.key)] == [(i // 100 + 1, i % 100 + 1) for i in range(len(pieces))]
