@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.graph import connected_components
-from folio.session import materialize, read_table
+from folio.session import materialize, read_table, stored_meanwhile
 
 SHINGLE_WORDS = 5
 #: Least similarity of a link, in percent of the union.
@@ -153,7 +153,7 @@ def _meetings(whole: DataFrame, named: DataFrame) -> DataFrame:
     apart. Small groups share blocks of about ``NODE`` sets, a larger one has blocks of its
     own, and two blocks make a node unless they hold one and the same group."""
     node = ["tree", "path"]
-    placed = whole.join(named.select("id", "component"), "id")
+    placed = whole.join(named, "id")
     groups = placed.groupBy(*node, "component").agg(F.count("*").alias("own"))
     small = F.col("own") <= NODE
     apart = (groups.groupBy(*node).agg(F.sum(F.when(small, F.col("own"))).alias("shared"), F.count("*").alias("groups"))
@@ -187,9 +187,9 @@ def _strongest(equal: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     return found[:, 0], found[:, 1]
 
 
-def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+def _candidates(nodes: DataFrame, sets: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
     """Pairs ``(a, b)`` whose signatures suggest a link between two groups. ``sets``
-    has ``id``, ``signature`` and ``component``. Either the surest pairs that join
+    has ``id`` and ``signature``, ``groups`` has ``id`` and ``component``. Either the surest pairs that join
     what is in a node, or ``every`` one. Where those are many more than the node's
     sets, its sets come instead, as rows with ``a = b`` and their ``node``."""
 
@@ -197,6 +197,8 @@ def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
         for batch in batches:
             found = [np.zeros((3, 0), int)]
             for node, ids, groups, signatures in zip(batch["node"], batch["ids"], batch["groups"], batch["signatures"]):
+                ids, once = np.unique(ids, return_index=True)  # a guide may be in its own part
+                groups, signatures = groups[once], signatures[once]
                 equal = np.zeros((len(ids), len(ids)), np.uint8)
                 for column in np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), ORDERS).T:
                     equal += column[:, None] == column
@@ -208,7 +210,7 @@ def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
                 found.append(np.array([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), np.full(len(a), node if crowded else 0)]))
             yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b", "node"]).drop_duplicates()
 
-    members = (nodes.join(sets, "id").groupBy("node").agg(F.collect_set(F.struct("id", "component", "signature")).alias("m"))
+    members = (nodes.join(groups.join(sets.select("id", "signature"), "id"), "id").groupBy("node").agg(F.collect_list(F.struct("id", "component", "signature")).alias("m"))
                .where(F.size(F.array_distinct("m.component")) > 1))
     return (members.select("node", F.col("m.id").alias("ids"), F.col("m.component").alias("groups"), F.col("m.signature").alias("signatures"))
             .mapInPandas(compare, "a long, b long, node long").distinct())
@@ -220,8 +222,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "tokens": [shingles(t).tobytes() for t in batch["text"]]})
 
-    return materialize(docs.withColumnRenamed("doc_id", "id").join(ids.distinct(), "id")
-                       .mapInPandas(full, "id long, tokens binary").dropDuplicates(["id"]), "sets")
+    return docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").mapInPandas(full, "id long, tokens binary").dropDuplicates(["id"])
 
 
 def _shared(tokens: list[bytes]) -> np.ndarray:
@@ -277,10 +278,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(similar, "a long, b long")
 
 
-def _named(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``sets`` with the ``component`` that their links lead to."""
-    return (sets.join(connected_components(links), "id", "left")
-            .select("id", "content", "signature", F.coalesce("component", "id").alias("component")))
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, rows ``(id, component)``, after ``links`` have joined them. Each group
+    counts as one node, so that few steps lead from end to end."""
+    end = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"group_{name}"))
+    between = links.join(end("a"), "a").join(end("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    joined = connected_components(between).toDF("component", "smallest")
+    return groups.join(joined, "component", "left").select("id", F.coalesce("smallest", "component").alias("component"))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -293,21 +297,25 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     each give the same row; a null ``doc_id`` stands alone. Other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sketched = materialize(_sketched(docs), "sketches")
-    sets = materialize(sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-                       .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
+    with stored_meanwhile(_sketched(docs), "sketches") as sketched:
+        sets = materialize(sketched.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
+                           .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
+        counted = materialize(sketched.select("doc_id", "n_shingles", "content"), "set-sizes")
     nodes, whole = _nodes(sets)
+    nodes = materialize(nodes, "nodes")
     ends, found = F.explode(F.array("a", "b")).alias("id"), []
 
     def joined(groups: DataFrame, some: DataFrame) -> DataFrame:
         """``groups`` after the surest links within ``some`` nodes have joined them."""
-        pairs = materialize(_candidates(some, groups, every=False).select("a", "b"), "surest-pairs")
-        found.append((pairs, materialize(_confirmed(pairs, _full_sets(docs, pairs.select(ends))), "links")))
-        return materialize(_named(sets, reduce(DataFrame.unionByName, [links for _, links in found])), "groups")
+        pairs = materialize(_candidates(some, sets, groups, every=False).select("a", "b"), "surest-pairs")
+        with stored_meanwhile(_full_sets(docs, pairs.select(ends)), "sets") as full:
+            links = materialize(_confirmed(pairs, full), "links")
+        found.append((pairs, links))
+        return materialize(_merged(groups, links), "groups")
 
     # What the first branches link is one group for all others, so that a large group of
     # near copies has about one pair for each set, not one for each tree and level.
-    named = joined(sets.withColumn("component", F.col("id")), nodes.where("first"))
+    named = joined(sets.select("id", F.col("id").alias("component")), nodes.where("first"))
     named = joined(named, nodes.where("NOT first"))
     if whole is not None:
         meetings = materialize(_meetings(whole, named), "meetings")
@@ -319,13 +327,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     # Where a pair fell through, others may still link the two groups.
     failed = pairs.join(links, ["a", "b"], "left_anti").select(ends)
     open_groups = named.join(failed, "id", "left_semi").select("component").distinct()
-    rest = materialize(_candidates(nodes, named.join(open_groups, "component", "left_semi"), every=True).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    full = _full_sets(docs, rest.select(ends))
-    crowds = rest.where("a = b").select(F.col("a").alias("id"), "node").join(named.select("id", "component"), "id")
-    links = links.unionByName(_confirmed(rest.where("a < b").select("a", "b").distinct(), full)).unionByName(_links_in_crowds(crowds, full))
-    named = _named(sets, links).select("content", "component")
+    rest = materialize(_candidates(nodes, sets, named.join(open_groups, "component", "left_semi"), every=True).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    crowds = rest.where("a = b").select(F.col("a").alias("id"), "node").join(named, "id")
+    with stored_meanwhile(_full_sets(docs, rest.select(ends)), "sets") as full:
+        links = materialize(_confirmed(rest.where("a < b").select("a", "b").distinct(), full).unionByName(_links_in_crowds(crowds, full)), "links")
+    named = sets.select("id", "content").join(_merged(named, links), "id").select("content", "component")
     component = F.coalesce("component", "doc_id")
-    return (sketched.select("doc_id", "n_shingles", "content").join(named, "content", "left")
+    return (counted.join(named, "content", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 

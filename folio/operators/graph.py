@@ -23,28 +23,31 @@ def both_directions(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFra
     return forward.unionByName(backward)
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has a single ``v``, which points nowhere itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("out")), F.struct(F.col("v").alias("id"), F.lit(0).alias("out")))).alias("e"))
+    nodes = ends.groupBy("e.id").agg(F.sum("e.out").alias("out"), F.min("e.out").alias("least"))
+    return not nodes.agg(F.bool_or((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("least") == 0)))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id leads to.
 
     ``links`` has ``a`` and ``b``. Each round points every node's larger neighbours,
-    then its smaller ones, to the smallest; the number of rounds grows with the
-    logarithm of the longest chain, and nothing but aggregates and joins on ids is
-    needed. Returns ``id`` and ``component`` for every id in ``links``.
+    then its smaller ones, to the smallest, until each points to one that points nowhere.
+    The number of rounds grows with the logarithm of the longest chain, and nothing but
+    aggregates and joins on ids is needed. Returns ``id`` and ``component`` for every id in ``links``.
     """
     table = RoundTable(links.sparkSession, "components")
     edges = table.write(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
-    while True:
+    while not _all_stars(edges):
         both = both_directions(edges, "u", "v").toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        following = table.write(small)
-        same = following.count() == edges.count() and following.join(edges, ["u", "v"], "left_anti").isEmpty()
-        edges = following
-        if same:
-            break
+        edges = table.write(small)
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from folio.llm import exact_dedup, mixing, near_dedup, nearest, private_data, repeated_text, secrets, token_counts, toxicity
 from folio.llm.packing import tokenizer_path
-from folio.session import read_table
+from folio.session import materialize, read_table
 from tests.conftest import tables
 
 LONG = " ".join(f"word{i}" for i in range(3000))
@@ -182,3 +182,14 @@ def test_toxicity_on_held_out_documents(spark, docs):
     said = spark.createDataFrame([(1, "You 1d1оt"), (2, "It is idiot proof"), (3, None)], "doc_id long, text string")
     assert [r.toxicity > 0.5 for r in toxicity.score_toxicity(said, lexicon).orderBy("doc_id").collect()] == [True, False, False]
     assert toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, spark.createDataFrame([], "doc_id long, toxic int"))).where("toxicity >= 0.5").count() == 0
+
+
+def test_near_copy_search_stores_signatures_once(spark, monkeypatch):
+    """Signatures are most of what the search stores; groups of sets are kept without them."""
+    stored = []
+    monkeypatch.setattr(near_dedup, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    # Made-up texts: two near copies and another one.
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words, "end"])), (3, "something else altogether in here")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.find_near_copies(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert sum("signature" in columns for columns in stored) == 1
